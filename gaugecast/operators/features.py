@@ -88,13 +88,24 @@ def all_row_features(
     horizon: int = DEFAULT_HORIZON,
     chunk_rows: int = SERIES_CHUNK_ROWS,
     with_ewma: bool = True,
+    extra_horizons: list[int] | None = None,
 ) -> DataFrame:
-    """Every feature and the target on every numbered reading (nothing dropped)."""
+    """Every feature and the target on every numbered reading (nothing dropped).
+
+    ``extra_horizons`` adds ``_lag_q_{h}`` and ``_lead_q_{h}`` for each listed
+    horizon in the same window pass, so several horizons share one plan.
+    """
     if horizon < 1:
         raise ValueError("horizon must be at least 1")
-    back, ahead = halo_sizes(horizon)
+    extra = extra_horizons or []
+    back, ahead = halo_sizes(max([horizon, *extra]))
     chunked = with_halo(numbered, back, ahead, chunk_rows=chunk_rows)
-    feats = chunked.withColumns(window_columns(horizon)).where(F.col("_home"))
+    cols = window_columns(horizon)
+    w = chunk_window()
+    for h in extra:
+        cols[f"_lag_q_{h}"] = F.lag("caudal_m3s", h).over(w)
+        cols[f"_lead_q_{h}"] = F.lead("caudal_m3s", h).over(w)
+    feats = chunked.withColumns(cols).where(F.col("_home"))
     feats = feats.withColumns(
         {
             "rain_x_imp": F.col("lluvia_mm") * F.col("impermeabilidad_pct"),

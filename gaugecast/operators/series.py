@@ -81,11 +81,15 @@ def number_series(
     )
 
 
+def _cols(group: str | list[str]) -> list[str]:
+    return [group] if isinstance(group, str) else list(group)
+
+
 def number_within(
     df: DataFrame,
     index_col: str,
     out_col: str,
-    group: str = STATION,
+    group: str | list[str] = STATION,
     bucket_rows: int = SERIES_BUCKET_ROWS,
 ) -> DataFrame:
     """Dense 1-based rank of a unique, ascending ``index_col`` inside each group.
@@ -93,13 +97,14 @@ def number_within(
     Used to number the rows left after a filter (for example feature rows
     among all readings) with the same bounded-task layout as ``number_series``.
     """
+    keys = _cols(group)
     framed = df.withColumn("_bucket", F.floor(F.col(index_col) / F.lit(bucket_rows)).cast("long"))
-    counts = framed.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
-    running = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(group, "_bucket", F.coalesce(F.sum("_cnt").over(running), F.lit(0)).alias("_offset"))
-    inside = Window.partitionBy(group, "_bucket").orderBy(index_col)
+    counts = framed.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
+    running = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, "_bucket", F.coalesce(F.sum("_cnt").over(running), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(index_col)
     return (
-        framed.join(offsets, [group, "_bucket"], "left")
+        framed.join(offsets, [*keys, "_bucket"], "left")
         .withColumn(out_col, F.col("_offset") + F.row_number().over(inside))
         .drop("_bucket", "_offset")
     )
@@ -122,7 +127,7 @@ def with_halo(
     before: int,
     after: int,
     index_col: str = "pos",
-    group: str = STATION,
+    group: str | list[str] = STATION,
     chunk_rows: int = SERIES_CHUNK_ROWS,
 ) -> DataFrame:
     """Cut each group into chunks of ``chunk_rows`` positions plus halo copies.
@@ -151,5 +156,5 @@ def with_halo(
     )
 
 
-def chunk_window(index_col: str = "pos", group: str = STATION) -> Window:
-    return Window.partitionBy(group, "_chunk").orderBy(index_col)
+def chunk_window(index_col: str = "pos", group: str | list[str] = STATION) -> Window:
+    return Window.partitionBy(*_cols(group), "_chunk").orderBy(index_col)
