@@ -30,7 +30,7 @@ def fraction_max(df: DataFrame, by: str | None = None) -> DataFrame:
     return df.groupBy(station_key(by).alias(by)).agg(F.max(value).alias("_imperv_max"))
 
 
-def rescale_imperviousness(df: DataFrame, by: str | None = None) -> DataFrame:
+def rescale_imperviousness(df: DataFrame, by: str | None = None, known_max: float | None = None) -> DataFrame:
     """Multiply the share by 100 where its largest value is at most 1, then clip.
 
     Adds the boolean column ``_rescaled``.  The maximum is a one-row (or
@@ -38,7 +38,9 @@ def rescale_imperviousness(df: DataFrame, by: str | None = None) -> DataFrame:
     column, partially aggregated before any shuffle.
     """
     value = nan_to_null(IMPERV)
-    if by is None:
+    if known_max is not None:
+        joined = df.withColumn("_imperv_max", F.lit(float(known_max)))
+    elif by is None:
         top = fraction_max(df)
         joined = df.crossJoin(F.broadcast(top))
     else:
@@ -56,7 +58,9 @@ def rescale_imperviousness(df: DataFrame, by: str | None = None) -> DataFrame:
     )
 
 
-def clean_readings(df: DataFrame, by: str | None = None, keep_flag: bool = False) -> DataFrame:
+def clean_readings(
+    df: DataFrame, by: str | None = None, keep_flag: bool = False, known_max: float | None = None
+) -> DataFrame:
     """Standardize readings: NaN to null, rain floored at 0, share rescaled and clipped.
 
     Positive infinite rain is kept (window features skip it, the finiteness
@@ -70,6 +74,6 @@ def clean_readings(df: DataFrame, by: str | None = None, keep_flag: bool = False
             "caudal_m3s": nan_to_null("caudal_m3s"),
         }
     )
-    out = rescale_imperviousness(out, by=by)
+    out = rescale_imperviousness(out, by=by, known_max=known_max)
     out = out.withColumn("estacion", station_key("estacion"))
     return out if keep_flag else out.drop("_rescaled")

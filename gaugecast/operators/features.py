@@ -36,11 +36,14 @@ RAIN_LAGS = [1, 2, 4]
 
 
 def numbered_readings(
-    readings: DataFrame, by: str | None = None, bucket_rows: int = SERIES_BUCKET_ROWS
+    readings: DataFrame,
+    by: str | None = None,
+    bucket_rows: int = SERIES_BUCKET_ROWS,
+    known_max: float | None = None,
 ) -> DataFrame:
     """Clean readings (fraction rule over the table, or per ``by``) and number each series."""
     require_columns(readings, READING_COLUMNS)
-    return number_series(clean_readings(readings, by=by), bucket_rows=bucket_rows)
+    return number_series(clean_readings(readings, by=by, known_max=known_max), bucket_rows=bucket_rows)
 
 
 def seasonal_columns(ts: str = "fecha") -> dict[str, Column]:
@@ -141,6 +144,7 @@ def build_features(
     require_target: bool = True,
     chunk_rows: int = SERIES_CHUNK_ROWS,
     bucket_rows: int = SERIES_BUCKET_ROWS,
+    known_max: float | None = None,
 ) -> DataFrame:
     """The feature frame: one row per usable reading with its 25 features and target.
 
@@ -148,7 +152,7 @@ def build_features(
     single station do.  ``require_target=False`` keeps rows whose target is
     not yet observed, for forecasting beyond the last reading.
     """
-    numbered = numbered_readings(readings, by=by, bucket_rows=bucket_rows)
+    numbered = numbered_readings(readings, by=by, bucket_rows=bucket_rows, known_max=known_max)
     feats = all_row_features(numbered, horizon, chunk_rows=chunk_rows)
     return feats.where(complete_features(require_target)).select(*FEATURE_FRAME_COLUMNS)
 
