@@ -115,17 +115,14 @@ def save_station_models(spark: SparkSession, tables_dir: str, horizon: int = DEF
     current = current_station_models(models, horizon)
     n_terms = terms.groupBy("model_id").agg(F.count(F.lit(1)).alias("n_terms"))
     labelled = current.withColumn("label", folder_label("estacion"))
-    shared = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("_same"))
-    return (
-        labelled.join(n_terms, "model_id", "left")
-        .join(shared, "label")
-        .select(
-            "estacion",
-            "model_id",
-            "label",
-            F.coalesce("n_terms", F.lit(0)).cast("long").alias("n_terms"),
-            (F.col("_same") > 1).alias("collision"),
-        )
+    # One row per exported station, so the window spans stations, not readings.
+    same_label = F.count(F.lit(1)).over(Window.partitionBy("label"))
+    return labelled.join(n_terms, "model_id", "left").select(
+        "estacion",
+        "model_id",
+        "label",
+        F.coalesce("n_terms", F.lit(0)).cast("long").alias("n_terms"),
+        (same_label > 1).alias("collision"),
     )
 
 
