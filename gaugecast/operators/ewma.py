@@ -25,6 +25,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugecast.operators.joins import bounded_broadcast
+
 # (1-a)**(g+1) reaches exactly 0.0 by repeated multiplication well before
 # this many missing values for any span >= 2, so longer gaps act the same.
 MAX_REPLAYED_GAP = 4000
@@ -146,16 +148,22 @@ def add_ewma(
     ``station_rows`` holds (estacion, _n) with each station's row count; only
     chunks followed by another chunk need a summary.
     """
-    narrow = chunked.select("estacion", "_chunk", "pos", value_col)
-    inner = narrow.join(station_rows, "estacion").where(
-        F.col("_chunk") < F.floor((F.col("_n") - F.lit(1)) / F.lit(chunk_rows))
-    )
-    summaries = (
-        inner.select("estacion", "_chunk", "pos", value_col)
-        .groupBy("estacion", "_chunk")
-        .applyInPandas(chunk_summary(span, value_col), SUMMARY_SCHEMA)
-    )
-    seeds = summaries.groupBy("estacion").applyInPandas(chunk_seeds(span), SEED_SCHEMA)
-    seeded = chunked.join(seeds, ["estacion", "_chunk"], "left")
+    sizes = bounded_broadcast(station_rows)
+    longest = sizes.agg(F.max("_n")).first()[0] or 0
+    if longest <= chunk_rows:
+        # Every series fits in one chunk: no state crosses a chunk boundary.
+        seeded = chunked.withColumns({"e_in": F.lit(None).cast("double"), "g_in": F.lit(0).cast("long")})
+    else:
+        narrow = chunked.select("estacion", "_chunk", "pos", value_col)
+        inner = narrow.join(sizes, "estacion").where(
+            F.col("_chunk") < F.floor((F.col("_n") - F.lit(1)) / F.lit(chunk_rows))
+        )
+        summaries = (
+            inner.select("estacion", "_chunk", "pos", value_col)
+            .groupBy("estacion", "_chunk")
+            .applyInPandas(chunk_summary(span, value_col), SUMMARY_SCHEMA)
+        )
+        seeds = summaries.groupBy("estacion").applyInPandas(chunk_seeds(span), SEED_SCHEMA)
+        seeded = chunked.join(bounded_broadcast(seeds), ["estacion", "_chunk"], "left")
     schema = seeded.drop("e_in", "g_in").schema.add(out_col, "double")
     return seeded.groupBy("estacion", "_chunk").applyInPandas(seeded_ewma(span, value_col, out_col), schema)

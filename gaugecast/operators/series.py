@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from gaugecast.config import MEASURES, SERIES_BUCKET_ROWS, SERIES_CHUNK_ROWS
 from gaugecast.functions.columns import micros_since_epoch
+from gaugecast.operators.joins import bounded_broadcast
 
 STATION = "estacion"
 
@@ -53,7 +54,7 @@ def _bucketed(df: DataFrame, bucket_rows: int) -> DataFrame:
         F.lit(1.0),
         F.ceil((F.col("_t1") - F.col("_t0") + F.lit(1)) * F.lit(float(bucket_rows)) / F.col("_n")),
     ).cast("long")
-    stats = stats.select(STATION, "_untimed", "_t0", width.alias("_width"))
+    stats = bounded_broadcast(stats.select(STATION, "_untimed", "_t0", width.alias("_width")))
     out = framed.join(stats, [STATION, "_untimed"], "left")
     bucket = F.coalesce(F.floor((F.col("_t") - F.col("_t0")) / F.col("_width")), F.lit(0)).cast("long")
     return out.withColumn("_bucket", bucket).drop("_t", "_t0", "_width")
@@ -74,7 +75,7 @@ def number_series(
     offsets = counts.select(
         STATION, "_untimed", "_bucket", F.coalesce(F.sum("_cnt").over(running), F.lit(0)).alias("_offset")
     )
-    joined = b.join(offsets, [STATION, "_untimed", "_bucket"], "left")
+    joined = b.join(bounded_broadcast(offsets), [STATION, "_untimed", "_bucket"], "left")
     inside = Window.partitionBy(STATION, "_untimed", "_bucket").orderBy(*order)
     return joined.withColumn("pos", F.col("_offset") + F.row_number().over(inside)).drop(
         "_untimed", "_bucket", "_offset"
@@ -104,7 +105,7 @@ def number_within(
     offsets = counts.select(*keys, "_bucket", F.coalesce(F.sum("_cnt").over(running), F.lit(0)).alias("_offset"))
     inside = Window.partitionBy(*keys, "_bucket").orderBy(index_col)
     return (
-        framed.join(offsets, [*keys, "_bucket"], "left")
+        framed.join(bounded_broadcast(offsets), [*keys, "_bucket"], "left")
         .withColumn(out_col, F.col("_offset") + F.row_number().over(inside))
         .drop("_bucket", "_offset")
     )
