@@ -181,60 +181,73 @@ def lasso_fit(
 ) -> np.ndarray:
     """Lasso coefficients: minimizes (1/2n) |t_c - Z b|^2 + alpha * |b|_1.
 
-    Cyclic coordinate descent on the Gram matrix finds the active set and
-    signs; each few sweeps the stationarity equations restricted to that set
-    are solved exactly (least-norm, as the design is singular) and accepted
-    when every optimality condition holds.
+    Each round runs one cyclic coordinate-descent sweep over the Gram matrix,
+    which adds and drops coordinates, then refines exactly on the resulting
+    active set: the stationarity equations with fixed signs are solved
+    (least-norm, as the design is singular) and the step is cut back to the
+    first sign change when that lowers the objective (a feature-sign step).
+    The fit ends when every optimality condition holds.
     """
     a = design.gram / design.n
     q = design.rhs / design.n
     p = len(q)
     b = np.zeros(p) if start is None else start.copy()
     diag = np.diag(a).copy()
-    ab = a @ b
     live = np.flatnonzero(diag > 0)
-    support = None
-    stable = 0
-    for sweep in range(max_sweeps):
-        max_step = 0.0
+    b[diag <= 0] = 0.0
+    for _ in range(max_sweeps):
+        ab = a @ b
         for j in live:
             old = b[j]
             g = q[j] - ab[j] + diag[j] * old
             new = _soft(g, alpha) / diag[j]
             if new != old:
-                step = new - old
-                ab += step * a[j]
+                ab += (new - old) * a[j]
                 b[j] = new
-                max_step = max(max_step, abs(step))
-        current = (b != 0).tobytes() + np.sign(b).tobytes()
-        stable = stable + 1 if current == support else 0
-        support = current
-        if max_step < 1e-15:
+        b = _refine_on_support(a, q, b, alpha)
+        if _kkt_ok(design, b, alpha, 1e-7):
             return b
-        if stable >= 2 and (stable == 2 or stable % 25 == 0):
-            trial = _active_set_solution(design, a, q, b, alpha)
-            if trial is not None:
-                return trial
     return b
 
 
-def _active_set_solution(design: Design, a: np.ndarray, q: np.ndarray, b: np.ndarray, alpha: float):
-    """Exact minimizer on the current active set and signs, if it is optimal."""
-    active = np.flatnonzero(b != 0)
-    if not active.size:
-        return None
-    sign = np.sign(b[active])
-    sub = a[np.ix_(active, active)]
-    sol, *_ = np.linalg.lstsq(sub, q[active] - alpha * sign, rcond=None)
-    if not np.all(np.sign(sol) == sign):
-        return None
-    trial = np.zeros(len(q))
-    trial[active] = sol
-    if not _kkt_ok(design, trial, alpha, 1e-7):
-        return None
-    if lasso_objective(design, trial, alpha) > lasso_objective(design, b, alpha) + 1e-15:
-        return None
-    return trial
+def _objective(a: np.ndarray, q: np.ndarray, b: np.ndarray, alpha: float) -> float:
+    return 0.5 * b @ a @ b - q @ b + alpha * np.abs(b).sum()
+
+
+def _refine_on_support(a: np.ndarray, q: np.ndarray, b: np.ndarray, alpha: float, steps: int = 100) -> np.ndarray:
+    """Feature-sign steps on the current support until the signs settle."""
+    b = b.copy()
+    for _ in range(steps):
+        act = np.flatnonzero(b != 0)
+        if not act.size:
+            return b
+        sign = np.sign(b[act])
+        sub = a[np.ix_(act, act)]
+        target, *_ = np.linalg.lstsq(sub, q[act] - alpha * sign, rcond=None)
+        step = target - b[act]
+        crossing = (np.sign(target) != sign) & (step != 0)
+        if not crossing.any():
+            trial = b.copy()
+            trial[act] = target
+            if _objective(a, q, trial, alpha) <= _objective(a, q, b, alpha) + 1e-18:
+                return trial
+            return b
+        # Candidate points: the full step and every zero crossing along it.
+        ts = np.concatenate([(-b[act][crossing] / step[crossing]), [1.0]])
+        best, best_val = b, _objective(a, q, b, alpha)
+        for t in np.unique(np.clip(ts, 0.0, 1.0)):
+            cand = b.copy()
+            cand[act] = b[act] + t * step
+            cand[act[np.abs(cand[act]) <= 1e-15 * (1 + np.abs(b[act]))]] = 0.0
+            crossed = act[(np.sign(cand[act]) != sign) & (cand[act] != 0)]
+            cand[crossed] = 0.0
+            val = _objective(a, q, cand, alpha)
+            if val < best_val - 1e-18:
+                best, best_val = cand, val
+        if best is b:
+            return b
+        b = best
+    return b
 
 
 def effective(design: Design, coef: np.ndarray) -> tuple[float, np.ndarray]:

@@ -19,11 +19,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugecast.config import FEATURES
 from gaugecast.functions.columns import is_finite
+from gaugecast.operators.joins import bounded_broadcast
 
 TARGET = "_t"
 VARIABLES = FEATURES + [TARGET]
@@ -52,24 +54,63 @@ def audit_targets(features: DataFrame) -> None:
         raise ValueError(f"{row['bad_feature']} feature rows hold non-finite values")
 
 
+def _partial_moments(group_cols: list[str]):
+    """Per Arrow batch: count, shifted sums and cross-products per group key."""
+    pairs = list(zip(*IU))
+
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = pdf[[f"_x{i}" for i in range(D)]].to_numpy(dtype="float64")
+            cols = {"n": np.ones(len(pdf))}
+            for i in range(D):
+                cols[f"s{i}"] = x[:, i]
+            prod = x[:, IU[0]] * x[:, IU[1]]
+            for k, (i, j) in enumerate(pairs):
+                cols[f"p{i}_{j}"] = prod[:, k]
+            frame = pd.DataFrame(cols)
+            for g in group_cols:
+                frame[g] = pdf[g].to_numpy()
+            summed = frame.groupby(group_cols, sort=False, dropna=False).sum().reset_index()
+            firsts = pdf.groupby(group_cols, sort=False, dropna=False)[[f"_m{i}" for i in range(D)]].first().reset_index()
+            out = summed.merge(firsts, on=group_cols, how="left").rename(columns={f"_m{i}": f"m{i}" for i in range(D)})
+            yield out[[*group_cols, "n", *[f"m{i}" for i in range(D)], *[f"s{i}" for i in range(D)], *[f"p{i}_{j}" for i, j in pairs]]]
+
+    return run
+
+
 def moment_frame(features: DataFrame, group_cols: list[str]) -> DataFrame:
     """Per group: n, shift (station mean), shifted sums and shifted cross-products.
 
     ``features`` must carry ``estacion``, the group columns, the 25 features
-    and ``y_target``.
+    and ``y_target``.  The 351 cross-products per row are formed in NumPy on
+    Arrow batches and summed per group inside each batch; Spark then merges
+    the per-batch partials, a few rows per group.
     """
     rows = log_target(features)
-    shift = rows.groupBy("estacion").agg(*[F.avg(c).alias(f"_m{i}") for i, c in enumerate(VARIABLES)])
+    shift = bounded_broadcast(
+        rows.groupBy("estacion").agg(*[F.avg(c).alias(f"_m{i}") for i, c in enumerate(VARIABLES)])
+    )
     shifted = rows.join(shift, "estacion").select(
         *group_cols,
         *[F.col(f"_m{i}") for i in range(D)],
         *[(F.col(c) - F.col(f"_m{i}")).alias(f"_x{i}") for i, c in enumerate(VARIABLES)],
     )
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.first(f"_m{i}").alias(f"m{i}") for i in range(D)]
-    aggs += [F.sum(f"_x{i}").alias(f"s{i}") for i in range(D)]
-    aggs += [F.sum(F.col(f"_x{i}") * F.col(f"_x{j}")).alias(f"p{i}_{j}") for i, j in zip(*IU)]
-    return shifted.groupBy(*group_cols).agg(*aggs)
+    key_schema = shifted.select(*group_cols).schema
+    schema = key_schema.add("n", "double")
+    for i in range(D):
+        schema = schema.add(f"m{i}", "double")
+    for i in range(D):
+        schema = schema.add(f"s{i}", "double")
+    for i, j in zip(*IU):
+        schema = schema.add(f"p{i}_{j}", "double")
+    partials = shifted.mapInPandas(_partial_moments(group_cols), schema)
+    aggs = [F.sum("n").alias("n")]
+    aggs += [F.first(f"m{i}").alias(f"m{i}") for i in range(D)]
+    aggs += [F.sum(f"s{i}").alias(f"s{i}") for i in range(D)]
+    aggs += [F.sum(f"p{i}_{j}").alias(f"p{i}_{j}") for i, j in zip(*IU)]
+    return partials.groupBy(*group_cols).agg(*aggs)
 
 
 @dataclass
