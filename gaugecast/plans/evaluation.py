@@ -201,9 +201,9 @@ def train_features(readings: DataFrame, horizon: int, days: int = HOLDOUT_DAYS)
 
 def evaluate_holdout_pooled(spark: SparkSession, tables_dir: str, days: int = HOLDOUT_DAYS) -> DataFrame:
     """Pooled-model predictions on each station's final test window."""
-    feats = test_features(read_readings(spark, tables_dir), POOLED_HORIZON, days)
-    scored = score_pooled(spark, tables_dir, feats)
-    return scored.select("estacion", "pos", "fecha", F.col("y_target").alias("real"), "pred")
+    return evaluate_holdout(
+        read_readings(spark, tables_dir), read_models(spark, tables_dir), read_terms(spark, tables_dir), days
+    )
 
 
 def holdout_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -351,3 +351,82 @@ def compare_models_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     present = F.filter(candidates, lambda c: c["r"].isNotNull())
     best = F.when(F.size(present) > 0, F.array_min(present)["name"])
     return joined.select("estacion", "n_pooled", "rmse_pooled", "rmse_station", "n_baseline", "rmse_baseline", best.alias("best"))
+
+
+# ---------------------------------------------------------------------------
+# Holdout report files
+# ---------------------------------------------------------------------------
+
+PREDICTION_SCHEMA = "estacion string, pos bigint, fecha timestamp_ntz, real double, pred double"
+STATION_METRIC_SCHEMA = "estacion string, n bigint, r2 double, rmse double"
+
+
+def evaluate_holdout(
+    readings: DataFrame,
+    models: DataFrame,
+    terms: DataFrame,
+    days: int = HOLDOUT_DAYS,
+    horizon: int = POOLED_HORIZON,
+) -> DataFrame:
+    """Pooled-model holdout predictions from any readings, model registry and terms."""
+    feats = test_features(readings, horizon, days)
+    model = current_pooled_model(models, horizon).select("model_id")
+    scored = score_with_models(feats, model, terms, [])
+    return scored.select("estacion", "pos", "fecha", F.col("y_target").alias("real"), "pred")
+
+
+def write_holdout_report(
+    predictions: DataFrame,
+    baseline: DataFrame,
+    out_dir: str,
+    horizon: int = POOLED_HORIZON,
+) -> None:
+    """Write the holdout report files.
+
+    predictions.csv: headed CSV of the predictions in station and position
+    order; metrics.json: overall r2 and rmse; metrics_by_station.csv: per
+    station in station order; baseline.json: persistence r2, rmse and horizon.
+    """
+    import os
+
+    (
+        predictions.orderBy("estacion", "pos")
+        .write.mode("overwrite")
+        .option("header", True)
+        .csv(os.path.join(out_dir, "predictions.csv"))
+    )
+    regression_metrics(predictions).select("n", "r2", "rmse").write.mode("overwrite").option(
+        "ignoreNullFields", False
+    ).json(os.path.join(out_dir, "metrics.json"))
+    (
+        metrics_by_station(predictions)
+        .orderBy("estacion")
+        .write.mode("overwrite")
+        .option("header", True)
+        .csv(os.path.join(out_dir, "metrics_by_station.csv"))
+    )
+    regression_metrics(baseline).select(F.lit(horizon).alias("horizon"), "n", "r2", "rmse").write.mode(
+        "overwrite"
+    ).option("ignoreNullFields", False).json(os.path.join(out_dir, "baseline.json"))
+
+
+def read_predictions(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(PREDICTION_SCHEMA).option("header", True).csv(path)
+
+
+def report_holdout(spark: SparkSession, tables_dir: str, out_dir: str, days: int = HOLDOUT_DAYS) -> None:
+    """Evaluate the stored pooled model on the holdout windows and write the report files."""
+    readings = read_readings(spark, tables_dir)
+    preds = evaluate_holdout(readings, read_models(spark, tables_dir), read_terms(spark, tables_dir), days).persist()
+    write_holdout_report(preds, baseline_rows(readings, POOLED_HORIZON, days), out_dir)
+
+
+def write_station_holdout_metrics(spark: SparkSession, tables_dir: str, out_path: str) -> None:
+    """Per-station metrics of each station's own model, as a headed CSV in station order."""
+    (
+        evaluate_holdout_by_station(spark, tables_dir)
+        .orderBy("estacion")
+        .write.mode("overwrite")
+        .option("header", True)
+        .csv(out_path)
+    )
