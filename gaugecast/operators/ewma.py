@@ -114,23 +114,62 @@ def chunk_seeds(span: int):
     return seeds
 
 
-def seeded_ewma(span: int, value_col: str, out_col: str):
-    """Grouped-map function: the average of every row of one chunk from its seed."""
+def _seeded(values: np.ndarray, e_in: float, g_in: int, span: int) -> np.ndarray:
+    """The average over ``values`` entering with state (e_in, g_in)."""
+    if np.isnan(e_in):
+        return _ewm(values, span)
+    gap = min(int(g_in), MAX_REPLAYED_GAP)
+    return _ewm(np.concatenate([[e_in], np.full(gap, np.nan), values]), span)[1 + gap :]
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("pos")
-        x = pdf[value_col].to_numpy(dtype="float64")
-        e_in = pdf["e_in"].iloc[0]
-        if e_in is None or pd.isna(e_in):
-            values = x
-            skip = 0
-        else:
-            gap = min(int(pdf["g_in"].iloc[0]), MAX_REPLAYED_GAP)
-            values = np.concatenate([[float(e_in)], np.full(gap, np.nan), x])
-            skip = 1 + gap
-        out = pdf.drop(columns=["e_in", "g_in"])
-        out[out_col] = _ewm(values, span)[skip:]
-        return out
+
+def partition_ewma(span: int, value_col: str, out_col: str, columns: list[str]):
+    """Map over whole partitions sorted by (estacion, _chunk, pos).
+
+    Each Arrow batch is averaged per (station, chunk) run with one vectorized
+    grouped ``ewm``; runs that enter with a state (a seed from earlier chunks,
+    or a run continued from the previous batch) are recomputed from it.
+    """
+
+    def run(batches):
+        carry_key, carry_e, carry_g = None, np.nan, 0
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            pdf = pdf.sort_values(["estacion", "_chunk", "pos"], kind="stable").reset_index(drop=True)
+            key = pd.MultiIndex.from_arrays([pdf["estacion"], pdf["_chunk"]])
+            code = pd.Series(pd.factorize(key)[0])
+            x = pdf[value_col].to_numpy(dtype="float64")
+            out = (
+                pd.Series(x)
+                .groupby(code, sort=False)
+                .ewm(alpha=_alpha(span), adjust=False, ignore_na=False)
+                .mean()
+                .droplevel(0)
+                .sort_index()
+                .to_numpy()
+            )
+            starts = np.flatnonzero(np.r_[True, code.to_numpy()[1:] != code.to_numpy()[:-1]])
+            ends = np.r_[starts[1:], len(pdf)]
+            e_in = pdf["e_in"].to_numpy(dtype="float64")
+            g_in = pdf["g_in"].fillna(0).to_numpy()
+            for k, (lo, hi) in enumerate(zip(starts, ends)):
+                first_key = (pdf["estacion"].iat[lo], pdf["_chunk"].iat[lo])
+                if k == 0 and first_key == carry_key:
+                    seed_e, seed_g = carry_e, carry_g
+                else:
+                    seed_e, seed_g = e_in[lo], int(g_in[lo])
+                if not np.isnan(seed_e):
+                    out[lo:hi] = _seeded(x[lo:hi], seed_e, seed_g, span)
+                if k == len(starts) - 1:
+                    observed = ~np.isnan(x[lo:hi])
+                    carry_key = first_key
+                    if observed.any():
+                        carry_e = out[hi - 1]
+                        carry_g = int(hi - lo - 1 - np.flatnonzero(observed)[-1])
+                    else:
+                        carry_e, carry_g = seed_e, seed_g + (hi - lo)
+            pdf[out_col] = out
+            yield pdf[columns]
 
     return run
 
@@ -164,6 +203,9 @@ def add_ewma(
             .applyInPandas(chunk_summary(span, value_col), SUMMARY_SCHEMA)
         )
         seeds = summaries.groupBy("estacion").applyInPandas(chunk_seeds(span), SEED_SCHEMA)
-        seeded = chunked.join(bounded_broadcast(seeds), ["estacion", "_chunk"], "left")
+        seeded = chunked.join(bounded_broadcast(seeds), ["estacion", "_chunk"], "left").withColumn(
+            "g_in", F.coalesce(F.col("g_in"), F.lit(0).cast("long"))
+        )
     schema = seeded.drop("e_in", "g_in").schema.add(out_col, "double")
-    return seeded.groupBy("estacion", "_chunk").applyInPandas(seeded_ewma(span, value_col, out_col), schema)
+    ordered = seeded.sortWithinPartitions("estacion", "_chunk", "pos")
+    return ordered.mapInPandas(partition_ewma(span, value_col, out_col, schema.fieldNames()), schema)

@@ -136,3 +136,16 @@ def test_rain_ewma_job_matches_pandas(spark, odd):
     p = all_rows(pd.read_parquet(f"{odd}/gauge_readings.parquet"))
     expected = p[["estacion", "pos", "fecha", "rain_ema_8"]]
     assert_same_rows(actual, expected)
+
+
+def test_ewma_carries_state_across_arrow_batches(spark, small):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "50")
+    try:
+        raw = spark.read.parquet(f"{small}/gauge_readings.parquet")
+        actual = build_features(raw, 3, chunk_rows=200, bucket_rows=200).toPandas()
+    finally:
+        spark.conf.set(key, before)
+    expected = feature_frame(pd.read_parquet(f"{small}/gauge_readings.parquet"), 3)
+    assert_same_rows(actual, expected)
