@@ -25,7 +25,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugecast.operators.joins import bounded_broadcast
 
 # (1-a)**(g+1) reaches exactly 0.0 by repeated multiplication well before
 # this many missing values for any span >= 2, so longer gaps act the same.
@@ -180,32 +179,25 @@ def add_ewma(
     out_col: str,
     span: int,
     chunk_rows: int,
-    station_rows: DataFrame,
 ) -> DataFrame:
-    """Adds ``out_col`` to a frame of home rows carrying ``estacion``, ``pos`` and ``_chunk``.
+    """Adds ``out_col`` to home rows carrying ``estacion``, ``pos``, ``_chunk`` and ``_station_rows``.
 
-    ``station_rows`` holds (estacion, _n) with each station's row count; only
-    chunks followed by another chunk need a summary.
+    ``chunked`` must be hash-partitioned by (estacion, _chunk), as the chunk
+    windows leave it.  Only chunks followed by another chunk of the same
+    series are summarized; the seed join matches that partitioning, so only
+    the small seed table moves.
     """
-    sizes = bounded_broadcast(station_rows)
-    longest = sizes.agg(F.max("_n")).first()[0] or 0
-    if longest <= chunk_rows:
-        # Every series fits in one chunk: no state crosses a chunk boundary.
-        seeded = chunked.withColumns({"e_in": F.lit(None).cast("double"), "g_in": F.lit(0).cast("long")})
-    else:
-        narrow = chunked.select("estacion", "_chunk", "pos", value_col)
-        inner = narrow.join(sizes, "estacion").where(
-            F.col("_chunk") < F.floor((F.col("_n") - F.lit(1)) / F.lit(chunk_rows))
-        )
-        summaries = (
-            inner.select("estacion", "_chunk", "pos", value_col)
-            .groupBy("estacion", "_chunk")
-            .applyInPandas(chunk_summary(span, value_col), SUMMARY_SCHEMA)
-        )
-        seeds = summaries.groupBy("estacion").applyInPandas(chunk_seeds(span), SEED_SCHEMA)
-        seeded = chunked.join(bounded_broadcast(seeds), ["estacion", "_chunk"], "left").withColumn(
-            "g_in", F.coalesce(F.col("g_in"), F.lit(0).cast("long"))
-        )
+    not_last = F.col("_chunk") < F.floor((F.col("_station_rows") - F.lit(1)) / F.lit(chunk_rows))
+    summaries = (
+        chunked.where(not_last)
+        .select("estacion", "_chunk", "pos", value_col)
+        .groupBy("estacion", "_chunk")
+        .applyInPandas(chunk_summary(span, value_col), SUMMARY_SCHEMA)
+    )
+    seeds = summaries.groupBy("estacion").applyInPandas(chunk_seeds(span), SEED_SCHEMA)
+    seeded = chunked.join(seeds, ["estacion", "_chunk"], "left").withColumn(
+        "g_in", F.coalesce(F.col("g_in"), F.lit(0).cast("long"))
+    )
     schema = seeded.drop("e_in", "g_in").schema.add(out_col, "double")
     ordered = seeded.sortWithinPartitions("estacion", "_chunk", "pos")
     return ordered.mapInPandas(partition_ewma(span, value_col, out_col, schema.fieldNames()), schema)

@@ -118,10 +118,9 @@ def all_row_features(
     )
     if with_ewma:
         feats = feats.withColumn("_rain_finite", finite_or_null("lluvia_mm"))
-        station_rows = numbered.groupBy("estacion").agg(F.max("pos").alias("_n"))
-        feats = add_ewma(feats, "_rain_finite", "rain_ema_8", EWMA_SPAN, chunk_rows, station_rows)
+        feats = add_ewma(feats, "_rain_finite", "rain_ema_8", EWMA_SPAN, chunk_rows)
         feats = feats.drop("_rain_finite")
-    return feats.drop("_chunk", "_home")
+    return feats.drop("_chunk", "_home", "_station_rows")
 
 
 def complete_features(require_target: bool = True) -> Column:

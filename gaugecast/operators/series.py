@@ -65,17 +65,24 @@ def number_series(
     order: list[Column] | None = None,
     bucket_rows: int = SERIES_BUCKET_ROWS,
 ) -> DataFrame:
-    """Adds ``pos``: 1-based position of each row in its station's series."""
+    """Adds ``pos``: 1-based position of each row in its station's series.
+
+    Also adds ``_station_rows``, the length of the row's series.
+    """
     order = order or series_order()
     b = _bucketed(df, bucket_rows)
     counts = b.groupBy(STATION, "_untimed", "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
     running = Window.partitionBy(STATION).orderBy("_untimed", "_bucket").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    offsets = counts.select(
-        STATION, "_untimed", "_bucket", F.coalesce(F.sum("_cnt").over(running), F.lit(0)).alias("_offset")
+    offsets = bounded_broadcast(
+        counts.select(
+            STATION, "_untimed", "_bucket", "_cnt", F.coalesce(F.sum("_cnt").over(running), F.lit(0)).alias("_offset")
+        )
     )
-    joined = b.join(bounded_broadcast(offsets), [STATION, "_untimed", "_bucket"], "left")
+    # Rows per station, from the counted bucket table (never larger than it).
+    sizes = F.broadcast(offsets.groupBy(STATION).agg(F.sum("_cnt").alias("_station_rows")))
+    joined = b.join(offsets.drop("_cnt"), [STATION, "_untimed", "_bucket"], "left").join(sizes, STATION, "left")
     inside = Window.partitionBy(STATION, "_untimed", "_bucket").orderBy(*order)
     return joined.withColumn("pos", F.col("_offset") + F.row_number().over(inside)).drop(
         "_untimed", "_bucket", "_offset"

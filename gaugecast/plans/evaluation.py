@@ -284,12 +284,12 @@ def evaluate_holdout_by_station(spark: SparkSession, tables_dir: str, days: int
 
 
 def baseline_rows(readings: DataFrame, horizon: int = DEFAULT_HORIZON, days: int = HOLDOUT_DAYS) -> DataFrame:
-    return persistence(test_features(readings, horizon, days), horizon)
+    return persistence(test_features(readings, horizon, days).persist(), horizon)
 
 
 def persistence_forecast(spark: SparkSession, tables_dir: str, horizon: int = DEFAULT_HORIZON) -> DataFrame:
     """Naive forecast: the target of the feature row ``horizon`` rows earlier."""
-    feats = build_features(read_readings(spark, tables_dir), horizon)
+    feats = build_features(read_readings(spark, tables_dir), horizon).persist()
     return persistence(feats, horizon)
 
 
@@ -313,7 +313,7 @@ def baseline_by_horizon(spark: SparkSession, tables_dir: str, max_horizon: int =
     """
     horizons = list(range(1, max_horizon + 1))
     numbered = numbered_readings(read_readings(spark, tables_dir))
-    feats = all_row_features(numbered, DEFAULT_HORIZON, extra_horizons=horizons)
+    feats = all_row_features(numbered, DEFAULT_HORIZON, extra_horizons=horizons).persist()
     base_ok = F.lit(True)
     for c in FEATURES:
         if c != "lag_q_h":
