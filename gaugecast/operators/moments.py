@@ -9,9 +9,10 @@ feature rows; training sets are then unions of blocks, merged exactly with
 the parallel-variance update.  No wide design frame is ever built and the
 solver sees a matrix whose size depends on the stations, not on the rows.
 
-To keep the cross-products accurate the rows are first shifted by their
-station's mean (a small aggregate joined back), so no sum of squares is
-taken far from the data's centre.
+To keep the cross-products accurate the rows are first shifted by the mean
+of their own group (a small aggregate joined back), so no sum of squares is
+taken far from the data's centre and a column that is constant within a
+group centres to exact zeros.
 """
 
 from __future__ import annotations
@@ -81,7 +82,7 @@ def _partial_moments(group_cols: list[str]):
 
 
 def moment_frame(features: DataFrame, group_cols: list[str]) -> DataFrame:
-    """Per group: n, shift (station mean), shifted sums and shifted cross-products.
+    """Per group: n, shift (the group's mean), shifted sums and shifted cross-products.
 
     ``features`` must carry ``estacion``, the group columns, the 25 features
     and ``y_target``.  The 351 cross-products per row are formed in NumPy on
@@ -90,9 +91,9 @@ def moment_frame(features: DataFrame, group_cols: list[str]) -> DataFrame:
     """
     rows = log_target(features)
     shift = bounded_broadcast(
-        rows.groupBy("estacion").agg(*[F.avg(c).alias(f"_m{i}") for i, c in enumerate(VARIABLES)])
+        rows.groupBy(*group_cols).agg(*[F.avg(c).alias(f"_m{i}") for i, c in enumerate(VARIABLES)])
     )
-    shifted = rows.join(shift, "estacion").select(
+    shifted = rows.join(shift, group_cols).select(
         *group_cols,
         *[F.col(f"_m{i}") for i in range(D)],
         *[(F.col(c) - F.col(f"_m{i}")).alias(f"_x{i}") for i, c in enumerate(VARIABLES)],
