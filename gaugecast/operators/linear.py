@@ -42,8 +42,8 @@ class Design:
     center: np.ndarray
     scale: np.ndarray
     col_mean: np.ndarray
-    gram: np.ndarray  # centred, scaled Z^T Z
-    rhs: np.ndarray  # centred, scaled Z^T t
+    gram: np.ndarray | None  # centred, scaled Z^T Z (absent for block elimination)
+    rhs: np.ndarray | None  # centred, scaled Z^T t
     t_mean: float
     t_var: float
     extra: dict = field(default_factory=dict)
@@ -255,3 +255,100 @@ def effective(design: Design, coef: np.ndarray) -> tuple[float, np.ndarray]:
     beta = coef / design.scale
     const = intercept(design, coef) - float(np.sum(beta * design.center))
     return const, beta
+
+
+def ridge_arrow(per_station: dict[str, Moments], alphas: list[float]) -> tuple[Design, dict[float, np.ndarray]]:
+    """Pooled ridge for every penalty in O(stations) time and memory.
+
+    With the intercept kept explicit and station columns left uncentred, the
+    Gram matrix is an arrow: the intercept and 25 shared columns couple with
+    everything, while different stations' columns never meet.  Each station's
+    4x4 block (plus the penalty) is eliminated in one batched solve, leaving a
+    26x26 system per penalty; station coefficients follow by back-substitution.
+    Centering, scaling and the returned coefficients match ``build_design``
+    and ``ridge_path``; the design carries no dense Gram matrix.
+    """
+    stations = sorted(s for s, m in per_station.items() if m.n > 0)
+    total = Moments.empty()
+    for s in stations:
+        total = total.merge(per_station[s])
+    n, mu = total.n, total.mean
+    nf, ns = len(FEATURES), len(stations)
+    ms = [per_station[s] for s in stations]
+    cnt = np.array([m.n for m in ms]).reshape(ns)
+    means = np.array([m.mean for m in ms]).reshape(ns, D)
+    m2 = np.array([m.m2 for m in ms]).reshape(ns, D, D)
+    w = cnt * (n - cnt) / n
+
+    # Column statistics, exactly as build_design computes them.
+    var_shared = np.diag(total.m2)[:nf] / n
+    sv = means[:, STATION_IDX]  # (ns, 3)
+    m2_vv = m2[:, STATION_IDX][:, :, STATION_IDX]  # (ns, 3, 3)
+    var_st = (np.einsum("kii->ki", m2_vv) + w[:, None] * sv**2) / n
+    col_st = cnt[:, None] * sv / n
+    const_shared = is_constant(var_shared, mu[:nf], n)
+    const_st = is_constant(var_st, col_st, n)
+    scale_shared = np.where(const_shared, 1.0, np.sqrt(np.maximum(var_shared, 0.0)))
+    scale_st = np.where(const_st, 1.0, np.sqrt(np.maximum(var_st, 0.0)))
+    ind_zero = w <= 0
+
+    # Global block: intercept + 25 centred, scaled shared columns.
+    g = np.zeros((nf + 1, nf + 1))
+    g[0, 0] = n
+    g[1:, 1:] = total.m2[:nf, :nf] / np.outer(scale_shared, scale_shared)
+    g[1:, 1:][const_shared, :] = 0.0
+    g[1:, 1:][:, const_shared] = 0.0
+    r_g = np.zeros(nf + 1)
+    r_g[0] = n * mu[D - 1]
+    r_g[1:] = np.where(const_shared, 0.0, total.m2[:nf, D - 1] / scale_shared)
+
+    # Station blocks on uncentred scaled columns u = v * 1_s / scale and the indicator.
+    raw = m2_vv + cnt[:, None, None] * np.einsum("ki,kj->kij", sv, sv)
+    h = np.zeros((ns, 4, 4))
+    h[:, :3, :3] = raw / np.einsum("ki,kj->kij", scale_st, scale_st)
+    h[:, :3, 3] = h[:, 3, :3] = cnt[:, None] * sv / scale_st
+    h[:, 3, 3] = cnt
+    k = np.zeros((ns, nf + 1, 4))
+    k[:, 0, :3] = cnt[:, None] * sv / scale_st
+    k[:, 0, 3] = cnt
+    dev = means[:, :nf] - mu[:nf]
+    cross = m2[:, :nf][:, :, STATION_IDX] + cnt[:, None, None] * np.einsum("ki,kj->kij", dev, sv)
+    k[:, 1:, :3] = cross / scale_shared[None, :, None] / scale_st[:, None, :]
+    k[:, 1:, 3] = cnt[:, None] * dev / scale_shared[None, :]
+    k[:, 1:, :][:, const_shared, :] = 0.0
+    r_s = np.zeros((ns, 4))
+    r_s[:, :3] = (m2[:, STATION_IDX, D - 1] + cnt[:, None] * sv * means[:, D - 1 : D]) / scale_st
+    r_s[:, 3] = cnt * means[:, D - 1]
+    dead = np.concatenate([const_st, ind_zero[:, None]], axis=1)  # (ns, 4)
+    h[np.broadcast_to(dead[:, :, None], h.shape)] = 0.0
+    h[np.broadcast_to(dead[:, None, :], h.shape)] = 0.0
+    k[np.broadcast_to(dead[:, None, :], k.shape)] = 0.0
+    r_s[dead] = 0.0
+
+    penalty_g = np.full(nf + 1, 1.0)
+    penalty_g[0] = 0.0
+    out: dict[float, np.ndarray] = {}
+    for a in alphas:
+        hs = h + a * np.eye(4)[None]
+        kt_sol = np.linalg.solve(hs, np.transpose(k, (0, 2, 1)))  # (ns, 4, 26)
+        rs_sol = np.linalg.solve(hs, r_s[:, :, None])[:, :, 0]  # (ns, 4)
+        reduced = g + a * np.diag(penalty_g) - np.einsum("kij,kjl->il", k, kt_sol)
+        rhs = r_g - np.einsum("kij,kj->i", k, rs_sol)
+        beta_g = np.linalg.solve(reduced, rhs)
+        beta_s = rs_sol - np.einsum("kij,j->ki", kt_sol, beta_g)
+        coef = np.concatenate([beta_g[1:], beta_s.reshape(-1)])
+        out[a] = (beta_g[0], coef)
+
+    terms: list[tuple[str, str | None]] = [(c, None) for c in FEATURES]
+    for s in stations:
+        terms += [(c, s) for c in STATION_FEATURES] + [(INDICATOR, s)]
+    center = np.concatenate([mu[:nf], np.column_stack([col_st, np.zeros(ns)]).reshape(-1)])
+    scale = np.concatenate([scale_shared, np.column_stack([scale_st, np.ones(ns)]).reshape(-1)])
+    col_mean = np.concatenate([mu[:nf], np.column_stack([col_st, cnt / n]).reshape(-1)])
+    design = Design(
+        n=n, stations=stations, terms=terms, center=center, scale=scale, col_mean=col_mean,
+        gram=None, rhs=None, t_mean=float(mu[D - 1]), t_var=float(total.m2[D - 1, D - 1] / n),
+    )
+    # The intercept follows from the coefficients (``intercept``), as for the
+    # dense fit, so only the slopes are returned.
+    return design, {a: coef for a, (_, coef) in out.items()}

@@ -28,7 +28,7 @@ from gaugecast.config import (
     STATION_RIDGE_ALPHAS,
 )
 from gaugecast.operators.holdout import pooled_blocks, station_blocks
-from gaugecast.operators.linear import Design, build_design, effective, intercept, lasso_fit, ridge_path
+from gaugecast.operators.linear import Design, build_design, effective, intercept, lasso_fit, ridge_arrow, ridge_path
 from gaugecast.operators.moments import (
     D,
     IU,
@@ -60,6 +60,20 @@ def fit_design(design: Design, model_type: str, alphas: list[float]) -> dict[flo
     raise ValueError(f"unknown model type {model_type!r}; expected 'ridge' or 'lasso'")
 
 
+# Above this many stations pooled ridge is solved by block elimination, whose
+# cost grows linearly with the stations instead of with the square of the width.
+ARROW_MIN_STATIONS = 100
+
+
+def pooled_fits(per_station: dict, model_type: str, alphas: list[float]) -> tuple[Design, dict[float, np.ndarray]]:
+    """Design columns and coefficients of the pooled model for every penalty."""
+    stations = [s for s, m in per_station.items() if m.n > 0]
+    if model_type == "ridge" and len(stations) >= ARROW_MIN_STATIONS:
+        return ridge_arrow(per_station, alphas)
+    design = build_design(per_station)
+    return design, (fit_design(design, model_type, alphas) if alphas else {})
+
+
 def term_rows(design: Design, coef: np.ndarray) -> list[tuple]:
     """Stored form of a fit: one row per design column plus the intercept."""
     rows = [("intercept", None, None, None, intercept(design, coef))]
@@ -166,10 +180,11 @@ def pooled_cv(
     blocks, moments = pooled_moments(features, splits)
     shared_rows, station_rows = [], []
     for k in range(splits):
-        design = build_design(merge_blocks(moments, max_block=k))
-        if design.n == 0:
+        per_station = merge_blocks(moments, max_block=k)
+        if not per_station:
             continue
-        for a, coef in fit_design(design, model_type, alphas).items():
+        design, fits = pooled_fits(per_station, model_type, alphas)
+        for a, coef in fits.items():
             const, shared, per_station = scoring_rows(design, coef)
             shared_rows.append((k, float(a), const, shared))
             station_rows += [(k, float(a), s, v) for s, v in per_station.items()]
@@ -194,9 +209,8 @@ def pooled_fit(
     alpha: float,
 ) -> DataFrame:
     """Terms of the pooled model fitted on every block at one penalty."""
-    design = build_design(merge_blocks(moments))
-    coef = fit_design(design, model_type, [alpha])[alpha]
-    return spark.createDataFrame(term_rows(design, coef), TERM_SCHEMA)
+    design, fits = pooled_fits(merge_blocks(moments), model_type, [alpha])
+    return spark.createDataFrame(term_rows(design, fits[alpha]), TERM_SCHEMA)
 
 
 def fit_pooled(spark: SparkSession, features: DataFrame, model_type: str, alpha: float) -> DataFrame:
@@ -209,7 +223,7 @@ def fit_pooled(spark: SparkSession, features: DataFrame, model_type: str, alpha:
 def scale_stats(spark: SparkSession, features: DataFrame) -> DataFrame:
     """Center and scale of every design column over the feature rows."""
     frame = moment_frame(features.withColumn("block", F.lit(0)), ["estacion", "block"])
-    design = build_design(merge_blocks(collect_moments(frame, ["estacion", "block"])))
+    design, _ = pooled_fits(merge_blocks(collect_moments(frame, ["estacion", "block"])), "ridge", [])
     rows = [(t, s, float(c), float(sc)) for (t, s), c, sc in zip(design.terms, design.center, design.scale)]
     return spark.createDataFrame(rows, "term string, estacion string, center double, scale double")
 
