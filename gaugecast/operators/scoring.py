@@ -17,10 +17,10 @@ arithmetic after two joins: one to a row per model, one to a row per
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugecast.config import FEATURES, INDICATOR, STATION_FEATURES, STATION_TERMS
+from gaugecast.config import FEATURES, STATION_TERMS
 from gaugecast.operators.training import linear_log_prediction
 
 

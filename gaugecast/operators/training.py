@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from gaugecast.config import (
     CV_SPLITS,
     FEATURES,
-    INDICATOR,
     LASSO_ALPHAS,
     RIDGE_ALPHAS,
     STATION_FEATURES,

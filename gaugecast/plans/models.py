@@ -7,10 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugecast.config import CV_SPLITS, DEFAULT_HORIZON, HOLDOUT_DAYS, LASSO_ALPHAS, RIDGE_ALPHAS
+from gaugecast.config import DEFAULT_HORIZON, HOLDOUT_DAYS, LASSO_ALPHAS, RIDGE_ALPHAS
 from gaugecast.operators.features import build_features
 from gaugecast.operators.holdout import regression_metrics
-from gaugecast.operators.moments import audit_targets
 from gaugecast.operators.scoring import score_with_models
 from gaugecast.operators.training import (
     fit_pooled,

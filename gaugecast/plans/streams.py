@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gaugecast.config import DEFAULT_HORIZON
 from gaugecast.operators.features import all_row_features, build_features, numbered_readings

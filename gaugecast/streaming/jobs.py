@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugecast.functions.columns import finite_or_null
-from gaugecast.operators.clean import clean_readings
 from gaugecast.session import checkpoint_path
 from gaugecast.sources.tables import table_path
 
