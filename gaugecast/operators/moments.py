@@ -56,27 +56,34 @@ def audit_targets(features: DataFrame) -> None:
 
 
 def _partial_moments(group_cols: list[str]):
-    """Per Arrow batch: count, shifted sums and cross-products per group key."""
+    """Per partition: count, shifted sums and cross-products per group key.
+
+    Each Arrow batch is reduced per key with NumPy and pandas; the reduced
+    rows of all batches of the partition are summed again before one frame
+    is yielded, so the Spark merge sees one row per key and partition.
+    """
     pairs = list(zip(*IU))
+    value_cols = ["n", *[f"s{i}" for i in range(D)], *[f"p{i}_{j}" for i, j in pairs]]
+    shift_cols = [f"_m{i}" for i in range(D)]
 
     def run(batches):
+        sums, shifts = [], []
         for pdf in batches:
             if pdf.empty:
                 continue
             x = pdf[[f"_x{i}" for i in range(D)]].to_numpy(dtype="float64")
-            cols = {"n": np.ones(len(pdf))}
-            for i in range(D):
-                cols[f"s{i}"] = x[:, i]
-            prod = x[:, IU[0]] * x[:, IU[1]]
-            for k, (i, j) in enumerate(pairs):
-                cols[f"p{i}_{j}"] = prod[:, k]
-            frame = pd.DataFrame(cols)
+            block = np.column_stack([np.ones(len(pdf)), x, x[:, IU[0]] * x[:, IU[1]]])
+            frame = pd.DataFrame(block, columns=value_cols)
             for g in group_cols:
                 frame[g] = pdf[g].to_numpy()
-            summed = frame.groupby(group_cols, sort=False, dropna=False).sum().reset_index()
-            firsts = pdf.groupby(group_cols, sort=False, dropna=False)[[f"_m{i}" for i in range(D)]].first().reset_index()
-            out = summed.merge(firsts, on=group_cols, how="left").rename(columns={f"_m{i}": f"m{i}" for i in range(D)})
-            yield out[[*group_cols, "n", *[f"m{i}" for i in range(D)], *[f"s{i}" for i in range(D)], *[f"p{i}_{j}" for i, j in pairs]]]
+            sums.append(frame.groupby(group_cols, sort=False, dropna=False).sum())
+            shifts.append(pdf.groupby(group_cols, sort=False, dropna=False)[shift_cols].first())
+        if not sums:
+            return
+        total = pd.concat(sums).groupby(level=list(range(len(group_cols))), sort=False, dropna=False).sum()
+        first = pd.concat(shifts).groupby(level=list(range(len(group_cols))), sort=False, dropna=False).first()
+        out = total.join(first).reset_index().rename(columns={f"_m{i}": f"m{i}" for i in range(D)})
+        yield out[[*group_cols, "n", *[f"m{i}" for i in range(D)], *[f"s{i}" for i in range(D)], *[f"p{i}_{j}" for i, j in pairs]]]
 
     return run
 
