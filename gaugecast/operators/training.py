@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugecast.operators.materialize import materialize
 from gaugecast.config import (
     CV_SPLITS,
     FEATURES,
@@ -157,7 +158,7 @@ def mark_best(cv: DataFrame, by: list[str] | None = None) -> DataFrame:
 
 def pooled_moments(features: DataFrame, splits: int = CV_SPLITS) -> tuple[DataFrame, dict[tuple, Moments]]:
     """Feature rows with pooled blocks, and their moments per (station, block)."""
-    blocks = pooled_blocks(features, splits).persist()
+    blocks = materialize(pooled_blocks(features, splits))
     moments = collect_moments(moment_frame(blocks.where(F.col("block").isNotNull()), ["estacion", "block"]), ["estacion", "block"])
     return blocks, moments
 
@@ -296,11 +297,11 @@ def train_station_models(
     """
     alphas = alphas or STATION_RIDGE_ALPHAS
     audit_targets(features)
-    blocks = station_blocks(features, splits).persist()
+    blocks = materialize(station_blocks(features, splits))
     sizes = blocks.groupBy("estacion").agg(F.count(F.lit(1)).alias("n_samples"))
     usable = blocks.where(F.col("block").isNotNull())
     frame = moment_frame(usable, ["estacion", "block"])
-    fits = frame.groupBy("estacion").applyInPandas(station_search(alphas, splits), STATION_FIT_SCHEMA).persist()
+    fits = materialize(frame.groupBy("estacion").applyInPandas(station_search(alphas, splits), STATION_FIT_SCHEMA))
     test = usable.where(F.col("block") >= 1).withColumn("fold", (F.col("block") - 1).cast("int"))
     scored = test.join(fits.select("estacion", "fold", "alpha", "const", "beta"), ["estacion", "fold"]).select(
         "estacion",

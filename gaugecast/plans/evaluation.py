@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gaugecast.operators.materialize import materialize
 from gaugecast.config import DEFAULT_HORIZON, FEATURES, HOLDOUT_DAYS, MAX_HORIZON, STATION_TERMS
 from gaugecast.functions.columns import folder_label, station_key, three_decimals
 from gaugecast.functions.columns import is_finite
@@ -282,12 +283,12 @@ def evaluate_holdout_by_station(spark: SparkSession, tables_dir: str, days: int
 
 
 def baseline_rows(readings: DataFrame, horizon: int = DEFAULT_HORIZON, days: int = HOLDOUT_DAYS) -> DataFrame:
-    return persistence(test_features(readings, horizon, days).persist(), horizon)
+    return persistence(materialize(test_features(readings, horizon, days)), horizon)
 
 
 def persistence_forecast(spark: SparkSession, tables_dir: str, horizon: int = DEFAULT_HORIZON) -> DataFrame:
     """Naive forecast: the target of the feature row ``horizon`` rows earlier."""
-    feats = build_features(read_readings(spark, tables_dir), horizon).persist()
+    feats = materialize(build_features(read_readings(spark, tables_dir), horizon))
     return persistence(feats, horizon)
 
 
@@ -311,7 +312,7 @@ def baseline_by_horizon(spark: SparkSession, tables_dir: str, max_horizon: int =
     """
     horizons = list(range(1, max_horizon + 1))
     numbered = numbered_readings(read_readings(spark, tables_dir))
-    feats = all_row_features(numbered, DEFAULT_HORIZON, extra_horizons=horizons).persist()
+    feats = materialize(all_row_features(numbered, DEFAULT_HORIZON, extra_horizons=horizons))
     base_ok = F.lit(True)
     for c in FEATURES:
         if c != "lag_q_h":
@@ -415,7 +416,7 @@ def read_predictions(spark: SparkSession, path: str) -> DataFrame:
 def report_holdout(spark: SparkSession, tables_dir: str, out_dir: str, days: int = HOLDOUT_DAYS) -> None:
     """Evaluate the stored pooled model on the holdout windows and write the report files."""
     readings = read_readings(spark, tables_dir)
-    preds = evaluate_holdout(readings, read_models(spark, tables_dir), read_terms(spark, tables_dir), days).persist()
+    preds = materialize(evaluate_holdout(readings, read_models(spark, tables_dir), read_terms(spark, tables_dir), days))
     write_holdout_report(preds, baseline_rows(readings, POOLED_HORIZON, days), out_dir)
 
 

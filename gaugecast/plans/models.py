@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugecast.operators.materialize import materialize
 from gaugecast.config import DEFAULT_HORIZON, HOLDOUT_DAYS, LASSO_ALPHAS, RIDGE_ALPHAS
 from gaugecast.operators.features import build_features
 from gaugecast.operators.holdout import regression_metrics
@@ -28,7 +29,7 @@ METADATA_COLUMNS = [
 
 def feature_frame(spark: SparkSession, tables_dir: str, horizon: int = DEFAULT_HORIZON) -> DataFrame:
     """The feature frame, persisted: training reads it several times."""
-    return build_features(read_readings(spark, tables_dir), horizon).persist()
+    return materialize(build_features(read_readings(spark, tables_dir), horizon))
 
 
 def standard_scale_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,7 +106,7 @@ def train_pooled_lasso_model(spark: SparkSession, tables_dir: str, horizon: int
 
 def train_station_models(spark: SparkSession, tables_dir: str, horizon: int = DEFAULT_HORIZON) -> DataFrame:
     """An independent ridge model per station with its own penalty search."""
-    feats = build_features(read_readings(spark, tables_dir), horizon, by="estacion").persist()
+    feats = materialize(build_features(read_readings(spark, tables_dir), horizon, by="estacion"))
     summary, _ = station_search(spark, feats)
     return summary
 
@@ -120,7 +121,7 @@ def save_trained_station_models(terms: DataFrame, summary: DataFrame, model_dir:
 def holdout_fit_and_evaluate(spark: SparkSession, tables_dir: str, days: int = HOLDOUT_DAYS, horizon: int = DEFAULT_HORIZON) -> DataFrame:
     """Fit the pooled ridge on data before each station's cut and score the holdout window."""
     readings = read_readings(spark, tables_dir)
-    train = train_features(readings, horizon, days).persist()
+    train = materialize(train_features(readings, horizon, days))
     cv, moments = pooled_cv(spark, train, "ridge", RIDGE_ALPHAS)
     best = cv.where("best").first()
     if best is None:
