@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugecast.config import FEATURES, STATION_TERMS
+from gaugecast.operators.joins import bounded_broadcast
 from gaugecast.operators.training import linear_log_prediction
 
 
@@ -112,12 +113,16 @@ def score_with_models(
     wanted = model_of_row.select("model_id").distinct()
     chosen_terms = terms.join(wanted, "model_id", "left_semi")
     per_model, per_station = folded_models(chosen_terms)
+    # Every side table has a row per model or per (model, station): broadcast
+    # after a size check, so the feature rows never shuffle on a model key
+    # that one model would share with all of them.
     with_model = (
-        features.crossJoin(F.broadcast(model_of_row)) if not on else features.join(model_of_row, on, "left")
+        features.crossJoin(F.broadcast(model_of_row))
+        if not on
+        else features.join(bounded_broadcast(model_of_row), on, "left")
     )
-    scored = (
-        with_model.join(per_model, "model_id", "left")
-        .join(per_station, ["model_id", "estacion"], "left")
+    scored = with_model.join(bounded_broadcast(per_model), "model_id", "left").join(
+        bounded_broadcast(per_station), ["model_id", "estacion"], "left"
     )
     pred = F.when(F.col("model_id").isNotNull(), F.expm1(linear_log_prediction()))
     return scored.withColumn("pred", pred).drop("const", "beta", "sbeta")

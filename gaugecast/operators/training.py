@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugecast.operators.joins import bounded_broadcast
 from gaugecast.operators.materialize import materialize
 from gaugecast.config import (
     CV_SPLITS,
@@ -193,7 +194,7 @@ def pooled_cv(
     test = blocks.where(F.col("block") >= 1).withColumn("fold", (F.col("block") - 1).cast("int"))
     scored = (
         test.join(F.broadcast(shared_df), "fold")
-        .join(station_df, ["fold", "alpha", "estacion"], "left")
+        .join(bounded_broadcast(station_df), ["fold", "alpha", "estacion"], "left")
         .select("alpha", "fold", F.col("y_target").alias("real"), F.expm1(linear_log_prediction()).alias("pred"))
     )
     cv = cv_means(fold_metrics(scored, ["alpha"]), ["alpha"], splits)
@@ -303,7 +304,7 @@ def train_station_models(
     frame = moment_frame(usable, ["estacion", "block"])
     fits = materialize(frame.groupBy("estacion").applyInPandas(station_search(alphas, splits), STATION_FIT_SCHEMA))
     test = usable.where(F.col("block") >= 1).withColumn("fold", (F.col("block") - 1).cast("int"))
-    scored = test.join(fits.select("estacion", "fold", "alpha", "const", "beta"), ["estacion", "fold"]).select(
+    scored = test.join(bounded_broadcast(fits.select("estacion", "fold", "alpha", "const", "beta")), ["estacion", "fold"]).select(
         "estacion",
         "alpha",
         "fold",

@@ -10,7 +10,9 @@ from gaugecast.config import DEFAULT_HORIZON, FEATURES, HOLDOUT_DAYS, MAX_HORIZO
 from gaugecast.functions.columns import folder_label, station_key, three_decimals
 from gaugecast.functions.columns import is_finite
 from gaugecast.operators.features import FEATURE_FRAME_COLUMNS, all_row_features, build_features, numbered_readings
+from gaugecast.operators.joins import bounded_broadcast
 from gaugecast.operators.holdout import (
+    holdout_cuts,
     finish_metrics,
     metric_aggs,
     metrics_by_station,
@@ -260,7 +262,7 @@ def evaluate_holdout_warm_start(spark: SparkSession, tables_dir: str, days: int
     """Pooled holdout scores with features built over the whole history."""
     readings = read_readings(spark, tables_dir)
     feats = build_features(readings, POOLED_HORIZON)
-    cuts = _split(readings, days).select("estacion", "cut").distinct()
+    cuts = bounded_broadcast(holdout_cuts(readings.withColumn("estacion", station_key("estacion")), days))
     kept = feats.join(cuts, "estacion").where(F.col("fecha") > F.col("cut")).drop("cut")
     scored = score_pooled(spark, tables_dir, kept)
     return scored.select("estacion", "pos", "fecha", F.col("y_target").alias("real"), "pred")

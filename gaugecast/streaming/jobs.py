@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugecast.functions.columns import finite_or_null
+from gaugecast.operators.joins import bounded_broadcast
 from gaugecast.session import checkpoint_path
 from gaugecast.sources.tables import table_path
 
@@ -157,7 +158,7 @@ def start_revising(
         if flipped:
             relevant = history
         else:
-            touched = batch.select(keyed.alias("_touched")).distinct()
+            touched = bounded_broadcast(batch.select(keyed.alias("_touched")).distinct())
             relevant = history.join(touched, keyed == touched["_touched"], "left_semi")
         result = compute(relevant, -1.0 if after is None else after).withColumn("station", F.col("estacion"))
         (
