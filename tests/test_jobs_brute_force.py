@@ -239,3 +239,35 @@ def test_train_station_models_matches_brute_force(spark, small):
                 assert row["r2_cv_mean"] is None or np.isnan(row["r2_cv_mean"])
             else:
                 assert abs(row["r2_cv_mean"] - r2) <= 1e-6 * max(1.0, abs(r2))
+
+
+def test_answer_predict_requests_matches_per_request_pandas(spark, odd):
+    from gaugecast.plans import intake
+
+    models_pd = pd.read_parquet(f"{odd}/forecast_models.parquet")
+    terms_pd = pd.read_parquet(f"{odd}/model_terms.parquet")
+    valid = intake.validate_requests(spark, odd).toPandas()
+    valid = valid[valid["valid"] & (valid["endpoint"] == "predict")]
+    records = intake.parse_request_records(spark, odd).toPandas()
+    got = intake.answer_predict_requests(spark, odd).toPandas().set_index("request_id")
+    assert set(got.index) == set(valid["request_id"])
+    for rid in valid["request_id"]:
+        rec = records[records["request_id"] == rid]
+        horizon = int(rec["horizon"].iloc[0]) if len(rec) else 3
+        mid = current_model(models_pd, "pooled", horizon)
+        row = got.loc[rid]
+        if len(rec) == 0:
+            continue
+        raw = rec.assign(ingested_at=pd.NaT, lote=np.nan)
+        f = feature_frame(raw, horizon)
+        if mid is None:
+            assert row["status"] == "no_model" and row["model_id"] is None or pd.isna(row["model_id"])
+            continue
+        assert row["model_id"] == mid and row["n"] == len(f)
+        if len(f) == 0:
+            assert row["status"] == "no_rows" and len(row["preds"]) == 0
+            continue
+        f = f.sort_values(["estacion", "pos"])
+        expected = term_rule(f, terms_pd[terms_pd["model_id"] == mid])
+        assert row["status"] == "ok"
+        assert np.allclose(np.asarray(row["preds"], float), expected, rtol=1e-9, atol=1e-12), rid
