@@ -78,3 +78,25 @@ def test_rain_accumulation_stream_revises_to_batch_result(spark, small):
     spark.createDataFrame(rows, jobs.READING_SCHEMA).write.parquet(os.path.join(tables, "gauge_readings.parquet"))
     expected = feature_jobs.rain_accumulation(spark, tables).toPandas()
     assert_same_rows(got, expected)
+
+
+def test_score_stream_revises_to_batch_scores(spark, small):
+    from gaugecast.plans import evaluation
+    from gaugecast.plans.streams import pooled_scorer
+
+    rows = first_rows(small, 2500)
+    run = tempfile.mkdtemp(prefix="gaugecast-score-")
+    landing, store, out, ckpt = (os.path.join(run, x) for x in ("landing", "store", "output", "checkpoint"))
+    os.makedirs(landing)
+    scorer = pooled_scorer(spark, small)
+    for start, stop in [(0, 7), (7, 12)]:
+        land(spark, rows, landing, start, stop)
+        stream = jobs.reading_stream(spark, landing + "/*", max_files_per_trigger=3)
+        jobs.run_to_end(jobs.start_revising(stream, store, out, ckpt, scorer))
+    got = jobs.read_revised(spark, out).toPandas()
+    tables = os.path.join(run, "tables")
+    spark.createDataFrame(rows, jobs.READING_SCHEMA).write.parquet(os.path.join(tables, "gauge_readings.parquet"))
+    for name in ["forecast_models", "model_terms"]:
+        spark.read.parquet(f"{small}/{name}.parquet").write.parquet(os.path.join(tables, f"{name}.parquet"))
+    expected = evaluation.score_readings_pooled(spark, tables).toPandas()
+    assert_same_rows(got, expected)
