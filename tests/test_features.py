@@ -14,7 +14,7 @@ from gaugecast.operators.holdout import persistence_forecast
 from gaugecast.plans import features as feature_jobs
 
 from helpers import assert_same_rows
-from reference_features import all_rows, feature_frame
+from pandas_features import all_rows, feature_frame
 
 SCHEMA = (
     "fecha timestamp_ntz, lluvia_mm double, temperatura_C double, impermeabilidad_pct double, "

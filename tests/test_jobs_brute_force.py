@@ -13,8 +13,8 @@ from gaugecast.config import FEATURES, STATION_FEATURES, STATION_RIDGE_ALPHAS
 from gaugecast.plans import evaluation, features, models, readings
 
 from helpers import assert_same_rows
-from reference_features import all_rows, feature_frame
-from reference_models import cv_r2, design, ridge
+from pandas_features import all_rows, feature_frame
+from dense_models import cv_r2, design, ridge
 
 
 @pytest.fixture(scope="module")
