@@ -30,12 +30,18 @@ def local_session(cores: int = 8, app: str = "gaugecast") -> SparkSession:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; a private one only when unset."""
+    """The cluster's shared checkpoint folder.
+
+    A private temporary folder is used only in local mode when none is
+    configured; on a cluster the folder must be configured and shared.
+    """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
         configured = tempfile.mkdtemp(prefix="gaugecast-checkpoints-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir() or configured
