@@ -271,3 +271,24 @@ def test_answer_predict_requests_matches_per_request_pandas(spark, odd):
         expected = term_rule(f, terms_pd[terms_pd["model_id"] == mid])
         assert row["status"] == "ok"
         assert np.allclose(np.asarray(row["preds"], float), expected, rtol=1e-9, atol=1e-12), rid
+
+
+def test_compare_models_and_missing_station_models(spark, small):
+    pooled = evaluation.holdout_metrics_by_station(spark, small).toPandas().set_index("estacion")
+    own = evaluation.evaluate_holdout_by_station(spark, small).toPandas().set_index("estacion")
+    base = evaluation.baseline_holdout_by_station(spark, small).toPandas().set_index("estacion")
+    got = evaluation.compare_models_holdout(spark, small).toPandas().set_index("estacion")
+    assert set(got.index) == set(pooled.index) | set(own.index) | set(base.index)
+    for s, row in got.iterrows():
+        options = [
+            ("pooled", pooled["rmse"].get(s)),
+            ("station", own["rmse"].get(s)),
+            ("baseline", base["rmse"].get(s)),
+        ]
+        present = [(v, k, name) for k, (name, v) in enumerate(options) if v is not None and not pd.isna(v)]
+        expected = min(present)[2] if present else None
+        assert row["best"] == expected or (expected is None and pd.isna(row["best"])), s
+    missing = evaluation.stations_without_model(spark, small).toPandas()
+    scored = evaluation.score_readings_by_station(spark, small).toPandas()
+    unscored = scored[scored["model_id"].isna()].groupby("estacion").size()
+    assert dict(zip(missing["estacion"], missing["n_rows"])) == unscored.to_dict()
