@@ -292,3 +292,17 @@ def test_compare_models_and_missing_station_models(spark, small):
     scored = evaluation.score_readings_by_station(spark, small).toPandas()
     unscored = scored[scored["model_id"].isna()].groupby("estacion").size()
     assert dict(zip(missing["estacion"], missing["n_rows"])) == unscored.to_dict()
+
+
+def test_warm_start_holdout(spark, odd, raw):
+    models_pd = pd.read_parquet(f"{odd}/forecast_models.parquet")
+    terms_pd = pd.read_parquet(f"{odd}/model_terms.parquet")
+    mid = current_model(models_pd, "pooled")
+    f = feature_frame(raw)
+    r = raw.assign(estacion=raw["estacion"].fillna("nan"))
+    cut = (r.groupby("estacion")["fecha"].max() - pd.Timedelta(days=30)).rename("cut")
+    f = f.join(cut, on="estacion")
+    f = f[f["fecha"] > f["cut"]].copy()
+    f["pred"] = term_rule(f, terms_pd[terms_pd["model_id"] == mid])
+    expected = f[["estacion", "pos", "fecha", "y_target", "pred"]].rename(columns={"y_target": "real"})
+    assert_same_rows(evaluation.evaluate_holdout_warm_start(spark, odd).toPandas(), expected.reset_index(drop=True))
