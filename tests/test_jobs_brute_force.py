@@ -306,3 +306,26 @@ def test_warm_start_holdout(spark, odd, raw):
     f["pred"] = term_rule(f, terms_pd[terms_pd["model_id"] == mid])
     expected = f[["estacion", "pos", "fecha", "y_target", "pred"]].rename(columns={"y_target": "real"})
     assert_same_rows(evaluation.evaluate_holdout_warm_start(spark, odd).toPandas(), expected.reset_index(drop=True))
+
+
+def test_holdout_by_station_models(spark, odd, raw):
+    models_pd = pd.read_parquet(f"{odd}/forecast_models.parquet")
+    terms_pd = pd.read_parquet(f"{odd}/model_terms.parquet")
+    test = holdout_test_rows(raw)
+    rows = []
+    for station, g in test.groupby("estacion"):
+        f = feature_frame(g)
+        if f.empty:
+            continue
+        mid = current_model(models_pd, "station", 3, station)
+        if mid is None:
+            rows.append((station, None, len(f), None, None))
+            continue
+        pred = term_rule(f, terms_pd[terms_pd["model_id"] == mid])
+        n, r2, rmse = metrics(f["y_target"].to_numpy(), pred)
+        rows.append((station, mid, n, r2, rmse))
+    expected = pd.DataFrame(rows, columns=["estacion", "model_id", "n", "r2", "rmse"])
+    got = evaluation.evaluate_holdout_by_station(spark, odd).toPandas()
+    got["model_id"] = got["model_id"].astype("float")
+    expected["model_id"] = expected["model_id"].astype("float")
+    assert_same_rows(got, expected, rtol=1e-9, atol=1e-9)
