@@ -329,3 +329,25 @@ def test_holdout_by_station_models(spark, odd, raw):
     got["model_id"] = got["model_id"].astype("float")
     expected["model_id"] = expected["model_id"].astype("float")
     assert_same_rows(got, expected, rtol=1e-9, atol=1e-9)
+
+
+def test_holdout_fit_and_evaluate(spark, small):
+    from dense_models import pooled_ridge_cv, predict
+    from gaugecast.config import RIDGE_ALPHAS
+
+    raw = pd.read_parquet(f"{small}/gauge_readings.parquet")
+    r = raw.assign(estacion=raw["estacion"].fillna("nan"))
+    cut = r.groupby("estacion")["fecha"].transform("max") - pd.Timedelta(days=30)
+    train = feature_frame(r[r["fecha"] <= cut])
+    test = feature_frame(r[r["fecha"] > cut])
+    scores = pooled_ridge_cv(train, RIDGE_ALPHAS)
+    alpha = min(scores, key=lambda a: (scores[a][1], a))
+    stations = sorted(train["estacion"].unique())
+    x, names, t = design(train, stations)
+    c, b, center, scale = ridge(x, names, t, alpha)
+    xt, _, _ = design(test, stations)
+    n, r2, rmse = metrics(test["y_target"].to_numpy(float), predict(xt, c, b, center, scale))
+    got = models.holdout_fit_and_evaluate(spark, small).first()
+    assert got["alpha"] == alpha and got["n"] == n
+    assert abs(got["rmse"] - rmse) <= 1e-6 * max(1.0, rmse)
+    assert (got["r2"] is None and r2 is None) or abs(got["r2"] - r2) <= 1e-6 * max(1.0, abs(r2))
