@@ -351,3 +351,15 @@ def test_holdout_fit_and_evaluate(spark, small):
     assert got["alpha"] == alpha and got["n"] == n
     assert abs(got["rmse"] - rmse) <= 1e-6 * max(1.0, rmse)
     assert (got["r2"] is None and r2 is None) or abs(got["r2"] - r2) <= 1e-6 * max(1.0, abs(r2))
+
+
+def test_station_interaction_terms_long_form(spark, small):
+    raw = pd.read_parquet(f"{small}/gauge_readings.parquet")
+    f = feature_frame(raw)
+    rows = [
+        (r.estacion, r.pos, slug(r.estacion), t, f"{t}__est_{slug(r.estacion)}", getattr(r, t))
+        for r in f.itertuples()
+        for t in ["lluvia_mm", "api_4", "lag_q_1"]
+    ]
+    expected = pd.DataFrame(rows, columns=["estacion", "pos", "slug", "term", "column", "value"])
+    assert_same_rows(features.station_interaction_terms(spark, small).toPandas(), expected)
