@@ -138,3 +138,14 @@ def test_model_term_check(spark, odd):
                      not missing and incomplete == 0 and foreign == 0))
     cols = ["model_id", "scope", "n_terms", "missing", "n_stations", "incomplete_stations", "foreign_terms", "usable"]
     assert_same_rows(evaluation.model_term_check(spark, odd).toPandas(), pd.DataFrame(rows, columns=cols))
+
+
+def test_request_rejection_summary(spark, odd, bodies):
+    valid = intake.validate_requests(spark, odd).toPandas()
+    merged = valid.merge(bodies[["request_id", "received_at"]], on="request_id")
+    rows = [(r.endpoint, code, r.received_at) for r in merged.itertuples() for code in r.errors]
+    frame = pd.DataFrame(rows, columns=["endpoint", "error", "received_at"])
+    expected = frame.groupby(["endpoint", "error"]).agg(
+        n_requests=("received_at", "size"), first_received=("received_at", "min"), last_received=("received_at", "max")
+    ).reset_index()
+    assert_same_rows(intake.request_rejection_summary(spark, odd).toPandas(), expected)
