@@ -431,3 +431,25 @@ def write_station_holdout_metrics(spark: SparkSession, tables_dir: str, out_path
         .option("header", True)
         .csv(out_path)
     )
+
+
+def export_station_models(spark: SparkSession, tables_dir: str, out_dir: str, horizon: int = DEFAULT_HORIZON) -> None:
+    """Write each station's current model under its own folder.
+
+    Folders are Parquet partitions keyed by the exact station name, so two
+    stations whose labels collide still land in separate folders; the label
+    and collision flag travel in the metadata.
+    """
+    import os
+
+    report = save_station_models(spark, tables_dir, horizon)
+    terms = read_terms(spark, tables_dir).join(report.select("model_id", F.col("estacion").alias("station")), "model_id")
+    terms.write.mode("overwrite").partitionBy("station").parquet(os.path.join(out_dir, "terms"))
+    report.write.mode("overwrite").parquet(os.path.join(out_dir, "metadata"))
+
+
+def load_station_models(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(metadata, terms) of exported station models; ``station`` names each term's model."""
+    import os
+
+    return spark.read.parquet(os.path.join(out_dir, "metadata")), spark.read.parquet(os.path.join(out_dir, "terms"))

@@ -28,3 +28,15 @@ def test_holdout_report_round_trip(spark, small):
     baseline = [json.loads(line) for f in os.listdir(os.path.join(out, "baseline.json")) if f.endswith(".json")
                 for line in open(os.path.join(out, "baseline.json", f))]
     assert baseline and baseline[0]["horizon"] == 3 and "r2" in baseline[0]
+
+
+def test_station_model_export_round_trip(spark, small):
+    out = tempfile.mkdtemp(prefix="gaugecast-export-")
+    evaluation.export_station_models(spark, small, out)
+    meta, terms = evaluation.load_station_models(spark, out)
+    report = evaluation.save_station_models(spark, small).toPandas()
+    assert_same_rows(meta.select(*report.columns).toPandas(), report)
+    stored = spark.read.parquet(f"{small}/model_terms.parquet").toPandas()
+    expected = stored.merge(report[["estacion", "model_id"]].rename(columns={"estacion": "station"}), on="model_id")
+    back = terms.select(*expected.columns).toPandas()
+    assert_same_rows(back, expected[list(expected.columns)])
