@@ -233,3 +233,32 @@ def upsert_reading_corrections(spark: SparkSession, tables_dir: str) -> DataFram
 def approx_flow_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th flow percentiles per station."""
     return quality.flow_quantiles(read_readings(spark, tables_dir))
+
+
+def merge_corrections(spark: SparkSession, batch: DataFrame, table_dir: str, quarantine_dir: str) -> str:
+    """Merge a batch of readings into the current table; return the new version's folder.
+
+    The table is a series of versions ``table_dir/version=N``.  Each merge
+    reads the latest version, adds the batch, keeps the latest version of
+    every (station, time) and writes version N+1, so a failed merge leaves the
+    previous version intact.  Rows without station or time go to the
+    quarantine folder instead.  The reduction ignores arrival order, so
+    merging the same batch again gives the same table.
+    """
+    import os
+
+    from pyspark.errors import AnalysisException
+
+    rows = batch.select(*READING_OUT)
+    quality.unkeyed_rows(rows).write.mode("append").parquet(quarantine_dir)
+    try:
+        versions = spark.read.parquet(table_dir).select("version").distinct().collect()
+        latest = max(r["version"] for r in versions)
+        current = spark.read.parquet(os.path.join(table_dir, f"version={latest}")).select(*READING_OUT)
+        merged = quality.latest_versions(current.unionByName(rows))
+    except AnalysisException:
+        latest = 0
+        merged = quality.latest_versions(rows)
+    out = os.path.join(table_dir, f"version={latest + 1}")
+    merged.write.mode("overwrite").parquet(out)
+    return out

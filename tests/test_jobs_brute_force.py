@@ -363,3 +363,22 @@ def test_station_interaction_terms_long_form(spark, small):
     ]
     expected = pd.DataFrame(rows, columns=["estacion", "pos", "slug", "term", "column", "value"])
     assert_same_rows(features.station_interaction_terms(spark, small).toPandas(), expected)
+
+
+def test_merge_corrections_is_repeatable(spark, small):
+    import os
+    import tempfile
+
+    raw = spark.read.parquet(f"{small}/gauge_readings.parquet")
+    run = tempfile.mkdtemp(prefix="gaugecast-merge-")
+    table, quarantine = os.path.join(run, "current"), os.path.join(run, "quarantine")
+    early = raw.where("lote % 2 = 0")
+    late = raw.where("lote % 2 = 1")
+    readings.merge_corrections(spark, early, table, quarantine)
+    readings.merge_corrections(spark, late, table, quarantine)
+    last = readings.merge_corrections(spark, late, table, quarantine)
+    got = spark.read.parquet(last).toPandas()
+    expected = readings.upsert_reading_corrections(spark, small).toPandas()
+    assert len(got) == len(expected)
+    keys = ["estacion", "fecha", "ingested_at", "lote"]
+    assert_same_rows(got[keys], expected[keys])
