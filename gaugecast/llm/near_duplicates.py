@@ -32,7 +32,8 @@ BANDS, BAND_SLOTS = 30, 5
 SLOTS = 151
 #: A pair of similarity 0.8 is six standard errors above this agreement of signatures.
 LIKELY_AGREEMENT = 0.6
-BLOCK_MEMBERS = 256
+#: Members compared in one task: a megabyte of signatures, or as many shingle sets as fit easily.
+SIGNATURE_BLOCK, SET_BLOCK = 8192, 512
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
 
@@ -139,8 +140,11 @@ def alike_sets(percent: int) -> Callable[[list[bytes]], Callable[[int, np.ndarra
     return compare
 
 
-def linked_members(groups: DataFrame, data: DataFrame, compare: Callable) -> DataFrame:
-    """Links ``a, b`` that join the members of each group (``group, id``) that ``compare`` finds alike on their ``data`` (``id, data``)."""
+def linked_members(groups: DataFrame, data: DataFrame, compare: Callable, block: int) -> DataFrame:
+    """Links ``a, b`` that join the members of each group (``group, id``) that ``compare`` finds alike on their ``data`` (``id, data``).
+
+    A group is cut into blocks of about ``block`` members, and every two blocks meet in a task.
+    """
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,7 +154,7 @@ def linked_members(groups: DataFrame, data: DataFrame, compare: Callable) -> Dat
                 linked = root != np.arange(len(ids))
                 yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[root[linked]])], ["a", "b"])
 
-    blocks = groups.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_MEMBERS).cast("int").alias("blocks"), F.count("*").alias("size"))
+    blocks = groups.groupBy("group").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"), F.count("*").alias("size"))
     blocks = blocks.where("size > 1").drop("size")
     own = F.pmod(F.xxhash64("id"), "blocks").cast("int")
     meets = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least(own, other), F.greatest(own, other)))
@@ -177,11 +181,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     band = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.col("data").substr(i * BAND_SLOTS + 1, F.lit(BAND_SLOTS))))
     buckets = classes.select("id", F.explode(band).alias("group"))
-    likely = connected_components(linked_members(buckets, classes.select("id", "data"), alike_signatures))
+    likely = connected_components(linked_members(buckets, classes.select("id", "data"), alike_signatures, SIGNATURE_BLOCK))
     likely = materialize(likely.withColumnRenamed("component", "group"))
     # Only texts with a likely partner are read in full again.
     candidates = docs.join(likely.select(F.col("id").alias("doc_id")).hint("shuffle_hash"), "doc_id", "left_semi")
-    groups = connected_components(linked_members(likely, shingled(candidates, words), alike_sets(percent)))
+    groups = connected_components(linked_members(likely, shingled(candidates, words), alike_sets(percent), SET_BLOCK))
 
     component = F.coalesce("component", "id").alias("component_id")
     classes = materialize(classes.join(groups, "id", "left").select("digest", component))
