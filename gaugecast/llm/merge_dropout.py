@@ -21,6 +21,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from gaugecast.llm.token_ids import WordEncoder, gathered, spaced_words, worker_store
 
 SPACE = "▁"
+#: In place of a part that was merged away, or a character that must not merge; no piece has it.
+GONE = "\0"
 
 
 class Vocabulary:
@@ -33,7 +35,7 @@ class Vocabulary:
         every = range(processor.get_piece_size())
         normal = [i for i in every if not (processor.is_control(i) or processor.is_unknown(i) or processor.is_byte(i) or processor.is_unused(i))]
         self.ids = {processor.id_to_piece(i): i for i in normal}
-        self.rank = {processor.id_to_piece(i): -processor.get_score(i) for i in normal}
+        self.rank = {processor.id_to_piece(i): int(-processor.get_score(i)) + 1 for i in normal}
         self.byte_ids = {int(processor.id_to_piece(i)[3:5], 16): i for i in every if processor.is_byte(i)}
         texts = [b""] * len(every)
         for piece, i in self.ids.items():
@@ -48,12 +50,10 @@ class Vocabulary:
         return gathered(self.bytes, self.starts[ids], self.lengths[ids]).tobytes()
 
 
-def keyed_draw(key: int, rank: int, at: int) -> int:
-    """A number below 2**32 that depends on the key, the merge's rank and its place in the word."""
-    x = (key ^ rank * 0x9E3779B1 ^ at * 0x85EBCA6B) & 0xFFFFFFFF
-    x = (x ^ x >> 16) * 0x7FEB352D & 0xFFFFFFFF
-    x = (x ^ x >> 15) * 0x846CA68B & 0xFFFFFFFF
-    return x ^ x >> 16
+def keyed_draw(key: int, number: int) -> int:
+    """A number below 2**32 that depends on both."""
+    x = (key ^ number) * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF
+    return (x ^ x >> 29) * 0xBF58476D1CE4E5B9 >> 32 & 0xFFFFFFFF
 
 
 def segment(word: str, vocabulary: Vocabulary, dropout: float, key: int) -> list[int]:
@@ -61,32 +61,34 @@ def segment(word: str, vocabulary: Vocabulary, dropout: float, key: int) -> list
 
     A character outside the vocabulary, and a literal U+2581, becomes its bytes.
     """
-    rank, below = vocabulary.rank, int(dropout * 2**32)
-    parts = ["" if c == SPACE else SPACE if c == " " else c for c in word]
-    after = list(range(1, len(parts) + 1))
-    before = list(range(-1, len(parts) - 1))
-    agenda = [(rank[p], i, p) for i, p in enumerate(map("".join, zip(parts, parts[1:]))) if parts[i] and parts[i + 1] and p in rank]
+    rank, below = vocabulary.rank.get, int(dropout * 2**32)
+    parts = list(word.replace(SPACE, GONE).replace(" ", SPACE))
+    size = len(parts)
+    after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+    # A candidate merge is its rank and, below that, the place of its left part.
+    agenda = [r << 32 | i for i in range(size - 1) if (r := rank(parts[i] + parts[i + 1]))]
     heapify(agenda)
     while agenda:
-        best, left, merged = heappop(agenda)
+        candidate = heappop(agenda)
+        left = candidate & 0xFFFFFFFF
         right = after[left]
-        if right == len(parts) or not parts[left] or parts[left] + parts[right] != merged or not parts[right]:
+        if right >= size or rank(merged := parts[left] + parts[right]) != candidate >> 32:
             continue
-        if below and keyed_draw(key, int(best), left) < below:
+        if below and keyed_draw(key, candidate) < below:
             continue
-        parts[left], parts[right] = merged, ""
-        after[left] = right = after[right]
-        if right < len(parts):
-            before[right] = left
-        for a, b in ((before[left], left), (left, right)):
-            if a >= 0 and b < len(parts) and parts[a] and parts[b] and (pair := parts[a] + parts[b]) in rank:
-                heappush(agenda, (rank[pair], a, pair))
+        parts[left], parts[right] = merged, GONE
+        after[left] = beyond = after[right]
+        if beyond < size:
+            before[beyond] = left
+            if r := rank(merged + parts[beyond]):
+                heappush(agenda, r << 32 | left)
+        first = before[left]
+        if first >= 0 and (r := rank(parts[first] + merged)):
+            heappush(agenda, r << 32 | first)
     ids, at = [], 0
-    while at < len(parts):
-        if parts[at] in vocabulary.ids:
-            ids.append(vocabulary.ids[parts[at]])
-        else:
-            ids += [vocabulary.byte_ids[b] for b in word[at].encode()]
+    while at < size:
+        known = vocabulary.ids.get(parts[at])
+        ids += [vocabulary.byte_ids[b] for b in word[at].encode()] if known is None else [known]
         at = after[at]
     return ids
 
@@ -121,7 +123,7 @@ def encode_with_dropout(docs: DataFrame, model: bytes, dropout: float = 0.1, see
             drawn = batch["variant"].to_numpy(zero_copy_only=False)
             for v in np.unique(drawn):
                 part = batch.filter(pa.array(drawn == v))
-                vocabulary, encoder = dropout_encoder(model, dropout, keyed_draw(seed, int(v), 1))
+                vocabulary, encoder = dropout_encoder(model, dropout, keyed_draw(seed, int(v) + 1))
                 ids = encoder(part["text"])
                 ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 flat = pa.array(np.concatenate(ids).astype(np.int32))
@@ -130,7 +132,8 @@ def encode_with_dropout(docs: DataFrame, model: bytes, dropout: float = 0.1, see
                     columns["restored"] = pa.array([vocabulary.decode(i) == t.encode() for i, t in zip(ids, part["text"].to_pylist())])
                 yield pa.RecordBatch.from_pydict(columns)
 
-    rows = docs.select("doc_id", variant, F.coalesce("text", F.lit("")).alias("text"))
+    # Such models write a space before the first word; decoding takes it away.
+    rows = docs.select("doc_id", variant, F.when(F.length("text") > 0, F.concat(F.lit(" "), "text")).otherwise("").alias("text"))
     schema = f"doc_id {dict(docs.dtypes)['doc_id']}, variant int, ids array<int>" + ", restored boolean" * check
     return rows.mapInArrow(encode, schema)
 
@@ -143,7 +146,7 @@ def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
         for batch in batches:
             column = batch["ids"]
             flat, ends = column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()
-            texts = [vocabulary.decode(flat[a:b]).decode() if ok else None for a, b, ok in zip(ends, ends[1:], column.is_valid().to_pylist())]
+            texts = [vocabulary.decode(flat[a:b]).decode().removeprefix(" ") if ok else None for a, b, ok in zip(ends, ends[1:], column.is_valid().to_pylist())]
             yield batch.append_column("text", pa.array(texts, pa.string()))
 
     return encoded.mapInArrow(decode, StructType([*encoded.schema, StructField("text", StringType())]))
