@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gaugecast.llm import chat, disclosure, merge_dropout, near_duplicates, packing, posting_lists, quality, token_files, top_k, warc
 from gaugecast.llm.vectors import usable_vectors
-from gaugecast.operators.materialize import new_shared_folder
+from gaugecast.operators.materialize import materialize, new_shared_folder
 from gaugecast.sources.tables import read_table
 
 NEIGHBOURS = 10
@@ -30,7 +30,7 @@ def tokenizer_file(name: str, folder: str | None) -> Path:
 def search_embeddings_exactly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every hundredth vector's ten highest inner products over components in 1/1024ths: ``query_id, rank, vec_id, score``."""
     vectors = usable_vectors(read_table(spark, tables_dir, "embeddings"), "vec_id", "embedding")
-    vectors = vectors.select("id", F.transform("vector", lambda x: F.floor(1024 * x)).alias("vector"))
+    vectors = materialize(vectors.select("id", F.transform("vector", lambda x: F.floor(1024 * x)).alias("vector")))
     found = top_k.top_k_inner_product(vectors, vectors.where("id % 100 = 0"), NEIGHBOURS)
     return found.withColumnRenamed("id", "vec_id")
 
@@ -46,7 +46,7 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every hundredth vector's ten nearest by Euclidean distance, zero vectors aside: ``query_id, rank, vec_id, score``."""
     vectors = usable_vectors(read_table(spark, tables_dir, "embeddings"), "vec_id", "embedding")
-    vectors = vectors.where(F.exists("vector", lambda x: x != 0))
+    vectors = materialize(vectors.where(F.exists("vector", lambda x: x != 0)))
     found = posting_lists.nearest_neighbours(vectors, vectors.where("id % 100 = 0"), NEIGHBOURS)
     return found.withColumnsRenamed({"id": "vec_id", "distance": "score"})
 

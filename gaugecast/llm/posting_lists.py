@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugecast.operators.materialize import materialize
+
 
 @dataclass
 class Centres:
@@ -149,7 +151,7 @@ def nearest_neighbours(
         return vectors.sparkSession.createDataFrame([], f"query_id {id_type}, rank int, id {id_type}, distance double")
     centres = fit_centres(np.stack(sample.to_numpy()), min(max_lists, -(-size // list_rows)))
     schema = f"id {id_type}, vector array<double>, lists array<long>"
-    posted = vectors.mapInPandas(assign(centres, copies, boundary), schema).select("id", "vector", F.explode("lists").alias("list"))
+    posted = materialize(vectors.mapInPandas(assign(centres, copies, boundary), schema)).select("id", "vector", F.explode("lists").alias("list"))
     asked = queries.mapInPandas(assign(centres, probes, reach), schema).select("id", "vector", F.explode("lists").alias("list"))
     parts = posted.groupBy("list").agg(F.ceil(F.count("*") / part_rows).cast("int").alias("parts"))
     posted = posted.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
