@@ -25,6 +25,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 from gaugecast.llm.token_ids import tokenizer_encoder
 from gaugecast.operators.materialize import materialize
 
+PATIENCE = 20
+
 
 def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
     """``doc_id, piece, start, length, ids``: each document's ids and an end id, cut to ``capacity``.
@@ -68,59 +70,60 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return [items for bins in by_room.values() for items in bins]
 
 
-def given_back(items: list[int], total: int) -> list[int]:
-    """No, one or two of the lengths, adding up to ``total``."""
-    if total in (0, *items):
-        return [total] if total else []
-    return next([x, total - x] for x in items if total - x in items and (x != total - x or items.count(x) > 1))
+def totals(items: list[int]) -> dict[int, tuple[int, ...]]:
+    """What no, one or two of the lengths add up to, and which they are."""
+    counts = Counter(items)
+    pairs = {x + y: (x, y) for x, y in combinations_with_replacement(counts, 2) if x != y or counts[x] > 1}
+    return pairs | {x: (x,) for x in counts} | {0: ()}
 
 
 def drain(bins: list[list[int]], capacity: int, least: int) -> list[list[int]]:
     """One pass of the local search, emptiest bins first.
 
-    A bin gives a length to another that has room for it after giving back
-    nothing, one or two shorter lengths, if that raises the sum of squared fills.
+    A bin gives one or two lengths to another that has room for them after giving
+    back less: nothing, one or two lengths.  It does so only if that raises the
+    sum of squared fills.
     """
     fills = [sum(b) for b in bins]
     room_for, holder = np.full(capacity + 1, -1), np.zeros(capacity + 1, np.int64)
-    for number, items in enumerate(bins):
-        room = capacity - fills[number]
-        if room:
-            counts = Counter(items)
-            pairs = (x + y for x, y in combinations_with_replacement(counts, 2) if x != y or counts[x] > 1)
-            for total in {0, *counts, *pairs}:
-                if room > room_for[total]:
-                    room_for[total], holder[total] = room, number
+    for number in sorted(range(len(bins)), key=fills.__getitem__, reverse=True):
+        for total in totals(bins[number]) if fills[number] < capacity else ():
+            room_for[total], holder[total] = capacity - fills[number], number
     sizes, left, changed = np.arange(capacity + 1), len(bins), set()
     for source in sorted(range(len(bins)), key=fills.__getitem__):
         if left <= least or fills[source] == capacity:
             break
-        for n in [] if source in changed else sorted(bins[source], reverse=True):
-            for total in np.flatnonzero(room_for[:n] >= n - sizes[:n]).tolist():
+        for given, gives in [] if source in changed else sorted(totals(bins[source]).items(), reverse=True):
+            for total in np.flatnonzero(room_for[:given] >= given - sizes[:given]).tolist():
                 other = int(holder[total])
                 if other in changed:
                     room_for[total] = -1
-                elif other != source and fills[other] + n - total > fills[source]:
-                    back = given_back(bins[other], total)
-                    bins[source].remove(n)
-                    for x in back:
-                        bins[other].remove(x)
-                    bins[other].append(n)
-                    bins[source] += back
-                    fills[source] += total - n
-                    fills[other] += n - total
+                elif other != source and fills[other] + given - total > fills[source]:
+                    back = totals(bins[other])[total]
+                    for items, out, into in ((bins[source], gives, back), (bins[other], back, gives)):
+                        for x in out:
+                            items.remove(x)
+                        items += into
+                    fills[source] += total - given
+                    fills[other] += given - total
                     changed |= {source, other}
                     break
+            if source in changed:
+                break
         left -= not bins[source]
     return [b for b in bins if b]
 
 
 def drained(bins: list[list[int]], capacity: int) -> list[list[int]]:
-    """The bins after passes of the local search, until their number is the least possible or a pass empties none."""
-    least, before = -(-sum(map(sum, bins)) // capacity), len(bins) + 1
-    while least < len(bins) < before:
-        before = len(bins)
+    """The bins after passes of the local search: until their number is the least
+    possible, nothing changes, or ``PATIENCE`` passes in a row have emptied none."""
+    least, waited = -(-sum(map(sum, bins)) // capacity), 0
+    while len(bins) > least and waited < PATIENCE:
+        before = len(bins), sum(sum(b) ** 2 for b in bins)
         bins = drain(bins, capacity, least)
+        waited = waited + 1 if len(bins) == before[0] else 0
+        if (len(bins), sum(sum(b) ** 2 for b in bins)) == before:
+            break
     return bins
 
 
