@@ -176,8 +176,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = materialize(sketched(docs, words))
-    classes = sketches.where("digest IS NOT NULL").groupBy("digest").agg(F.min(F.struct("doc_id", "signature")).alias("first"))
-    classes = materialize(classes.select("digest", F.col("first.doc_id").alias("id"), F.col("first.signature").alias("data")).where("id IS NOT NULL"))
+    classes = sketches.where("digest IS NOT NULL AND doc_id IS NOT NULL").groupBy("digest").agg(F.min(F.struct("doc_id", "signature")).alias("first"))
+    classes = materialize(classes.select("digest", F.col("first.doc_id").alias("id"), F.col("first.signature").alias("data")))
 
     band = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.col("data").substr(i * BAND_SLOTS + 1, F.lit(BAND_SLOTS))))
     buckets = classes.select("id", F.explode(band).alias("group"))
