@@ -11,7 +11,7 @@ restart loses and repeats nothing:
   partials, so late rows only add a partial and no state store grows.
 * ``start_revising`` (used for rain sums and scores) stores each batch under
   its own batch id (overwritten on replay) and recomputes the stations the
-  batch touched from the stored history, replacing their output partitions.
+  batch touched from the stored history; readers take each station's last rows.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugecast.functions.columns import finite_or_null
-from gaugecast.operators.joins import bounded_broadcast
+from gaugecast.operators.joins import stored_side
 from gaugecast.session import checkpoint_path
 from gaugecast.sources.tables import table_path
 
@@ -136,10 +136,12 @@ def start_revising(
 
     Each batch is written to ``store_dir/batch_id=N`` (overwrite, so a
     replay rewrites the same rows), then ``compute`` runs over the whole
-    stored history of the touched stations and replaces their partitions of
-    ``output_dir``.  ``share_max`` is the table-wide largest sealed-ground
-    share, which decides the fraction rule; when a batch moves it across 1,
-    every station is recomputed.  ``compute`` must return ``estacion``.
+    stored history of the touched stations.  Its rows and the touched stations
+    go to ``output_dir`` under the batch's number; ``read_revised`` takes each
+    station's rows from the last batch that touched it, so a station that a late
+    reading leaves without rows has none.  ``share_max`` is the table-wide largest
+    sealed-ground share, which decides the fraction rule; when a batch moves it
+    across 1, every station is recomputed.  ``compute`` must return ``estacion``.
     """
     spark = stream.sparkSession
 
@@ -155,18 +157,11 @@ def start_revising(
         after = share_max(history)
         flipped = (before is None or before <= 1) != (after is None or after <= 1)
         keyed = F.coalesce(F.col("estacion"), F.lit("nan"))
-        if flipped:
-            relevant = history
-        else:
-            touched = bounded_broadcast(batch.select(keyed.alias("_touched")).distinct())
-            relevant = history.join(touched, keyed == touched["_touched"], "left_semi")
-        result = compute(relevant, -1.0 if after is None else after).withColumn("station", F.col("estacion"))
-        (
-            result.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("station")
-            .parquet(output_dir)
-        )
+        touched = stored_side((history if flipped else batch).select(keyed.alias("_touched")).distinct())
+        relevant = history if flipped else history.join(touched, keyed == touched["_touched"], "left_semi")
+        result = compute(relevant, -1.0 if after is None else after)
+        result.write.mode("overwrite").parquet(os.path.join(output_dir, "rows", f"batch_id={batch_id}"))
+        touched.write.mode("overwrite").parquet(os.path.join(output_dir, "touched", f"batch_id={batch_id}"))
 
     return (
         stream.writeStream.foreachBatch(write_batch)
@@ -177,7 +172,11 @@ def start_revising(
 
 
 def read_revised(spark: SparkSession, output_dir: str) -> DataFrame:
-    return spark.read.parquet(output_dir).drop("station")
+    """The current rows of every station."""
+    touched = spark.read.parquet(os.path.join(output_dir, "touched"))
+    last = touched.groupBy(F.col("_touched").alias("estacion")).agg(F.max("batch_id").alias("batch_id"))
+    rows = spark.read.parquet(os.path.join(output_dir, "rows"))
+    return rows.join(last, ["estacion", "batch_id"], "left_semi").drop("batch_id")
 
 
 # ---------------------------------------------------------------------------
@@ -191,5 +190,9 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 
 def readings_source(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The reading table of a tables folder, read as a stream."""
-    return reading_stream(spark, tables_dir, os.path.basename(table_path(tables_dir, "gauge_readings")))
+    """The reading table of a tables folder, one file or a folder of them, read as a stream."""
+    table = table_path(tables_dir, "gauge_readings")
+    path = spark._jvm.org.apache.hadoop.fs.Path(table)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return reading_stream(spark, table)
+    return reading_stream(spark, tables_dir, os.path.basename(table))
