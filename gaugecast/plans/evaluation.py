@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from gaugecast.operators.materialize import materialize
 from gaugecast.config import DEFAULT_HORIZON, FEATURES, HOLDOUT_DAYS, MAX_HORIZON, STATION_TERMS
 from gaugecast.functions.columns import folder_label, station_key, three_decimals
 from gaugecast.functions.columns import is_finite
 from gaugecast.operators.features import FEATURE_FRAME_COLUMNS, all_row_features, build_features, numbered_readings
-from gaugecast.operators.joins import bounded_broadcast
+from gaugecast.operators.joins import stored_side
 from gaugecast.operators.holdout import (
     holdout_cuts,
     finish_metrics,
@@ -262,7 +263,7 @@ def evaluate_holdout_warm_start(spark: SparkSession, tables_dir: str, days: int
     """Pooled holdout scores with features built over the whole history."""
     readings = read_readings(spark, tables_dir)
     feats = build_features(readings, POOLED_HORIZON)
-    cuts = bounded_broadcast(holdout_cuts(readings.withColumn("estacion", station_key("estacion")), days))
+    cuts = stored_side(holdout_cuts(readings.withColumn("estacion", station_key("estacion")), days))
     kept = feats.join(cuts, "estacion").where(F.col("fecha") > F.col("cut")).drop("cut")
     scored = score_pooled(spark, tables_dir, kept)
     return scored.select("estacion", "pos", "fecha", F.col("y_target").alias("real"), "pred")
@@ -358,6 +359,8 @@ def compare_models_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Holdout report files
 # ---------------------------------------------------------------------------
 
+#: Headed CSV that keeps spaces, quotes and backslashes of station names.
+CSV_AS_IS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
 PREDICTION_SCHEMA = "estacion string, pos bigint, fecha timestamp_ntz, real double, pred double"
 STATION_METRIC_SCHEMA = "estacion string, n bigint, r2 double, rmse double"
 
@@ -393,7 +396,7 @@ def write_holdout_report(
     (
         predictions.orderBy("estacion", "pos")
         .write.mode("overwrite")
-        .option("header", True)
+        .options(**CSV_AS_IS)
         .csv(os.path.join(out_dir, "predictions.csv"))
     )
     regression_metrics(predictions).select("n", "r2", "rmse").write.mode("overwrite").option(
@@ -403,7 +406,7 @@ def write_holdout_report(
         metrics_by_station(predictions)
         .orderBy("estacion")
         .write.mode("overwrite")
-        .option("header", True)
+        .options(**CSV_AS_IS)
         .csv(os.path.join(out_dir, "metrics_by_station.csv"))
     )
     regression_metrics(baseline).select(F.lit(horizon).alias("horizon"), "n", "r2", "rmse").write.mode(
@@ -412,7 +415,7 @@ def write_holdout_report(
 
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(PREDICTION_SCHEMA).option("header", True).csv(path)
+    return spark.read.schema(PREDICTION_SCHEMA).options(**CSV_AS_IS).csv(path)
 
 
 def report_holdout(spark: SparkSession, tables_dir: str, out_dir: str, days: int = HOLDOUT_DAYS) -> None:
@@ -428,7 +431,7 @@ def write_station_holdout_metrics(spark: SparkSession, tables_dir: str, out_path
         evaluate_holdout_by_station(spark, tables_dir)
         .orderBy("estacion")
         .write.mode("overwrite")
-        .option("header", True)
+        .options(**CSV_AS_IS)
         .csv(out_path)
     )
 
@@ -445,11 +448,19 @@ def export_station_models(spark: SparkSession, tables_dir: str, out_dir: str, ho
     report = save_station_models(spark, tables_dir, horizon)
     terms = read_terms(spark, tables_dir).join(report.select("model_id", F.col("estacion").alias("station")), "model_id")
     terms.write.mode("overwrite").partitionBy("station").parquet(os.path.join(out_dir, "terms"))
-    report.write.mode("overwrite").parquet(os.path.join(out_dir, "metadata"))
+    named = report.withColumn("station", F.col("estacion"))
+    named.write.mode("overwrite").partitionBy("station").parquet(os.path.join(out_dir, "metadata"))
 
 
 def load_station_models(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """(metadata, terms) of exported station models; ``station`` names each term's model."""
     import os
 
-    return spark.read.parquet(os.path.join(out_dir, "metadata")), spark.read.parquet(os.path.join(out_dir, "terms"))
+    def stored(name: str) -> DataFrame:
+        folder = os.path.join(out_dir, name)
+        found = spark.read.parquet(folder).schema
+        # Folder names are station names, also where they look like numbers.
+        text = StructType([StructField(f.name, StringType()) if f.name == "station" else f for f in found])
+        return spark.read.schema(text).parquet(folder)
+
+    return stored("metadata"), stored("terms")

@@ -241,7 +241,7 @@ def merge_corrections(spark: SparkSession, batch: DataFrame, table_dir: str, qua
     The table is a series of versions ``table_dir/version=N``.  Each merge
     reads the latest version, adds the batch, keeps the latest version of
     every (station, time) and writes version N+1, so a failed merge leaves the
-    previous version intact.  Rows without station or time go to the
+    previous version intact.  A current table that cannot be read is an error.  Rows without station or time go to the
     quarantine folder instead.  The reduction ignores arrival order, so
     merging the same batch again gives the same table.
     """
@@ -250,13 +250,19 @@ def merge_corrections(spark: SparkSession, batch: DataFrame, table_dir: str, qua
     from pyspark.errors import AnalysisException
 
     rows = batch.select(*READING_OUT)
-    quality.unkeyed_rows(rows).write.mode("append").parquet(quarantine_dir)
+    unkeyed = quality.unkeyed_rows(rows)
+    # Named by content, so that the same batch lands in the same folder again.
+    size, digest = unkeyed.agg(F.count("*"), F.sum(F.xxhash64(*READING_OUT).cast("decimal(38,0)"))).first()
+    if size:
+        unkeyed.write.mode("overwrite").parquet(os.path.join(quarantine_dir, f"batch={size}_{digest}"))
     try:
         versions = spark.read.parquet(table_dir).select("version").distinct().collect()
         latest = max(r["version"] for r in versions)
         current = spark.read.parquet(os.path.join(table_dir, f"version={latest}")).select(*READING_OUT)
         merged = quality.latest_versions(current.unionByName(rows))
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         latest = 0
         merged = quality.latest_versions(rows)
     out = os.path.join(table_dir, f"version={latest + 1}")
