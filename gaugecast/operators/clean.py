@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gaugecast.config import MEASURES
 from gaugecast.functions.columns import clip, nan_to_null, station_key
-from gaugecast.operators.joins import bounded_broadcast
+from gaugecast.operators.joins import stored_side
 
 IMPERV = "impermeabilidad_pct"
 
@@ -42,10 +42,10 @@ def rescale_imperviousness(df: DataFrame, by: str | None = None, known_max: floa
     if known_max is not None:
         joined = df.withColumn("_imperv_max", F.lit(float(known_max)))
     elif by is None:
-        top = fraction_max(df).persist()
+        top = fraction_max(df)
         joined = df.crossJoin(F.broadcast(top))
     else:
-        top = bounded_broadcast(fraction_max(df, by).withColumnRenamed(by, "_by_key"))
+        top = stored_side(fraction_max(df, by).withColumnRenamed(by, "_by_key"))
         joined = df.join(top, station_key(by) == F.col("_by_key"), "left").drop("_by_key")
     rescaled = F.coalesce(F.col("_imperv_max") <= F.lit(1.0), F.lit(False))
     return (

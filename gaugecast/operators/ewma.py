@@ -9,9 +9,9 @@ number of chunks of a station:
    outgoing state (Arrow batches into pandas, one chunk per group).
 2. Per station, a sequential pass over the chunk summaries gives the state
    entering every chunk (one small row per chunk).
-3. Per chunk, the average is recomputed from the entering state with
-   ``pandas.Series.ewm(adjust=False)``, the state being replayed as a seed
-   value followed by its run of missing values.
+3. Per chunk, the average is recomputed from the entering state: the first
+   observation is averaged with it, the rest follow with
+   ``pandas.Series.ewm(adjust=False)``.
 
 The state is the last average ``e`` and the count ``g`` of missing values
 since the last observation: an observation ``x`` after ``g`` missing values
@@ -26,10 +26,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-# (1-a)**(g+1) reaches exactly 0.0 by repeated multiplication well before
-# this many missing values for any span >= 2, so longer gaps act the same.
-MAX_REPLAYED_GAP = 4000
-
 SUMMARY_SCHEMA = (
     "estacion string, _chunk long, n_rows long, has_obs boolean, g_first long, "
     "x_first double, p double, q double, g_trail long"
@@ -100,7 +96,7 @@ def chunk_seeds(span: int):
                 if np.isnan(e):
                     e_first = x_first
                 else:
-                    d = (1.0 - a) ** (min(g + int(g_first), MAX_REPLAYED_GAP) + 1)
+                    d = (1.0 - a) ** (g + int(g_first) + 1)
                     e_first = e if e == x_first else (d * e + a * x_first) / (d + a)
                 e, g = p * e_first + q, int(g_trail)
             # The state after this chunk is the state entering the next one.
@@ -115,10 +111,15 @@ def chunk_seeds(span: int):
 
 def _seeded(values: np.ndarray, e_in: float, g_in: int, span: int) -> np.ndarray:
     """The average over ``values`` entering with state (e_in, g_in)."""
-    if np.isnan(e_in):
-        return _ewm(values, span)
-    gap = min(int(g_in), MAX_REPLAYED_GAP)
-    return _ewm(np.concatenate([[e_in], np.full(gap, np.nan), values]), span)[1 + gap :]
+    observed = np.flatnonzero(~np.isnan(values))
+    if np.isnan(e_in) or not len(observed):
+        return _ewm(values, span) if np.isnan(e_in) else np.full(len(values), e_in)
+    first, a = observed[0], _alpha(span)
+    weight = (1.0 - a) ** (int(g_in) + first + 1)
+    x = values[first]
+    seeded = values[first:].copy()
+    seeded[0] = e_in if e_in == x else (weight * e_in + a * x) / (weight + a)
+    return np.concatenate([np.full(first, e_in), _ewm(seeded, span)])
 
 
 def partition_ewma(span: int, value_col: str, out_col: str, columns: list[str]):

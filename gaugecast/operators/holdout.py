@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugecast.config import CV_SPLITS, HOLDOUT_DAYS
-from gaugecast.operators.joins import bounded_broadcast
+from gaugecast.operators.joins import stored_side
 from gaugecast.operators.series import chunk_window, group_offsets, number_within, with_halo
 
 
@@ -32,7 +32,7 @@ def with_holdout_side(df: DataFrame, days: int = HOLDOUT_DAYS) -> DataFrame:
     side = F.when(F.col("fecha").isNull(), F.lit(None)).when(
         F.col("fecha") <= F.col("cut"), F.lit("train")
     ).otherwise(F.lit("test"))
-    return df.join(bounded_broadcast(cuts), "estacion", "left").withColumn("side", side)
+    return df.join(stored_side(cuts), "estacion", "left").withColumn("side", side)
 
 
 def holdout_summary(df: DataFrame, days: int = HOLDOUT_DAYS) -> DataFrame:
@@ -73,7 +73,7 @@ def number_feature_rows(features: DataFrame) -> DataFrame:
     """Adds ``fpos`` (1-based rank of a feature row in its station) and ``n_station``."""
     numbered = number_within(features, "pos", "fpos")
     sizes = numbered.groupBy("estacion").agg(F.max("fpos").alias("n_station"))
-    return numbered.join(bounded_broadcast(sizes), "estacion")
+    return numbered.join(stored_side(sizes), "estacion")
 
 
 def station_blocks(features: DataFrame, splits: int = CV_SPLITS) -> DataFrame:
@@ -91,7 +91,7 @@ def pooled_blocks(features: DataFrame, splits: int = CV_SPLITS) -> DataFrame:
     spans all rows.
     """
     numbered = number_within(features, "pos", "fpos")
-    offsets = bounded_broadcast(group_offsets(numbered))
+    offsets = stored_side(group_offsets(numbered))
     total = offsets.agg(F.sum("_group_rows").alias("n_total"))
     out = (
         numbered.join(offsets.select("estacion", "_group_offset"), "estacion")

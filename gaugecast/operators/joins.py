@@ -1,21 +1,18 @@
-"""Joins of big row sets to small keyed tables (one row per station, bucket or chunk).
+"""Joins of big row sets to small keyed tables (one row per station, bucket or model).
 
-Such tables grow with the number of stations and buckets, not with the
-readings, but they are still data-dependent.  ``bounded_broadcast`` persists
-the small table, counts it, and marks it for broadcast only when the count
-is under a row limit; above it the join falls back to a shuffle join.  The
-count is the size check, and persisting keeps the small table from being
-recomputed for the join.
+Such tables grow with the number of stations, not with the readings, but their
+size is only known once they are computed.  ``stored_side`` writes one to a new
+folder of the shared checkpoint folder: the join then knows its size in bytes, and
+Spark broadcasts it below ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it
+above.  Every call computes the table anew, so it never lags behind its source.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-BROADCAST_ROW_LIMIT = 500_000
+from gaugecast.operators.materialize import materialize
 
 
-def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    cached = small.persist()
-    return F.broadcast(cached) if cached.count() <= max_rows else cached
+def stored_side(small: DataFrame) -> DataFrame:
+    return materialize(small)

@@ -207,7 +207,7 @@ def lasso_fit(
         b = _refine_on_support(a, q, b, alpha)
         if _kkt_ok(design, b, alpha, 1e-7):
             return b
-    return b
+    raise ArithmeticError(f"the lasso did not converge in {max_sweeps} sweeps at penalty {alpha}")
 
 
 def _objective(a: np.ndarray, q: np.ndarray, b: np.ndarray, alpha: float) -> float:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from gaugecast.config import FEATURES
 from gaugecast.functions.columns import is_finite
-from gaugecast.operators.joins import bounded_broadcast
+from gaugecast.operators.joins import stored_side
 
 TARGET = "_t"
 VARIABLES = FEATURES + [TARGET]
@@ -97,7 +97,7 @@ def moment_frame(features: DataFrame, group_cols: list[str]) -> DataFrame:
     the per-batch partials, a few rows per group.
     """
     rows = log_target(features)
-    shift = bounded_broadcast(
+    shift = stored_side(
         rows.groupBy(*group_cols).agg(*[F.avg(c).alias(f"_m{i}") for i, c in enumerate(VARIABLES)])
     )
     shifted = rows.join(shift, group_cols).select(

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugecast.config import FEATURES, STATION_TERMS
-from gaugecast.operators.joins import bounded_broadcast
+from gaugecast.operators.joins import stored_side
 from gaugecast.operators.training import linear_log_prediction
 
 
@@ -119,10 +119,10 @@ def score_with_models(
     with_model = (
         features.crossJoin(F.broadcast(model_of_row))
         if not on
-        else features.join(bounded_broadcast(model_of_row), on, "left")
+        else features.join(stored_side(model_of_row), on, "left")
     )
-    scored = with_model.join(bounded_broadcast(per_model), "model_id", "left").join(
-        bounded_broadcast(per_station), ["model_id", "estacion"], "left"
+    scored = with_model.join(stored_side(per_model), "model_id", "left").join(
+        stored_side(per_station), ["model_id", "estacion"], "left"
     )
     pred = F.when(F.col("model_id").isNotNull(), F.expm1(linear_log_prediction()))
     return scored.withColumn("pred", pred).drop("const", "beta", "sbeta")

@@ -5,9 +5,9 @@ its position ``pos``.  A plain ``row_number`` over ``partitionBy(station)``
 would send a whole station to one task, and one station may hold a large
 share of all rows.  Instead:
 
-1. Rows are cut into per-station time buckets whose width is derived from the
-   station's own row count and time span, so a bucket holds about
-   ``bucket_rows`` rows however dense the station is.
+1. Rows are cut into buckets by calendar year and, where a station has more than
+   ``bucket_rows`` rows in a year, by equal stretches of that year.  A row with a
+   wrong time far away opens a bucket of its own and changes no other.
 2. Bucket sizes are counted (partial aggregation, tiny output) and turned
    into running offsets per station.
 3. ``pos`` = bucket offset + ``row_number`` inside the bucket.  The window is
@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 
 from gaugecast.config import MEASURES, SERIES_BUCKET_ROWS, SERIES_CHUNK_ROWS
 from gaugecast.functions.columns import micros_since_epoch
-from gaugecast.operators.joins import bounded_broadcast
+from gaugecast.operators.joins import stored_side
 
 STATION = "estacion"
+YEAR_MICROS = 366 * 24 * 3600 * 1_000_000
 
 
 def series_order(prefix: str = "") -> list[Column]:
@@ -43,21 +44,16 @@ def _bucketed(df: DataFrame, bucket_rows: int) -> DataFrame:
     """
     untimed = F.col("fecha").isNull()
     t = micros_since_epoch(F.coalesce(F.col("fecha"), F.col("ingested_at")))
-    framed = df.withColumn("_untimed", untimed).withColumn("_t", t)
-    stats = framed.groupBy(STATION, "_untimed").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min("_t").alias("_t0"),
-        F.max("_t").alias("_t1"),
-    )
-    # Width so that a bucket covers about bucket_rows rows of this station.
-    width = F.greatest(
-        F.lit(1.0),
-        F.ceil((F.col("_t1") - F.col("_t0") + F.lit(1)) * F.lit(float(bucket_rows)) / F.col("_n")),
-    ).cast("long")
-    stats = bounded_broadcast(stats.select(STATION, "_untimed", "_t0", width.alias("_width")))
-    out = framed.join(stats, [STATION, "_untimed"], "left")
-    bucket = F.coalesce(F.floor((F.col("_t") - F.col("_t0")) / F.col("_width")), F.lit(0)).cast("long")
-    return out.withColumn("_bucket", bucket).drop("_t", "_t0", "_width")
+    year = F.date_trunc("YEAR", F.coalesce(F.col("fecha"), F.col("ingested_at"))).cast("timestamp_ntz")
+    framed = df.withColumns({"_untimed": untimed, "_year": micros_since_epoch(year), "_t": t})
+    years = framed.groupBy(STATION, "_untimed", "_year").agg(F.count(F.lit(1)).alias("_n"))
+    # Only years with more rows than a bucket holds are cut further.
+    width = F.ceil(F.lit(float(YEAR_MICROS * bucket_rows)) / F.col("_n")).cast("long")
+    dense = stored_side(years.where(F.col("_n") > bucket_rows).select(STATION, "_untimed", "_year", width.alias("_width")))
+    out = framed.join(dense, [STATION, "_untimed", "_year"], "left")
+    stretch = F.coalesce(F.floor((F.col("_t") - F.col("_year")) / F.col("_width")), F.lit(0))
+    # Widths are whole microseconds, so a year plus its stretches ends before the next.
+    return out.withColumn("_bucket", (F.col("_year") + stretch).cast("long")).drop("_t", "_year", "_width")
 
 
 def number_series(
@@ -75,14 +71,14 @@ def number_series(
     running = Window.partitionBy(STATION).orderBy("_untimed", "_bucket").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    offsets = bounded_broadcast(
+    offsets = stored_side(
         counts.select(
-            STATION, "_untimed", "_bucket", "_cnt", F.coalesce(F.sum("_cnt").over(running), F.lit(0)).alias("_offset")
+            STATION, "_untimed", "_bucket",
+            F.coalesce(F.sum("_cnt").over(running), F.lit(0)).alias("_offset"),
+            F.sum("_cnt").over(Window.partitionBy(STATION)).alias("_station_rows"),
         )
     )
-    # Rows per station, from the counted bucket table (never larger than it).
-    sizes = F.broadcast(offsets.groupBy(STATION).agg(F.sum("_cnt").alias("_station_rows")))
-    joined = b.join(offsets.drop("_cnt"), [STATION, "_untimed", "_bucket"], "left").join(sizes, STATION, "left")
+    joined = b.join(offsets, [STATION, "_untimed", "_bucket"], "left")
     inside = Window.partitionBy(STATION, "_untimed", "_bucket").orderBy(*order)
     return joined.withColumn("pos", F.col("_offset") + F.row_number().over(inside)).drop(
         "_untimed", "_bucket", "_offset"
@@ -112,7 +108,7 @@ def number_within(
     offsets = counts.select(*keys, "_bucket", F.coalesce(F.sum("_cnt").over(running), F.lit(0)).alias("_offset"))
     inside = Window.partitionBy(*keys, "_bucket").orderBy(index_col)
     return (
-        framed.join(bounded_broadcast(offsets), [*keys, "_bucket"], "left")
+        framed.join(stored_side(offsets), [*keys, "_bucket"], "left")
         .withColumn(out_col, F.col("_offset") + F.row_number().over(inside))
         .drop("_bucket", "_offset")
     )

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugecast.operators.joins import bounded_broadcast
+from gaugecast.operators.joins import stored_side
 from gaugecast.operators.materialize import materialize
 from gaugecast.config import (
     CV_SPLITS,
@@ -61,15 +61,9 @@ def fit_design(design: Design, model_type: str, alphas: list[float]) -> dict[flo
     raise ValueError(f"unknown model type {model_type!r}; expected 'ridge' or 'lasso'")
 
 
-# Above this many stations pooled ridge is solved by block elimination, whose
-# cost grows linearly with the stations instead of with the square of the width.
-ARROW_MIN_STATIONS = 100
-
-
 def pooled_fits(per_station: dict, model_type: str, alphas: list[float]) -> tuple[Design, dict[float, np.ndarray]]:
     """Design columns and coefficients of the pooled model for every penalty."""
-    stations = [s for s, m in per_station.items() if m.n > 0]
-    if model_type == "ridge" and len(stations) >= ARROW_MIN_STATIONS:
+    if model_type == "ridge":
         return ridge_arrow(per_station, alphas)
     design = build_design(per_station)
     return design, (fit_design(design, model_type, alphas) if alphas else {})
@@ -194,7 +188,7 @@ def pooled_cv(
     test = blocks.where(F.col("block") >= 1).withColumn("fold", (F.col("block") - 1).cast("int"))
     scored = (
         test.join(F.broadcast(shared_df), "fold")
-        .join(bounded_broadcast(station_df), ["fold", "alpha", "estacion"], "left")
+        .join(stored_side(station_df), ["fold", "alpha", "estacion"], "left")
         .select("alpha", "fold", F.col("y_target").alias("real"), F.expm1(linear_log_prediction()).alias("pred"))
     )
     cv = cv_means(fold_metrics(scored, ["alpha"]), ["alpha"], splits)
@@ -253,8 +247,8 @@ STATION_FIT_SCHEMA = (
 )
 
 
-def station_search(alphas: list[float], splits: int):
-    """Grouped map over one station's block moments: a ridge fit per fold and penalty.
+def station_search(alphas: list[float], splits: int, model_type: str = "ridge"):
+    """Grouped map over one station's block moments: a fit per fold and penalty.
 
     Station terms duplicate their base columns, so their raw-scale
     coefficients are folded into the 25 shared ones for scoring.
@@ -271,7 +265,7 @@ def station_search(alphas: list[float], splits: int):
             if per.get(station) is None or per[station].n == 0:
                 continue
             design = build_design(per)
-            for a, coef in ridge_path(design, alphas).items():
+            for a, coef in fit_design(design, model_type, alphas).items():
                 const, beta = effective(design, coef)
                 merged = beta[:nf].copy()
                 for j, c in enumerate(STATION_FEATURES):
@@ -289,22 +283,26 @@ def train_station_models(
     features: DataFrame,
     alphas: list[float] | None = None,
     splits: int = CV_SPLITS,
+    model_type: str = "ridge",
+    stations: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Independent ridge search per station.
+    """Independent penalty search per station, ridge or lasso.
 
-    Returns (summary, terms): summary has one row per station with status
-    'ok' or 'too_short'; terms holds each ok station's stored model, the best
+    Returns (summary, terms): summary has one row per station (of ``stations``,
+    a frame of names, or else of the feature rows) with status 'ok' or 'too_short'; terms holds each ok station's stored model, the best
     penalty's fit on the last fold's training rows.
     """
-    alphas = alphas or STATION_RIDGE_ALPHAS
+    alphas = alphas or (STATION_RIDGE_ALPHAS if model_type == "ridge" else LASSO_ALPHAS)
     audit_targets(features)
     blocks = materialize(station_blocks(features, splits))
     sizes = blocks.groupBy("estacion").agg(F.count(F.lit(1)).alias("n_samples"))
+    if stations is not None:
+        sizes = stations.join(sizes, "estacion", "left").fillna(0, ["n_samples"])
     usable = blocks.where(F.col("block").isNotNull())
     frame = moment_frame(usable, ["estacion", "block"])
-    fits = materialize(frame.groupBy("estacion").applyInPandas(station_search(alphas, splits), STATION_FIT_SCHEMA))
+    fits = materialize(frame.groupBy("estacion").applyInPandas(station_search(alphas, splits, model_type), STATION_FIT_SCHEMA))
     test = usable.where(F.col("block") >= 1).withColumn("fold", (F.col("block") - 1).cast("int"))
-    scored = test.join(bounded_broadcast(fits.select("estacion", "fold", "alpha", "const", "beta")), ["estacion", "fold"]).select(
+    scored = test.join(stored_side(fits.select("estacion", "fold", "alpha", "const", "beta")), ["estacion", "fold"]).select(
         "estacion",
         "alpha",
         "fold",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gaugecast.operators.materialize import materialize
 from gaugecast.config import DEFAULT_HORIZON, HOLDOUT_DAYS, LASSO_ALPHAS, RIDGE_ALPHAS
+from gaugecast.functions.columns import station_key
 from gaugecast.operators.features import build_features
 from gaugecast.operators.holdout import regression_metrics
 from gaugecast.operators.scoring import score_with_models
@@ -106,8 +107,9 @@ def train_pooled_lasso_model(spark: SparkSession, tables_dir: str, horizon: int
 
 def train_station_models(spark: SparkSession, tables_dir: str, horizon: int = DEFAULT_HORIZON) -> DataFrame:
     """An independent ridge model per station with its own penalty search."""
-    feats = materialize(build_features(read_readings(spark, tables_dir), horizon, by="estacion"))
-    summary, _ = station_search(spark, feats)
+    readings = read_readings(spark, tables_dir)
+    feats = materialize(build_features(readings, horizon, by="estacion"))
+    summary, _ = station_search(spark, feats, stations=readings.select(station_key("estacion").alias("estacion")).distinct())
     return summary
 
 
@@ -115,7 +117,7 @@ def save_trained_station_models(terms: DataFrame, summary: DataFrame, model_dir:
     """One folder per station, keyed by the exact station name (a partition value)."""
     out = terms.withColumnRenamed("model_station", "station")
     out.write.mode("overwrite").partitionBy("station").parquet(os.path.join(model_dir, "stations", "terms"))
-    summary.write.mode("overwrite").parquet(os.path.join(model_dir, "stations", "metadata"))
+    summary.withColumn("station", F.col("estacion")).write.mode("overwrite").partitionBy("station").parquet(os.path.join(model_dir, "stations", "metadata"))
 
 
 def holdout_fit_and_evaluate(spark: SparkSession, tables_dir: str, days: int = HOLDOUT_DAYS, horizon: int = DEFAULT_HORIZON) -> DataFrame:

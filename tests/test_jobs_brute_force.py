@@ -203,7 +203,7 @@ def station_clean(raw: pd.DataFrame) -> pd.DataFrame:
 def test_train_station_models_matches_brute_force(spark, small):
     raw = pd.read_parquet(f"{small}/gauge_readings.parquet")
     feats = station_clean(raw)
-    expected = {}
+    expected = {station: ("too_short", None, None, None, 0) for station in raw["estacion"].fillna("nan")}
     for station, g in feats.groupby("estacion"):
         g = g.sort_values("pos").reset_index(drop=True)
         n = len(g)
