@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from gaugecast.llm.token_ids import WordEncoder, gathered, spaced_words, worker_store
+from gaugecast.llm.token_ids import MEMO_WORDS, WordEncoder, gathered, spaced_words, worker_store
 
 SPACE = "▁"
 #: In place of a part that was merged away, or a character that must not merge; no piece has it.
@@ -93,7 +93,7 @@ def segment(word: str, vocabulary: Vocabulary, dropout: float, key: int) -> list
     return ids
 
 
-def dropout_encoder(model: bytes, dropout: float, key: int) -> tuple[Vocabulary, WordEncoder]:
+def dropout_encoder(model: bytes, dropout: float, key: int, variants: int = 1) -> tuple[Vocabulary, WordEncoder]:
     shared, own = worker_store(f"pieces-{hash(model)}"), worker_store(f"pieces-{hash(model)}-{dropout}-{key}")
     if "vocabulary" not in shared:
         shared["vocabulary"] = Vocabulary(model)
@@ -103,7 +103,7 @@ def dropout_encoder(model: bytes, dropout: float, key: int) -> tuple[Vocabulary,
     def encode_words(words: list[str]) -> list[bytes]:
         return [np.array(segment(w, vocabulary, dropout, key), np.uint32).tobytes() for w in words]
 
-    return vocabulary, WordEncoder(own, lambda texts: spaced_words(texts, odd_words), encode_words)
+    return vocabulary, WordEncoder(own, lambda texts: spaced_words(texts, odd_words), encode_words, MEMO_WORDS // variants)
 
 
 def encode_with_dropout(docs: DataFrame, model: bytes, dropout: float = 0.1, seed: int = 0, variants: int = 2, check: bool = False) -> DataFrame:
@@ -123,7 +123,7 @@ def encode_with_dropout(docs: DataFrame, model: bytes, dropout: float = 0.1, see
             drawn = batch["variant"].to_numpy(zero_copy_only=False)
             for v in np.unique(drawn):
                 part = batch.filter(pa.array(drawn == v))
-                vocabulary, encoder = dropout_encoder(model, dropout, keyed_draw(seed, int(v) + 1))
+                vocabulary, encoder = dropout_encoder(model, dropout, keyed_draw(seed, int(v) + 1), variants)
                 ids = encoder(part["text"])
                 ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 flat = pa.array(np.concatenate(ids).astype(np.int32))

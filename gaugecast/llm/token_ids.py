@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+#: Words remembered in a Python worker, by all its encoders together: about 250 MB.
 MEMO_WORDS = 1_000_000
 #: The characters with Unicode's White_Space property.
 WHITE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -51,8 +52,8 @@ def spaced_words(texts: pa.Array, odd_words: re.Pattern) -> tuple[pa.Array, np.n
 class WordEncoder:
     """Encodes texts word by word; ``encode_words`` gives the ids of new words as bytes of unsigned 32-bit numbers."""
 
-    def __init__(self, memo: dict, cut: Callable[[pa.Array], tuple[pa.Array, np.ndarray]], encode_words: Callable[[list[str]], list[bytes]]):
-        self.memo, self.cut, self.encode_words = memo, cut, encode_words
+    def __init__(self, memo: dict, cut: Callable[[pa.Array], tuple[pa.Array, np.ndarray]], encode_words: Callable[[list[str]], list[bytes]], limit: int = MEMO_WORDS):
+        self.memo, self.cut, self.encode_words, self.limit = memo, cut, encode_words, limit
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text; texts must not be null."""
@@ -61,7 +62,7 @@ class WordEncoder:
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         new = [w for w in distinct if w not in self.memo]
-        if len(self.memo) + len(new) > MEMO_WORDS:
+        if len(self.memo) + len(new) > self.limit:
             self.memo.clear()
             new = distinct
         self.memo.update(zip(new, self.encode_words(new)))
