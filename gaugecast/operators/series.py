@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from gaugecast.config import MEASURES, SERIES_BUCKET_ROWS, SERIES_CHUNK_ROWS
 from gaugecast.functions.columns import micros_since_epoch
 from gaugecast.operators.joins import stored_side
+from gaugecast.operators.materialize import materialize
 
 STATION = "estacion"
 YEAR_MICROS = 366 * 24 * 3600 * 1_000_000
@@ -114,6 +115,22 @@ def number_within(
     )
 
 
+def number_all(df: DataFrame, order: list[str], out_col: str) -> DataFrame:
+    """Dense 1-based rank of every row of the whole table by ``order``, which should tell nearly all rows apart.
+
+    Rows are dealt to tasks by ranges of the order columns, counted inside each range and stored; the sizes of the
+    earlier ranges, a row per task, are then added.
+    """
+    # The id numbers rows inside a partition in its lower 33 bits.
+    inside = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    dealt = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    counted = materialize(dealt.withColumns({"_range": F.spark_partition_id(), "_inside": inside}))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = counted.groupBy("_range").agg(F.max("_inside").alias("_rows"))
+    offsets = sizes.select("_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    return counted.join(F.broadcast(offsets), "_range").withColumn(out_col, F.col("_before") + F.col("_inside")).drop("_range", "_inside", "_before")
+
+
 def group_offsets(df: DataFrame, group: str = STATION) -> DataFrame:
     """Per group: its row count and the rows of all groups before it.
 

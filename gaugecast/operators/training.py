@@ -18,8 +18,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugecast.operators.joins import stored_side
-from gaugecast.operators.materialize import materialize
 from gaugecast.config import (
     CV_SPLITS,
     FEATURES,
@@ -28,8 +26,11 @@ from gaugecast.config import (
     STATION_FEATURES,
     STATION_RIDGE_ALPHAS,
 )
+from gaugecast.functions.columns import is_finite
 from gaugecast.operators.holdout import pooled_blocks, station_blocks
+from gaugecast.operators.joins import stored_side
 from gaugecast.operators.linear import Design, build_design, effective, intercept, lasso_fit, ridge_arrow, ridge_path
+from gaugecast.operators.materialize import materialize
 from gaugecast.operators.moments import (
     D,
     IU,
@@ -41,6 +42,9 @@ from gaugecast.operators.moments import (
 )
 
 TERM_SCHEMA = "term string, estacion string, center double, scale double, coef double"
+STATION_GRIDS = {"ridge": STATION_RIDGE_ALPHAS, "lasso": LASSO_ALPHAS}
+#: Mean errors that differ by less, relative to the lowest, count as equal.
+TIE = 1e-9
 
 
 # ---------------------------------------------------------------------------
@@ -135,15 +139,16 @@ def cv_means(folds: DataFrame, keys: list[str], splits: int = CV_SPLITS) -> Data
 
 
 def mark_best(cv: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """best is true for the lowest mean rmse, ties to the smaller alpha."""
+    """best is true for the lowest mean rmse; means within ``TIE`` of it tie, and the smallest alpha wins."""
     by = by or []
-    key = F.struct(F.col("rmse_cv_mean"), F.col("alpha"))
-    best = cv.where(F.col("rmse_cv_mean").isNotNull()).groupBy(*by).agg(F.min(key).alias("_best"))
-    if by:
-        joined = cv.join(best, by, "left")
-    else:
-        joined = cv.crossJoin(F.broadcast(best))
-    return joined.withColumn("best", F.coalesce(F.col("alpha") == F.col("_best.alpha"), F.lit(False))).drop("_best")
+    scored = cv.where(F.col("rmse_cv_mean").isNotNull()).groupBy(*by).agg(
+        F.sort_array(F.collect_list(F.struct("alpha", "rmse_cv_mean"))).alias("_scores"),
+        F.min("rmse_cv_mean").alias("_lowest"),
+    )
+    tied = F.filter("_scores", lambda s: s["rmse_cv_mean"] <= F.col("_lowest") * F.lit(1.0 + TIE))
+    best = scored.select(*by, F.get(tied, F.lit(0))["alpha"].alias("_best"))
+    joined = cv.join(best, by, "left") if by else cv.crossJoin(F.broadcast(best))
+    return joined.withColumn("best", F.coalesce(F.col("alpha") == F.col("_best"), F.lit(False))).drop("_best")
 
 
 # ---------------------------------------------------------------------------
@@ -151,28 +156,20 @@ def mark_best(cv: DataFrame, by: list[str] | None = None) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def pooled_moments(features: DataFrame, splits: int = CV_SPLITS) -> tuple[DataFrame, dict[tuple, Moments]]:
-    """Feature rows with pooled blocks, and their moments per (station, block)."""
-    blocks = materialize(pooled_blocks(features, splits))
-    moments = collect_moments(moment_frame(blocks.where(F.col("block").isNotNull()), ["estacion", "block"]), ["estacion", "block"])
-    return blocks, moments
+def block_moments(blocks: DataFrame) -> dict[tuple, Moments]:
+    """Moments per (station, block) of rows that carry a fold block."""
+    return collect_moments(moment_frame(blocks.where(F.col("block").isNotNull()), ["estacion", "block"]), ["estacion", "block"])
 
 
-def pooled_cv(
+def pooled_fold_scores(
     spark: SparkSession,
-    features: DataFrame,
+    blocks: DataFrame,
+    moments: dict[tuple, Moments],
     model_type: str,
-    alphas: list[float] | None = None,
+    alphas: list[float],
     splits: int = CV_SPLITS,
-) -> tuple[DataFrame, dict[tuple, Moments]]:
-    """Cross-validation scores of the pooled model for every penalty.
-
-    Returns (alpha, r2_cv_mean, rmse_cv_mean, best) and the block moments,
-    reused by the final refit.
-    """
-    alphas = alphas or (RIDGE_ALPHAS if model_type == "ridge" else LASSO_ALPHAS)
-    audit_targets(features)
-    blocks, moments = pooled_moments(features, splits)
+) -> DataFrame:
+    """(alpha, fold, r2, rmse): fold k trains on blocks 0..k of all stations and tests on block k+1."""
     shared_rows, station_rows = [], []
     for k in range(splits):
         per_station = merge_blocks(moments, max_block=k)
@@ -191,10 +188,28 @@ def pooled_cv(
         .join(stored_side(station_df), ["fold", "alpha", "estacion"], "left")
         .select("alpha", "fold", F.col("y_target").alias("real"), F.expm1(linear_log_prediction()).alias("pred"))
     )
-    cv = cv_means(fold_metrics(scored, ["alpha"]), ["alpha"], splits)
+    return fold_metrics(scored, ["alpha"])
+
+
+def pooled_cv(
+    spark: SparkSession,
+    features: DataFrame,
+    model_type: str,
+    alphas: list[float] | None = None,
+    splits: int = CV_SPLITS,
+) -> tuple[DataFrame, dict[tuple, Moments]]:
+    """Cross-validation scores of the pooled model for every penalty.
+
+    Returns (alpha, r2_cv_mean, rmse_cv_mean, best) and the block moments,
+    reused by the final refit.
+    """
+    alphas = alphas or (RIDGE_ALPHAS if model_type == "ridge" else LASSO_ALPHAS)
+    audit_targets(features)
+    blocks = materialize(pooled_blocks(features, splits))
+    moments = block_moments(blocks)
+    cv = cv_means(pooled_fold_scores(spark, blocks, moments, model_type, alphas, splits), ["alpha"], splits)
     all_alphas = spark.createDataFrame([(float(a),) for a in alphas], "alpha double")
-    cv = all_alphas.join(cv, "alpha", "left")
-    return mark_best(cv).orderBy("alpha"), moments
+    return mark_best(all_alphas.join(cv, "alpha", "left")).orderBy("alpha"), moments
 
 
 def pooled_fit(
@@ -242,14 +257,15 @@ def _moments_from_rows(pdf: pd.DataFrame) -> dict[tuple, Moments]:
 
 
 STATION_FIT_SCHEMA = (
-    "estacion string, fold int, alpha double, const double, beta array<double>, "
+    "estacion string, model_type string, fold int, alpha double, const double, beta array<double>, "
     "terms array<struct<term:string,estacion:string,center:double,scale:double,coef:double>>"
 )
 
 
-def station_search(alphas: list[float], splits: int, model_type: str = "ridge"):
-    """Grouped map over one station's block moments: a fit per fold and penalty.
+def station_search(grids: dict[str, list[float]], folds: int):
+    """Grouped map over one station's block moments: a fit per model type, fold and penalty.
 
+    Fold k is fitted on blocks 0..k; the last one also returns its stored terms.
     Station terms duplicate their base columns, so their raw-scale
     coefficients are folded into the 25 shared ones for scoring.
     """
@@ -260,73 +276,79 @@ def station_search(alphas: list[float], splits: int, model_type: str = "ridge"):
         moments = _moments_from_rows(pdf)
         station = pdf["estacion"].iloc[0]
         rows = []
-        for k in range(splits):
+        for k in range(folds):
             per = merge_blocks(moments, max_block=k)
             if per.get(station) is None or per[station].n == 0:
                 continue
             design = build_design(per)
-            for a, coef in fit_design(design, model_type, alphas).items():
-                const, beta = effective(design, coef)
-                merged = beta[:nf].copy()
-                for j, c in enumerate(STATION_FEATURES):
-                    merged[idx[c]] += beta[nf + j]
-                const += beta[nf + 3]
-                terms = term_rows(design, coef) if k == splits - 1 else []
-                rows.append((station, k, float(a), float(const), [float(x) for x in merged], terms))
-        return pd.DataFrame(rows, columns=["estacion", "fold", "alpha", "const", "beta", "terms"])
+            for model_type, alphas in grids.items():
+                for a, coef in fit_design(design, model_type, alphas).items():
+                    const, beta = effective(design, coef)
+                    merged = beta[:nf].copy()
+                    for j, c in enumerate(STATION_FEATURES):
+                        merged[idx[c]] += beta[nf + j]
+                    const += beta[nf + 3]
+                    terms = term_rows(design, coef) if k == folds - 1 else []
+                    rows.append((station, model_type, k, float(a), float(const), [float(x) for x in merged], terms))
+        return pd.DataFrame(rows, columns=["estacion", "model_type", "fold", "alpha", "const", "beta", "terms"])
 
     return search
 
 
-def train_station_models(
-    spark: SparkSession,
+def search_stations(
     features: DataFrame,
-    alphas: list[float] | None = None,
+    grids: dict[str, list[float]],
     splits: int = CV_SPLITS,
-    model_type: str = "ridge",
     stations: DataFrame | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Independent penalty search per station, ridge or lasso.
+    refit: bool = False,
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Independent penalty search per station for every model type of ``grids``.
 
-    Returns (summary, terms): summary has one row per station (of ``stations``,
-    a frame of names, or else of the feature rows) with status 'ok' or 'too_short'; terms holds each ok station's stored model, the best
-    penalty's fit on the last fold's training rows.
+    Returns three frames:
+
+    * per station (of ``stations``, a frame of names, or else of the feature rows) its status and ``n_samples``:
+      'too_short' below ``splits`` + 1 feature rows, 'bad_target' when ln(1 + target) is undefined for one, else 'ok';
+    * per 'ok' station and model type the best penalty with its mean scores;
+    * the terms of those models, fitted on the last fold's training rows or, with ``refit``, on all feature rows.
     """
-    alphas = alphas or (STATION_RIDGE_ALPHAS if model_type == "ridge" else LASSO_ALPHAS)
-    audit_targets(features)
     blocks = materialize(station_blocks(features, splits))
-    sizes = blocks.groupBy("estacion").agg(F.count(F.lit(1)).alias("n_samples"))
+    bad = ~is_finite("y_target") | (F.col("y_target") <= F.lit(-1.0))
+    sizes = materialize(blocks.groupBy("estacion").agg(F.count(F.lit(1)).alias("n_samples"), F.max(bad).alias("_bad")))
+    usable = blocks.where(F.col("block").isNotNull()).join(sizes.where("_bad").select("estacion"), "estacion", "left_anti")
     if stations is not None:
         sizes = stations.join(sizes, "estacion", "left").fillna(0, ["n_samples"])
-    usable = blocks.where(F.col("block").isNotNull())
+    status = F.when(F.col("n_samples") < splits + 1, "too_short").when(F.col("_bad"), "bad_target").otherwise("ok")
+    folds = splits + 1 if refit else splits
     frame = moment_frame(usable, ["estacion", "block"])
-    fits = materialize(frame.groupBy("estacion").applyInPandas(station_search(alphas, splits, model_type), STATION_FIT_SCHEMA))
+    fits = materialize(frame.groupBy("estacion").applyInPandas(station_search(grids, folds), STATION_FIT_SCHEMA))
     test = usable.where(F.col("block") >= 1).withColumn("fold", (F.col("block") - 1).cast("int"))
-    scored = test.join(stored_side(fits.select("estacion", "fold", "alpha", "const", "beta")), ["estacion", "fold"]).select(
-        "estacion",
-        "alpha",
-        "fold",
-        F.col("y_target").alias("real"),
-        F.expm1(_shared_prediction()).alias("pred"),
-    )
-    cv = cv_means(fold_metrics(scored, ["estacion", "alpha"]), ["estacion", "alpha"], splits)
-    best = mark_best(cv, ["estacion"]).where("best")
-    summary = (
-        sizes.join(best, "estacion", "left")
-        .select(
-            "estacion",
-            F.when(F.col("n_samples") >= splits + 1, F.lit("ok")).otherwise(F.lit("too_short")).alias("status"),
-            F.col("alpha").alias("best_alpha"),
-            "r2_cv_mean",
-            "rmse_cv_mean",
-            F.col("n_samples").cast("long").alias("n_samples"),
-        )
+    key = ["estacion", "model_type", "alpha"]
+    scored = test.join(stored_side(fits.drop("terms")), ["estacion", "fold"]).select(
+        *key, "fold", F.col("y_target").alias("real"), F.expm1(_shared_prediction()).alias("pred")
     )
+    cv = cv_means(fold_metrics(scored, key), key, splits)
+    best = materialize(mark_best(cv, ["estacion", "model_type"]).where("best").drop("best"))
     terms = (
-        fits.where(F.col("fold") == splits - 1)
-        .join(best.select("estacion", "alpha"), ["estacion", "alpha"])
-        .select("estacion", "alpha", F.explode("terms").alias("t"))
-        .select(F.col("estacion").alias("model_station"), "alpha", "t.*")
+        fits.where(F.col("fold") == folds - 1)
+        .join(best.select(*key), key)
+        .select(F.col("estacion").alias("model_station"), "model_type", "alpha", F.explode("terms").alias("t"))
+        .select("model_station", "model_type", "alpha", "t.*")
+    )
+    return sizes.select("estacion", status.alias("status"), F.col("n_samples").cast("long").alias("n_samples")), best, terms
+
+
+def train_station_models(
+    features: DataFrame,
+    alphas: list[float] | None = None,
+    splits: int = CV_SPLITS,
+    model_type: str = "ridge",
+    stations: DataFrame | None = None,
+    refit: bool = False,
+) -> tuple[DataFrame, DataFrame]:
+    """``search_stations`` for one model type: a summary row per station, and the stored terms."""
+    sizes, best, terms = search_stations(features, {model_type: alphas or STATION_GRIDS[model_type]}, splits, stations, refit)
+    summary = sizes.join(best.drop("model_type"), "estacion", "left").select(
+        "estacion", "status", F.col("alpha").alias("best_alpha"), "r2_cv_mean", "rmse_cv_mean", "n_samples"
     )
     return summary, terms
 

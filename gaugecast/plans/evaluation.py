@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -28,6 +30,7 @@ from gaugecast.operators.scoring import (
     latest_active,
     score_with_models,
 )
+from gaugecast.operators.series import number_all
 from gaugecast.sources.tables import read_models, read_readings, read_terms
 
 POOLED_HORIZON = DEFAULT_HORIZON
@@ -355,6 +358,36 @@ def compare_models_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.select("estacion", "n_pooled", "rmse_pooled", "rmse_station", "n_baseline", "rmse_baseline", best.alias("best"))
 
 
+def flow_thresholds(readings: DataFrame, share: str, days: int = HOLDOUT_DAYS) -> DataFrame:
+    """Per station, the smallest finite flow before the holdout window that ``share`` of such flows do not exceed."""
+    train = _split(readings, days).where((F.col("side") == "train") & is_finite("caudal_m3s"))
+    ranked = number_all(train.select("estacion", "caudal_m3s", "fecha", "ingested_at", "lote"), ["estacion", "caudal_m3s", "fecha", "ingested_at", "lote"], "_row")
+    spans = ranked.groupBy("estacion").agg(F.min("_row").alias("_first"), F.count("*").alias("_n"))
+    # The share is a decimal, so that 0.99 of 100 flows are exactly 99.
+    chosen = spans.select("estacion", (F.col("_first") + F.ceil(F.lit(Decimal(share)) * F.col("_n")) - 1).cast("long").alias("_row"))
+    return ranked.join(stored_side(chosen), ["estacion", "_row"]).select("estacion", F.col("caudal_m3s").alias("threshold"))
+
+
+def evaluate_flood_warnings(spark: SparkSession, tables_dir: str, share: str = "0.99") -> DataFrame:
+    """Per station: how often the pooled model's holdout forecasts warn of flows above the station's threshold."""
+    forecasts = evaluate_holdout_pooled(spark, tables_dir)
+    thresholds = stored_side(flow_thresholds(read_readings(spark, tables_dir), share))
+    event, warning = F.col("real") > F.col("threshold"), F.col("pred") > F.col("threshold")
+    counts = {"hits": event & warning, "misses": event & ~warning, "false_alarms": ~event & warning}
+    per_station = forecasts.join(thresholds, "estacion", "left").groupBy("estacion").agg(
+        F.first("threshold").alias("threshold"),
+        F.count("*").alias("n"),
+        # Without a threshold every condition is null, and so is its sum.
+        *[F.sum(condition.cast("long")).alias(name) for name, condition in counts.items()],
+    )
+    return per_station.withColumns(
+        {
+            "hit_rate": F.try_divide("hits", F.col("hits") + F.col("misses")),
+            "false_alarm_ratio": F.try_divide("false_alarms", F.col("hits") + F.col("false_alarms")),
+        }
+    )
+
+
 # ---------------------------------------------------------------------------
 # Holdout report files
 # ---------------------------------------------------------------------------

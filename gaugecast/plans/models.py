@@ -4,24 +4,33 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gaugecast.operators.materialize import materialize
-from gaugecast.config import DEFAULT_HORIZON, HOLDOUT_DAYS, LASSO_ALPHAS, RIDGE_ALPHAS
+from gaugecast.config import CV_SPLITS, DEFAULT_HORIZON, FEATURES, HOLDOUT_DAYS, LASSO_ALPHAS, RIDGE_ALPHAS
 from gaugecast.functions.columns import station_key
 from gaugecast.operators.features import build_features
-from gaugecast.operators.holdout import regression_metrics
-from gaugecast.operators.scoring import score_with_models
+from gaugecast.operators.holdout import block_of, persistence_forecast, regression_metrics
+from gaugecast.operators.materialize import materialize, new_shared_folder
+from gaugecast.operators.moments import audit_targets
+from gaugecast.operators.scoring import current_pooled_model, current_station_models, score_with_models
+from gaugecast.operators.series import number_all
 from gaugecast.operators.training import (
+    STATION_GRIDS,
+    block_moments,
+    cv_means,
     fit_pooled,
+    mark_best,
     pooled_cv,
     pooled_fit,
+    pooled_fold_scores,
     scale_stats,
+    search_stations,
     train_station_models as station_search,
 )
 from gaugecast.plans.evaluation import test_features, train_features
-from gaugecast.sources.tables import read_readings
+from gaugecast.sources.registry import publish, publish_trained, read_registry
+from gaugecast.sources.tables import read_models, read_readings, read_terms
 
 METADATA_COLUMNS = [
     "model_type", "horizon", "best_alpha", "r2_cv_mean", "rmse_cv_mean", "n_samples", "n_stations", "n_features",
@@ -105,11 +114,36 @@ def train_pooled_lasso_model(spark: SparkSession, tables_dir: str, horizon: int
     return train_pooled_model(spark, tables_dir, "lasso", horizon)
 
 
-def train_station_models(spark: SparkSession, tables_dir: str, horizon: int = DEFAULT_HORIZON) -> DataFrame:
-    """An independent ridge model per station with its own penalty search."""
+def publish_pooled(spark: SparkSession, registry: str, meta: DataFrame, terms: DataFrame) -> None:
+    """Make a trained pooled model the registry's current one for its horizon."""
+    trained = meta.select(F.lit("pooled").alias("scope"), F.lit(None).cast("string").alias("estacion"), "model_type", F.col("best_alpha").alias("alpha"))
+    registry_terms = terms.withColumn("model_station", F.lit(None).cast("string"))
+    publish_trained(spark, registry, trained, registry_terms, meta.first()["horizon"])
+
+
+def retrain_and_score_pooled(spark: SparkSession, tables_dir: str, model_type: str = "ridge", horizon: int = DEFAULT_HORIZON) -> DataFrame:
+    """Retrain the pooled model on all readings, publish it, and score every complete reading with what was published.
+
+    The registry starts from ``forecast_models`` and ``model_terms``, which stay as they are.
+    """
+    registry = new_shared_folder(spark, "registry")
+    publish(spark, registry, read_models(spark, tables_dir), read_terms(spark, tables_dir))
+    features = feature_frame(spark, tables_dir, horizon)
+    publish_pooled(spark, registry, *train_pooled(spark, features, model_type, horizon))
+    models, terms = read_registry(spark, registry)
+    scored = score_with_models(features, current_pooled_model(models, horizon).select("model_id"), terms, [])
+    return scored.select("estacion", "pos", "fecha", "model_id", "pred")
+
+
+def station_names(readings: DataFrame) -> DataFrame:
+    return readings.select(station_key("estacion").alias("estacion")).distinct()
+
+
+def train_station_models(spark: SparkSession, tables_dir: str, model_type: str = "ridge", horizon: int = DEFAULT_HORIZON) -> DataFrame:
+    """An independent model per station with its own penalty search."""
     readings = read_readings(spark, tables_dir)
     feats = materialize(build_features(readings, horizon, by="estacion"))
-    summary, _ = station_search(spark, feats, stations=readings.select(station_key("estacion").alias("estacion")).distinct())
+    summary, _ = station_search(feats, model_type=model_type, stations=station_names(readings))
     return summary
 
 
@@ -120,6 +154,92 @@ def save_trained_station_models(terms: DataFrame, summary: DataFrame, model_dir:
     summary.withColumn("station", F.col("estacion")).write.mode("overwrite").partitionBy("station").parquet(os.path.join(model_dir, "stations", "metadata"))
 
 
+def choose_station_models(spark: SparkSession, readings: DataFrame, registry: str, horizon: int = DEFAULT_HORIZON) -> DataFrame:
+    """Train ridge and lasso for each station, publish the type with the lower error, and report both."""
+    feats = materialize(build_features(readings, horizon, by="estacion"))
+    sizes, best, terms = search_stations(feats, STATION_GRIDS, stations=station_names(readings))
+    report = sizes
+    for kind in STATION_GRIDS:
+        scores = best.where(F.col("model_type") == kind)
+        report = report.join(scores.select("estacion", F.col("alpha").alias(f"alpha_{kind}"), F.col("rmse_cv_mean").alias(f"rmse_{kind}")), "estacion", "left")
+    chosen = F.when(F.col("rmse_lasso") < F.col("rmse_ridge"), "lasso").when(F.col("rmse_ridge").isNotNull(), "ridge")
+    report = materialize(report.withColumn("model_type", chosen))
+    alpha = F.when(F.col("model_type") == "lasso", F.col("alpha_lasso")).otherwise(F.col("alpha_ridge"))
+    trained = report.where(F.col("model_type").isNotNull()).select(F.lit("station").alias("scope"), "estacion", "model_type", alpha.alias("alpha"))
+    wanted = trained.select(F.col("estacion").alias("model_station"), "model_type")
+    publish_trained(spark, registry, trained, terms.join(wanted, ["model_station", "model_type"]), horizon)
+    return report
+
+
+def choose_station_model_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station: the errors of its best ridge and lasso models, and which type was stored."""
+    registry = new_shared_folder(spark, "registry")
+    return choose_station_models(spark, read_readings(spark, tables_dir), registry).select(
+        "estacion", "status", "n_samples", "alpha_ridge", "rmse_ridge", "alpha_lasso", "rmse_lasso", "model_type"
+    )
+
+
+def refit_stations(spark: SparkSession, readings: DataFrame, registry: str, horizon: int = DEFAULT_HORIZON) -> DataFrame:
+    """Refit each station's ridge model on all its feature rows, publish it, and forecast from its last complete reading."""
+    complete = materialize(build_features(readings, horizon, by="estacion", require_target=False))
+    summary, terms = station_search(complete.where(F.col("y_target").isNotNull()), stations=station_names(readings), refit=True)
+    summary = materialize(summary)
+    trained = summary.where(F.col("status") == "ok").select(
+        F.lit("station").alias("scope"), "estacion", F.lit("ridge").alias("model_type"), F.col("best_alpha").alias("alpha")
+    )
+    publish_trained(spark, registry, trained, terms, horizon)
+    models, stored = read_registry(spark, registry)
+    # Stations that were not trained this time may still have an older model: it gives no forecast here.
+    current = current_station_models(models, horizon).join(trained.select("estacion"), "estacion", "left_semi")
+    last = complete.groupBy("estacion").agg(F.max(F.struct("pos", "fecha", *FEATURES)).alias("_last")).select("estacion", "_last.*")
+    forecasts = score_with_models(last.join(trained.select("estacion"), "estacion", "left_semi"), current, stored, ["estacion"])
+    return summary.join(forecasts.select("estacion", "pos", "fecha", "pred"), "estacion", "left")
+
+
+def refit_stations_and_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station: its refitted model's penalty and the flow expected after its last complete reading."""
+    forecasts = refit_stations(spark, read_readings(spark, tables_dir), new_shared_folder(spark, "registry"))
+    return forecasts.select("estacion", "status", "n_samples", "best_alpha", "pos", "fecha", "pred")
+
+
+def backtest_pooled_over_time(spark: SparkSession, tables_dir: str, model_type: str = "ridge", horizon: int = DEFAULT_HORIZON) -> DataFrame:
+    """Test the pooled model on five periods, each after all it was trained on, next to the persistence forecast."""
+    features = feature_frame(spark, tables_dir, horizon)
+    audit_targets(features)
+    order = ["fecha", "estacion", "pos"]
+    numbered = number_all(features, order, "_row")
+    total = F.lit(features.count())
+    blocks = materialize(numbered.withColumn("block", F.when(total >= CV_SPLITS + 1, block_of(F.col("_row"), total))).drop("_row"))
+    moments = block_moments(blocks)
+    alphas = RIDGE_ALPHAS if model_type == "ridge" else LASSO_ALPHAS
+    scores = materialize(pooled_fold_scores(spark, blocks, moments, model_type, alphas))
+    best = mark_best(cv_means(scores, ["alpha"])).where("best").select("alpha")
+
+    fold = (F.col("block") - 1).cast("int").alias("fold")
+    per_station = blocks.where(F.col("block").isNotNull()).groupBy("estacion", "block").agg(
+        F.count("*").alias("n"), F.min("fecha").alias("first"), F.max("fecha").alias("last")
+    )
+    # A row per station and block: a station is new to a fold when no earlier block holds it.
+    earlier = F.min("block").over(Window.partitionBy("estacion"))
+    periods = per_station.withColumn("_unseen", F.when(earlier == F.col("block"), F.col("n")).otherwise(0)).groupBy("block").agg(
+        F.sum("n").alias("n_test"), F.min("first").alias("first_fecha"), F.max("last").alias("last_fecha"), F.sum("_unseen").alias("n_unseen")
+    )
+    n_train = F.sum("n_test").over(Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
+    periods = periods.withColumn("n_train", n_train).where("block >= 1").withColumn("fold", fold)
+
+    naive = persistence_forecast(features, horizon).join(blocks.where("block >= 1").select("estacion", "pos", fold), ["estacion", "pos"])
+    error = F.col("real") - F.col("pred")
+    baseline = naive.groupBy("fold").agg(F.count("*").alias("n_baseline"), F.sqrt(F.avg(error * error)).alias("rmse_baseline"))
+    return (
+        periods.join(scores.join(F.broadcast(best), "alpha"), "fold")
+        .join(baseline, "fold", "left")
+        .select(
+            "fold", "alpha", "n_train", "n_test", "first_fecha", "last_fecha", "n_unseen", "r2", "rmse",
+            F.coalesce("n_baseline", F.lit(0)).cast("long").alias("n_baseline"), "rmse_baseline",
+        )
+    )
+
+
 def holdout_fit_and_evaluate(spark: SparkSession, tables_dir: str, days: int = HOLDOUT_DAYS, horizon: int = DEFAULT_HORIZON) -> DataFrame:
     """Fit the pooled ridge on data before each station's cut and score the holdout window."""
     readings = read_readings(spark, tables_dir)
