@@ -25,6 +25,8 @@ F_IDX = {c: i for i, c in enumerate(FEATURES)}
 T = D - 1  # index of the target in the moment vectors
 STATION_IDX = [F_IDX[c] for c in STATION_FEATURES]
 EPS = np.finfo(np.float64).eps
+#: Largest distance of a lasso fit's objective from its minimum, relative to it.
+LASSO_GAP = 1e-8
 
 
 def is_constant(var: np.ndarray, mean: np.ndarray, n: float) -> np.ndarray:
@@ -164,90 +166,98 @@ def lasso_objective(design: Design, coef: np.ndarray, alpha: float) -> float:
     return 0.5 * quad / design.n + alpha * np.abs(coef).sum()
 
 
-def _kkt_ok(design: Design, coef: np.ndarray, alpha: float, tol: float) -> bool:
-    grad = (design.rhs - design.gram @ coef) / design.n
-    active = coef != 0
-    ok_active = np.all(np.abs(grad[active] - alpha * np.sign(coef[active])) <= tol * max(alpha, 1e-12) + 1e-12)
-    ok_inactive = np.all(np.abs(grad[~active]) <= alpha * (1 + tol) + 1e-12)
-    return bool(ok_active and ok_inactive)
+def duality_gap(design: Design, coef: np.ndarray, alpha: float) -> float:
+    """A bound on how far the objective at ``coef`` lies above its minimum."""
+    q, a = design.rhs / design.n, design.gram / design.n
+    steepest = np.abs(q - a @ coef).max(initial=0.0)
+    shrink = min(1.0, alpha / steepest) if steepest else 1.0
+    residual = design.t_var - 2.0 * coef @ q + coef @ a @ coef
+    dual = shrink * (design.t_var - coef @ q) - 0.5 * shrink**2 * residual
+    return lasso_objective(design, coef, alpha) - dual
+
+
+def distinct_columns(gram: np.ndarray) -> np.ndarray:
+    """Columns that vary and repeat no earlier one, up to sign.
+
+    A repeat, such as a mean beside the sum over the same rows, cannot lower the lasso's objective.
+    """
+    diag = np.diag(gram)
+    same_length = np.abs(diag[:, None] - diag) <= 1e-13 * diag
+    repeats = same_length & (np.abs(gram) >= (1 - 1e-13) * diag) & (diag > 0)
+    return np.flatnonzero((diag > 0) & ~np.triu(repeats, 1).any(axis=0))
 
 
 def lasso_fit(
     design: Design,
     alpha: float,
     start: np.ndarray | None = None,
-    max_sweeps: int = LASSO_MAX_ITER,
-    tol: float = 1e-9,
+    max_steps: int = LASSO_MAX_ITER,
+    tol: float = LASSO_GAP,
 ) -> np.ndarray:
     """Lasso coefficients: minimizes (1/2n) |t_c - Z b|^2 + alpha * |b|_1.
 
-    Each round runs one cyclic coordinate-descent sweep over the Gram matrix,
-    which adds and drops coordinates, then refines exactly on the resulting
-    active set: the stationarity equations with fixed signs are solved
-    (least-norm, as the design is singular) and the step is cut back to the
-    first sign change when that lowers the objective (a feature-sign step).
-    The fit ends when every optimality condition holds.
+    A sweep of coordinate descent proposes the columns in use; a feature-sign search then finishes exactly.  It
+    solves for the columns in use with their signs fixed, goes back to the best point where one crosses zero, and
+    takes in the column with the steepest gradient once the others have settled.  The fit ends when the duality
+    gap proves the objective to be within ``tol`` of its minimum, relatively.
     """
-    a = design.gram / design.n
-    q = design.rhs / design.n
-    p = len(q)
-    b = np.zeros(p) if start is None else start.copy()
-    diag = np.diag(a).copy()
-    live = np.flatnonzero(diag > 0)
-    b[diag <= 0] = 0.0
-    for _ in range(max_sweeps):
-        ab = a @ b
-        for j in live:
-            old = b[j]
-            g = q[j] - ab[j] + diag[j] * old
-            new = _soft(g, alpha) / diag[j]
-            if new != old:
-                ab += (new - old) * a[j]
-                b[j] = new
-        b = _refine_on_support(a, q, b, alpha)
-        if _kkt_ok(design, b, alpha, 1e-7):
-            return b
-    raise ArithmeticError(f"the lasso did not converge in {max_sweeps} sweeps at penalty {alpha}")
-
-
-def _objective(a: np.ndarray, q: np.ndarray, b: np.ndarray, alpha: float) -> float:
-    return 0.5 * b @ a @ b - q @ b + alpha * np.abs(b).sum()
-
-
-def _refine_on_support(a: np.ndarray, q: np.ndarray, b: np.ndarray, alpha: float, steps: int = 100) -> np.ndarray:
-    """Feature-sign steps on the current support until the signs settle."""
-    b = b.copy()
-    for _ in range(steps):
-        act = np.flatnonzero(b != 0)
-        if not act.size:
-            return b
-        sign = np.sign(b[act])
-        sub = a[np.ix_(act, act)]
-        target, *_ = np.linalg.lstsq(sub, q[act] - alpha * sign, rcond=None)
-        step = target - b[act]
-        crossing = (np.sign(target) != sign) & (step != 0)
-        if not crossing.any():
-            trial = b.copy()
-            trial[act] = target
-            if _objective(a, q, trial, alpha) <= _objective(a, q, b, alpha) + 1e-18:
-                return trial
-            return b
-        # Candidate points: the full step and every zero crossing along it.
-        ts = np.concatenate([(-b[act][crossing] / step[crossing]), [1.0]])
-        best, best_val = b, _objective(a, q, b, alpha)
-        for t in np.unique(np.clip(ts, 0.0, 1.0)):
-            cand = b.copy()
-            cand[act] = b[act] + t * step
-            cand[act[np.abs(cand[act]) <= 1e-15 * (1 + np.abs(b[act]))]] = 0.0
-            crossed = act[(np.sign(cand[act]) != sign) & (cand[act] != 0)]
-            cand[crossed] = 0.0
-            val = _objective(a, q, cand, alpha)
-            if val < best_val - 1e-18:
-                best, best_val = cand, val
-        if best is b:
-            return b
-        b = best
-    return b
+    a, q = design.gram / design.n, design.rhs / design.n
+    live = distinct_columns(a)
+    b = np.zeros(len(q))
+    if start is not None:
+        b[live] = start[live]
+    slope = q - a @ b
+    for j in live:
+        new = _soft(slope[j] + a[j, j] * b[j], alpha) / a[j, j]
+        if new != b[j]:
+            slope -= (new - b[j]) * a[j]
+            b[j] = new
+    stuck = False
+    for _ in range(max_steps):
+        slope, sign = q - a @ b, np.sign(b)
+        used = b != 0
+        if stuck or np.all(np.abs(slope[used] - alpha * sign[used]) <= 1e-9 * alpha):
+            # Below the last term the gap is rounding error of the target's variance.
+            if duality_gap(design, b, alpha) <= tol * lasso_objective(design, b, alpha) + 1e-14 * design.t_var:
+                return b
+            unused = live[~used[live]]
+            if not unused.size:
+                break
+            steepest = unused[np.argmax(np.abs(slope[unused]))]
+            used[steepest], sign[steepest] = True, np.sign(slope[steepest])
+        moved = _sign_step(a, q, b, np.flatnonzero(used), sign, alpha)
+        stuck = moved is None
+        b = b if stuck else moved
+    raise ArithmeticError(f"the lasso did not converge in {max_steps} steps at penalty {alpha}")
+
+
+def _sign_step(a: np.ndarray, q: np.ndarray, b: np.ndarray, used: np.ndarray, sign: np.ndarray, alpha: float) -> np.ndarray | None:
+    """The best point towards the solution for the used columns and their signs; None when nothing is gained."""
+    sub, wanted = a[np.ix_(used, used)], q[used] - alpha * sign[used]
+    target, *_ = np.linalg.lstsq(sub, wanted, rcond=1e-12)
+    rest = wanted - sub @ target
+    # Dependent columns may have no solution: along the rest the objective falls until a coefficient is zero.
+    open_ended = np.abs(rest).max(initial=0.0) > 1e-8 * alpha
+    step = rest if open_ended else target - b[used]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        crossings = -b[used] / step
+    reached = np.isfinite(crossings) & (crossings > 0) & (open_ended | (crossings < 1))
+    lengths = np.append(crossings[reached], [] if open_ended else [1.0])
+    if not lengths.size:
+        return None
+    points = b[used] + lengths[:, None] * step
+    points[np.abs(crossings - lengths[:, None]) <= 1e-14 * lengths[:, None]] = 0.0
+    # Change of the objective; columns not in use are zero throughout.
+    change = points - b[used]
+    slope = sub @ b[used] - q[used]
+    gains = change @ slope + 0.5 * np.einsum("ij,jk,ik->i", change, sub, change, optimize=True)
+    gains += alpha * (np.abs(points).sum(axis=1) - np.abs(b[used]).sum())
+    best = int(np.argmin(gains))
+    if gains[best] >= 0:
+        return None
+    out = b.copy()
+    out[used] = points[best]
+    return out
 
 
 def effective(design: Design, coef: np.ndarray) -> tuple[float, np.ndarray]:
