@@ -32,10 +32,13 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest id."""
-    groups = near_duplicates.near_duplicates(docs)
-    others = materialize(groups.where("NOT kept").select("doc_id").distinct())
-    return docs.join(others.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
+    """One row of each near-duplicate group, the one with the smallest doc_id; ids may be null or repeated."""
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("document")))
+    groups = near_duplicates.near_duplicates(rows.select(F.col("row").alias("doc_id"), "document.text"))
+    members = groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "document.doc_id"), "row")
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row")).alias("first")
+    kept = materialize(members.groupBy("component_id").agg(first).select("first.row"))
+    return rows.join(kept.hint("shuffle_hash"), "row", "left_semi").select("document.*")
 
 
 def sanitise_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
