@@ -53,9 +53,11 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     """The pieces of all documents with their token ids, and each one's place in a training sequence."""
     tokenizer = (Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json").read_text()
     # The texts are read once; the ids are what the packed sequences are made of.
-    pieces = materialize(packing.tokenized_pieces(docs, tokenizer, SEQUENCE_TOKENS, end_id=0))
-    places = packing.pack_pieces(pieces.select("doc_id", "piece", "length"), SEQUENCE_TOKENS).drop("length")
-    return pieces.join(places.hint("shuffle_hash"), ["doc_id", "piece"])
+    # A doc_id may be null or repeated, so each stored piece has a key of its own.
+    pieces = packing.tokenized_pieces(docs, tokenizer, SEQUENCE_TOKENS, end_id=0)
+    pieces = materialize(pieces.withColumn("key", F.monotonically_increasing_id()))
+    places = packing.pack_pieces(pieces.select("key", "length"), SEQUENCE_TOKENS).drop("length")
+    return pieces.join(places.hint("shuffle_hash"), "key").select("doc_id", "piece", "start", "length", "ids", "sequence_id", "offset")
 
 
 STAGES = [
