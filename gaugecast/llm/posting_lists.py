@@ -4,8 +4,8 @@ List centres are fitted on a bounded sample, halved again and again at the
 median so that every list gets an equal share.  Any vector's nearest centres are
 found by walking an in-memory graph that links each centre to its neighbours.
 All vectors are indexed: one that lies near a boundary is written to several
-lists.  A query reads the lists whose centres are at most ``reach`` times as far
-as the nearest one, and the distances to the vectors in them are exact.
+lists.  A query reads a share of all lists, those with the nearest centres, so
+that recall holds as lists are added; the distances to the vectors in them are exact.
 
 A list that many rows fall into is cut into parts of a fixed size, each searched
 by a task of its own.
@@ -99,6 +99,21 @@ def assign(centres: Centres, width: int, reach: float, rows_at_once: int = 1024)
     return lists
 
 
+def assign_share(centres: Centres, least: int, share: float, rows_at_once: int = 1024) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Adds to each vector the ``share`` of all lists whose centres are nearest, ``least`` at least."""
+    squares = (centres.points**2).sum(1)
+    count = min(len(squares), max(least, int(np.ceil(share * len(squares)))))
+
+    def lists(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for at in range(0, len(frame), rows_at_once):
+                part = frame.iloc[at : at + rows_at_once]
+                distance = squares - 2 * np.stack(part["vector"].to_numpy()) @ centres.points.T
+                yield part.assign(lists=list(np.argpartition(distance, count - 1, axis=1)[:, :count]))
+
+    return lists
+
+
 def search_list(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
     def search(rows: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -125,7 +140,7 @@ def nearest_neighbours(
     copies: int = 8,
     boundary: float = 1.1,
     probes: int = 128,
-    reach: float = 1.2,
+    share: float = 0.25,
     part_rows: int = 4096,
 ) -> DataFrame:
     """Each query's ``k`` nearest vectors found, by Euclidean distance: ``query_id, rank, id, distance``.
@@ -138,7 +153,7 @@ def nearest_neighbours(
     ``list_rows`` is the aimed size of a list, up to ``max_lists`` lists; centres
     are fitted on at most ``sample_rows`` vectors.  A vector is in up to ``copies``
     lists within ``boundary`` times its nearest centre's distance; a query reads
-    up to ``probes`` lists within ``reach`` times its own.
+    the nearest ``share`` of all lists, and ``probes`` lists at least.
     """
     id_type = dict(vectors.dtypes)["id"]
     size, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
@@ -152,7 +167,7 @@ def nearest_neighbours(
     centres = fit_centres(np.stack(sample.to_numpy()), min(max_lists, -(-size // list_rows)))
     schema = f"id {id_type}, vector array<double>, lists array<long>"
     posted = materialize(vectors.mapInPandas(assign(centres, copies, boundary), schema)).select("id", "vector", F.explode("lists").alias("list"))
-    asked = queries.mapInPandas(assign(centres, probes, reach), schema).select("id", "vector", F.explode("lists").alias("list"))
+    asked = queries.mapInPandas(assign_share(centres, probes, share), schema).select("id", "vector", F.explode("lists").alias("list"))
     parts = posted.groupBy("list").agg(F.ceil(F.count("*") / part_rows).cast("int").alias("parts"))
     posted = posted.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
     asked = asked.join(parts, "list").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts").cast("long") - 1)))
