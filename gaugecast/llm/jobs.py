@@ -52,7 +52,7 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encode_documents_with_dropout(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Every document's ids under merge-dropout, and whether they decode to its text: ``doc_id, variant, ids, n_tokens, restored``."""
+    """Every document's ids under merge-dropout, and whether they decode to its text: ``doc_id, ids, restored, n_tokens``."""
     model = tokenizer_file("piece_bpe_32k.model", tokenizer_dir).read_bytes()
     docs = read_table(spark, tables_dir, "documents")
     return merge_dropout.encode_with_dropout(docs, model, check=True).withColumn("n_tokens", F.size("ids"))

@@ -1,28 +1,44 @@
 """Subword encoding with seeded merge-dropout, and decoding, for merge-type vocabularies.
 
 A word's symbols are merged in the order of an agenda: the best-ranked pair
-first.  With dropout, each candidate merge that comes up is skipped if a hash
-keyed by the seed falls below the dropout rate, so a seed gives one segmentation,
-another seed a different one, and all of them decode to the same text.
+first.  With dropout, each candidate merge that comes up is skipped at the dropout
+rate, drawn anew for every word of every document from a hash of the seed, the
+document and the word's place in it.  So a seed gives one segmentation, another
+seed a different one, and all of them decode to the same text.
+
+What is drawn is how many candidates pass before the next one is skipped.  Most
+words lose no merge or one, so the ids that follow from a word and the numbers of
+its skipped candidates are remembered, and only the draws are made for each word.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from heapq import heapify, heappop, heappush
+from itertools import accumulate, chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from gaugecast.llm.token_ids import MEMO_WORDS, WordEncoder, gathered, spaced_words, worker_store
+from gaugecast.llm.near_duplicates import mixed
+from gaugecast.llm.token_ids import MEMO_WORDS, gathered, joined, spaced_words, worker_store
 
 SPACE = "▁"
 #: In place of a part that was merged away, or a character that must not merge; no piece has it.
 GONE = "\0"
+#: Longer words seldom lose the same merges twice: each one is cut anew.
+LONG_WORD = 32
+#: Segmentations remembered in a Python worker; each takes more room than a word alone.
+MEMO_SEGMENTS = MEMO_WORDS // 2
+#: Above the number of any candidate, and any rank.
+NEVER = 1 << 31
+ODD_WORDS = re.compile(" *[^ ]+| +")
 
 
 class Vocabulary:
@@ -50,20 +66,37 @@ class Vocabulary:
         return gathered(self.bytes, self.starts[ids], self.lengths[ids]).tobytes()
 
 
-def keyed_draw(key: int, number: int) -> int:
-    """A number below 2**32 that depends on both."""
-    x = (key ^ number) * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF
-    return (x ^ x >> 29) * 0xBF58476D1CE4E5B9 >> 32 & 0xFFFFFFFF
-
-
-def segment(word: str, vocabulary: Vocabulary, dropout: float, key: int) -> list[int]:
-    """The ids of a word whose spaces are written as spaces.
-
-    A character outside the vocabulary, and a literal U+2581, becomes its bytes.
-    """
-    rank, below = vocabulary.rank.get, int(dropout * 2**32)
-    parts = list(word.replace(SPACE, GONE).replace(" ", SPACE))
-    size = len(parts)
+def passed(keys: np.ndarray, number: int | np.ndarray, dropout: float) -> np.ndarray:
+    """How many candidates pass before the next is skipped, for the ``number``-th draw of each key."""
+    if not dropout:
+        return np.full(np.broadcast(keys, number).shape, NEVER)
+    bits = mixed(keys + np.asarray(number, np.uint64) * np.uint64(0xD1342543DE82EF95)) >> np.uint64(11)
+    with np.errstate(divide="ignore"):
+        return np.minimum(np.log((bits + 0.5) / 2**53) / np.log1p(-dropout), NEVER).astype(np.int64)
+
+
+def merged_by_scan(parts: list[str], rank: Callable[..., int], skips: Iterator[int]) -> tuple[list[str], int]:
+    """What is left of a short word's parts after its merges, and how many candidates came up."""
+    ranks = [rank(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+    number, skip = 0, next(skips)
+    while ranks and (best := min(ranks)) < NEVER:
+        at = ranks.index(best)
+        number += 1
+        if number > skip:
+            ranks[at], skip = NEVER, next(skips)
+            continue
+        parts[at] += parts.pop(at + 1)
+        del ranks[at]
+        if at < len(ranks):
+            ranks[at] = rank(parts[at] + parts[at + 1], NEVER)
+        if at:
+            ranks[at - 1] = rank(parts[at - 1] + parts[at], NEVER)
+    return parts, number
+
+
+def merged_by_agenda(parts: list[str], rank: Callable[..., int], skips: Iterator[int]) -> tuple[list[str], int]:
+    """The same for a word of any length, in time that grows little faster than the word."""
+    size, number, skip = len(parts), 0, next(skips)
     after, before = list(range(1, size + 1)), list(range(-1, size - 1))
     # A candidate merge is its rank and, below that, the place of its left part.
     agenda = [r << 32 | i for i in range(size - 1) if (r := rank(parts[i] + parts[i + 1]))]
@@ -74,7 +107,9 @@ def segment(word: str, vocabulary: Vocabulary, dropout: float, key: int) -> list
         right = after[left]
         if right >= size or rank(merged := parts[left] + parts[right]) != candidate >> 32:
             continue
-        if below and keyed_draw(key, candidate) < below:
+        number += 1
+        if number > skip:
+            skip = next(skips)
             continue
         parts[left], parts[right] = merged, GONE
         after[left] = beyond = after[right]
@@ -85,56 +120,107 @@ def segment(word: str, vocabulary: Vocabulary, dropout: float, key: int) -> list
         first = before[left]
         if first >= 0 and (r := rank(parts[first] + merged)):
             heappush(agenda, r << 32 | first)
-    ids, at = [], 0
+    left, at = [], 0
     while at < size:
-        known = vocabulary.ids.get(parts[at])
-        ids += [vocabulary.byte_ids[b] for b in word[at].encode()] if known is None else [known]
+        left.append(parts[at])
         at = after[at]
-    return ids
+    return left, number
 
 
-def dropout_encoder(model: bytes, dropout: float, key: int, variants: int = 1) -> tuple[Vocabulary, WordEncoder]:
-    shared, own = worker_store(f"pieces-{hash(model)}"), worker_store(f"pieces-{hash(model)}-{dropout}-{key}")
-    if "vocabulary" not in shared:
-        shared["vocabulary"] = Vocabulary(model)
-    vocabulary = shared["vocabulary"]
-    odd_words = re.compile(" *[^ ]+| +")
+def segment(word: str, vocabulary: Vocabulary, skipped: Iterable[int] = ()) -> tuple[bytes, int]:
+    """The ids of a word whose spaces are written as spaces, and how many candidate merges came up.
 
-    def encode_words(words: list[str]) -> list[bytes]:
-        return [np.array(segment(w, vocabulary, dropout, key), np.uint32).tobytes() for w in words]
-
-    return vocabulary, WordEncoder(own, lambda texts: spaced_words(texts, odd_words), encode_words, MEMO_WORDS // variants)
-
-
-def encode_with_dropout(docs: DataFrame, model: bytes, dropout: float = 0.1, seed: int = 0, variants: int = 2, check: bool = False) -> DataFrame:
-    """``doc_id, variant, ids`` for each row of ``docs`` (doc_id, text), texts whole.
+    ``skipped`` are the numbers of the candidates to skip, rising from 0.  The
+    ids are unsigned 32-bit numbers.
+    A character outside the vocabulary, and a literal U+2581, becomes its bytes.
+    """
+    parts = list(word.replace(SPACE, GONE).replace(" ", SPACE))
+    merge = merged_by_scan if len(parts) <= LONG_WORD else merged_by_agenda
+    parts, candidates = merge(parts, vocabulary.rank.get, chain(skipped, repeat(NEVER)))
+    ids = [vocabulary.ids.get(p) for p in parts]
+    if None in ids:
+        starts = accumulate(map(len, parts), initial=0)
+        ids = [i for known, at in zip(ids, starts) for i in ([vocabulary.byte_ids[b] for b in word[at].encode()] if known is None else [known])]
+    return array("I", ids).tobytes(), candidates
+
+
+def shared_vocabulary(model: bytes) -> tuple[Vocabulary, dict]:
+    """The model's vocabulary and the segmentations remembered with it, one of each in a Python worker."""
+    store = worker_store(f"pieces-{hash(model)}")
+    if "vocabulary" not in store:
+        store["vocabulary"], store["memo"] = Vocabulary(model), {}
+    return store["vocabulary"], store["memo"]
+
+
+def encode_texts(texts: pa.Array, keys: np.ndarray, model: bytes, dropout: float) -> list[np.ndarray]:
+    """The ids of each text, its draws made from its key (unsigned 64-bit)."""
+    vocabulary, memo = shared_vocabulary(model)
+    words, position = spaced_words(texts, ODD_WORDS)
+    counts = pc.list_value_length(words).to_numpy(zero_copy_only=False)
+    coded = words.flatten().dictionary_encode()
+    distinct = coded.dictionary.to_pylist()
+    place = np.arange(len(coded)) - np.repeat(np.cumsum(counts) - counts, counts)
+    keys = mixed(np.repeat(keys[np.argsort(position)], counts) + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+
+    def remembered(case: tuple[str, tuple[int, ...]]) -> tuple[bytes, int]:
+        if case not in memo:
+            if len(memo) >= MEMO_SEGMENTS:
+                memo.clear()
+            memo[case] = segment(case[0], vocabulary, case[1])
+        return memo[case]
+
+    # A case is a word and the candidates skipped in it; each occurrence moves on from case to case.
+    long = np.fromiter((len(w) > LONG_WORD for w in distinct), bool, len(distinct))
+    cases = [(w, ()) for w in distinct]
+    found = [(b"", 0) if one_by_one else remembered(c) for c, one_by_one in zip(cases, long)]
+    case = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
+    for at in np.flatnonzero(long[case]).tolist():
+        word = distinct[case[at]]
+        # Fewer than three candidates a character come up.
+        draws = passed(keys[at], np.arange(3 * len(word)), dropout)
+        found.append(segment(word, vocabulary, (np.cumsum(draws + 1) - 1).tolist()))
+        case[at] = len(found) - 1
+    cases += [("", ())] * (len(found) - len(cases))
+    waiting, start, draw = np.flatnonzero(~long[coded.indices.to_numpy(zero_copy_only=False)]), 0, 0
+    while len(waiting):
+        skip = start + passed(keys[waiting], draw, dropout)
+        hit = skip < np.array([n for _, n in found])[case[waiting]]
+        waiting, skip = waiting[hit], skip[hit]
+        new, which = np.unique(case[waiting] << 32 | skip, return_inverse=True)
+        case[waiting] = len(cases) + which
+        cases += [(cases[c >> 32][0], (*cases[c >> 32][1], c & 0xFFFFFFFF)) for c in new.tolist()]
+        found += map(remembered, cases[len(found) :])
+        start, draw = skip + 1, draw + 1
+    parts = joined([ids for ids, _ in found], case, counts)
+    return [parts[p] for p in position]
+
+
+def encode_with_dropout(docs: DataFrame, model: bytes, dropout: float = 0.1, seed: int = 0, check: bool = False) -> DataFrame:
+    """``doc_id, ids`` for each row of ``docs`` (doc_id, text), texts whole.
 
     With ``check``, a column ``restored`` tells whether the ids decode to the text.
 
-    ``model`` is the content of a SentencePiece model file.  A document draws one
-    of ``variants`` keys from the seed and its id, so a word is cut differently in
-    different documents and, with another seed, in another pass.  A null text is
-    encoded like an empty one, without ids; repeated rows are encoded alike.
+    ``model`` is the content of a SentencePiece model file.  Every word is cut by
+    draws of its own, which depend on the seed, the document's id and text, and the
+    word's place.  A null text is encoded like an empty one, without ids; repeated
+    rows are encoded alike.
     """
-    variant = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(variants)).cast("int").alias("variant")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, _ = shared_vocabulary(model)
         for batch in batches:
-            drawn = batch["variant"].to_numpy(zero_copy_only=False)
-            for v in np.unique(drawn):
-                part = batch.filter(pa.array(drawn == v))
-                vocabulary, encoder = dropout_encoder(model, dropout, keyed_draw(seed, int(v) + 1), variants)
-                ids = encoder(part["text"])
-                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-                flat = pa.array(np.concatenate(ids).astype(np.int32))
-                columns = {"doc_id": part["doc_id"], "variant": part["variant"], "ids": pa.ListArray.from_arrays(ends, flat)}
-                if check:
-                    columns["restored"] = pa.array([vocabulary.decode(i) == t.encode() for i, t in zip(ids, part["text"].to_pylist())])
-                yield pa.RecordBatch.from_pydict(columns)
+            ids = encode_texts(batch["text"], batch["key"].to_numpy().view(np.uint64), model, dropout)
+            ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+            flat = pa.array(np.concatenate([np.empty(0, np.uint32), *ids]).astype(np.int32))
+            columns = {"doc_id": batch["doc_id"], "ids": pa.ListArray.from_arrays(ends, flat)}
+            if check:
+                columns["restored"] = pa.array([vocabulary.decode(i) == t.encode() for i, t in zip(ids, batch["text"].to_pylist())], pa.bool_())
+            yield pa.RecordBatch.from_pydict(columns)
 
     # Such models write a space before the first word; decoding takes it away.
-    rows = docs.select("doc_id", variant, F.when(F.length("text") > 0, F.concat(F.lit(" "), "text")).otherwise("").alias("text"))
-    schema = f"doc_id {dict(docs.dtypes)['doc_id']}, variant int, ids array<int>" + ", restored boolean" * check
+    text = F.when(F.length("text") > 0, F.concat(F.lit(" "), "text")).otherwise("").alias("text")
+    rows = docs.select("doc_id", F.xxhash64(F.lit(seed), "doc_id", "text").alias("key"), text)
+    schema = f"doc_id {dict(docs.dtypes)['doc_id']}, ids array<int>" + ", restored boolean" * check
     return rows.mapInArrow(encode, schema)
 
 
@@ -142,7 +228,7 @@ def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
     """``encoded`` with ``text``, decoded from its ``ids``; null ids give a null text."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, _ = dropout_encoder(model, 0.0, 0)
+        vocabulary, _ = shared_vocabulary(model)
         for batch in batches:
             column = batch["ids"]
             flat, ends = column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()

@@ -37,6 +37,14 @@ def gathered(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
     return values[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1])]
 
 
+def joined(ids: list[bytes], codes: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """The ids of texts with ``counts`` words each, a word's ids being those that its code numbers."""
+    lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+    flat = gathered(np.frombuffer(b"".join(ids), np.uint32), (np.cumsum(lengths) - lengths)[codes], lengths[codes])
+    ends = np.concatenate([[0], np.cumsum(lengths[codes])])[np.concatenate([[0], np.cumsum(counts)])]
+    return [flat[a:b] for a, b in zip(ends, ends[1:])]
+
+
 def spaced_words(texts: pa.Array, odd_words: re.Pattern) -> tuple[pa.Array, np.ndarray]:
     """Each text cut before its spaces (a list of words), and the texts' positions in the result.
 
@@ -66,12 +74,7 @@ class WordEncoder:
             self.memo.clear()
             new = distinct
         self.memo.update(zip(new, self.encode_words(new)))
-        ids = [self.memo[w] for w in distinct]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        codes = coded.indices.to_numpy(zero_copy_only=False)
-        flat = gathered(np.frombuffer(b"".join(ids), np.uint32), (np.cumsum(lengths) - lengths)[codes], lengths[codes])
-        ends = np.concatenate([[0], np.cumsum(lengths[codes])])[np.concatenate([[0], np.cumsum(counts)])]
-        parts = [flat[a:b] for a, b in zip(ends, ends[1:])]
+        parts = joined([self.memo[w] for w in distinct], coded.indices.to_numpy(zero_copy_only=False), counts)
         return [parts[p] for p in position]
 
 

@@ -55,6 +55,26 @@ def test_dropout_varies_with_the_seed_and_decodes_to_the_text(frame):
     assert merge_dropout.encode_with_dropout(docs.limit(0), model).count() == 0
 
 
+def test_dropout_is_drawn_for_every_word_of_every_document(monkeypatch, frame):
+    model, word = (FOLDER / "piece_bpe_32k.model").read_bytes(), " measurement"
+    docs = frame(rows([(word * 2000).strip()] * 2), DOCS)
+    ids = [np.array(r["ids"], np.uint32) for r in merge_dropout.encode_with_dropout(docs, model).collect()]
+    assert ids[0].tolist() != ids[1].tolist()
+    vocabulary, _ = merge_dropout.shared_vocabulary(model)
+    whole, candidates = merge_dropout.segment(word, vocabulary)
+    for own in ids:
+        first = [i for i in range(len(own)) if vocabulary.decode(own[i : i + 1]).startswith(b" ")]
+        cuts = [tuple(part.tolist()) for part in np.split(own, first[1:])]
+        assert len(cuts) == 2000 and len(set(cuts)) > 10
+        undropped = cuts.count(tuple(np.frombuffer(whole, np.uint32).tolist())) / 2000
+        assert undropped >= 0.9**candidates - 0.05
+    texts = pa.array([f" {t}" for t in TEXTS])
+    keys = np.arange(len(texts), dtype=np.uint64)
+    remembered = merge_dropout.encode_texts(texts, keys, model, 0.3)
+    monkeypatch.setattr(merge_dropout, "LONG_WORD", 0)  # every word is cut anew
+    assert [i.tolist() for i in remembered] == [i.tolist() for i in merge_dropout.encode_texts(texts, keys, model, 0.3)]
+
+
 def test_pieces_cover_documents_and_fill_sequences_without_gaps(frame):
     definition, capacity = (FOLDER / "byte_bpe_50k.json").read_text(), 64
     texts = [*TEXTS, *(" ".join(["word"] * n) for n in range(1, 150)), None]
