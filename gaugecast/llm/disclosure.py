@@ -4,7 +4,7 @@ Patterns find e-mail addresses, IP addresses, card and phone numbers.  Removing
 them is not enough where the words around them give them away.  How strongly a
 term reveals an entity is measured over the corpus: their pointwise mutual
 information as a share of the entity's information content, from the numbers of
-documents that hold the entity, the term, and both next to each other.  In
+documents that hold the entity, the term, and both, wherever they stand.  In
 documents with the entity, terms above one threshold are generalised and terms
 above a second one removed.
 """
@@ -79,24 +79,36 @@ def described(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
 
 
+def surroundings(text: Column, span: Column, reach: int) -> Column:
+    """The words within ``reach`` characters of a span, without those that the limit cuts through."""
+    start, end = span["start"], span["end"]
+    # One character more than the reach tells whether a word goes on beyond it.
+    before = text.substr(F.greatest(start - reach - 1, F.lit(0)) + 1, F.least(start, F.lit(reach + 1)))
+    after = text.substr(end + 1, F.lit(reach + 1))
+    before = F.when(start > reach, F.regexp_replace(before, r"^\S+", "")).otherwise(before)
+    after = F.when(F.length(after) > reach, F.regexp_replace(after, r"\S++$", "")).otherwise(after)
+    return F.lower(F.concat_ws(" ", F.trim(before), F.trim(after)))
+
+
 def revealing_terms(found: DataFrame, reach: int, support: int, generalise: float, remove: float) -> DataFrame:
     """``doc_id, generalised, removed``: the terms that disclose a document's entities; of ``found`` (doc_id, text, spans)."""
     total = found.count()
-    mentions = found.where("size(spans) > 0").select("doc_id", "text", F.explode("spans").alias("span"))
-    start, end = F.col("span.start"), F.col("span.end")
-    before = F.regexp_replace(F.col("text").substr(F.greatest(start - reach, F.lit(0)) + 1, F.least(start, F.lit(reach))), r"^\S*\s", "")
-    after = F.regexp_replace(F.col("text").substr(end + 1, F.lit(reach)), r"\s\S*$", "")
-    context = F.lower(F.concat_ws(" ", before, after))
-    mentions = materialize(mentions.select("doc_id", F.lower(F.col("text").substr(start + 1, end - start)).alias("entity"), context.alias("context")))
-
-    term = F.explode(F.array_distinct(F.regexp_extract_all("context", F.lit(TERM), F.lit(0)))).alias("term")
-    near = mentions.select("entity", "doc_id", F.xxhash64("context").alias("context_id"), term)
-    both = near.groupBy("entity", "term").agg(F.countDistinct("doc_id").alias("both"), F.countDistinct("context_id").alias("contexts"))
+    outside = F.lower(replaced(F.col("text"), F.col("spans"), F.array_repeat(F.lit(" "), len(KINDS))))
+    terms = F.array_distinct(F.regexp_extract_all(outside, F.lit(TERM), F.lit(0))).alias("terms")
+    entity = lambda s: F.lower(F.col("text").substr(s["start"] + 1, s["end"] - s["start"]))
+    seen = F.transform("spans", lambda s: F.struct(entity(s).alias("entity"), F.xxhash64(surroundings(F.col("text"), s, reach)).alias("context_id")))
+    # An entity counts once a document, with the surroundings of one mention.
+    once = F.filter("seen", lambda m, i: (i == 0) | (F.get("seen", i - 1)["entity"] != m["entity"]))
+    mentions = found.where("size(spans) > 0").select("doc_id", terms, F.array_sort(seen).alias("seen"))
+    mentions = materialize(mentions.select("doc_id", "terms", F.explode(once).alias("mention")).select("doc_id", "mention.*", "terms"))
+
+    with_entity = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"), F.countDistinct("context_id").alias("contexts"))
+    with_entity = materialize(with_entity.where(F.col("contexts") >= support).drop("contexts"))
+    near = mentions.join(with_entity, "entity", "left_semi").select("entity", "context_id", F.explode("terms").alias("term"))
+    both = near.groupBy("entity", "term").agg(F.count("*").alias("both"), F.countDistinct("context_id").alias("contexts"))
     both = materialize(both.where(F.col("contexts") >= support))
 
-    words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term")
-    with_term = found.select(words).join(both.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("with_term"))
-    with_entity = mentions.groupBy("entity").agg(F.countDistinct("doc_id").alias("with_entity"))
+    with_term = found.select(F.explode(terms).alias("term")).join(both.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("with_term"))
     information = F.log(F.lit(total) / F.col("with_entity"))
     mutual = F.log(F.lit(total) * F.col("both") / F.col("with_entity") / F.col("with_term"))
     revealing = both.join(with_term, "term").join(with_entity, "entity").where(information > 0).withColumn("disclosure", mutual / information)
@@ -110,10 +122,11 @@ def find_personal_data(docs: DataFrame, reach: int = 60, support: int = 3, gener
     """``docs`` (doc_id, text and columns of other names) with ``base`` and ``spans``, arrays of (start, kind, end).
 
     ``base`` holds the personal data itself, ``spans`` also the revealing terms.
-    ``reach`` is how many characters around an entity count as next to it;
-    a term needs ``support`` different surroundings of the entity to be judged.
+    Terms are judged wherever they stand in a document with the entity, if the
+    entity has ``support`` different surroundings in those documents, ``reach``
+    characters on either side; so copies of one passage are no evidence.
     A null text is empty.  Rows without a doc_id get their base spans alone; rows
-    that share one count as one document.
+    that share one are counted each and get each other's terms.
     """
     found = docs.withColumn("text", F.coalesce("text", F.lit(""))).withColumn("base", base_spans(F.col("text")))
     terms = materialize(revealing_terms(found.select("doc_id", "text", F.col("base").alias("spans")), reach, support, generalise, remove))
@@ -127,9 +140,8 @@ def find_personal_data(docs: DataFrame, reach: int = 60, support: int = 3, gener
     return found.withColumn("spans", F.array_sort(F.concat("base", *added))).drop("generalised", "removed")
 
 
-def sanitised(text: Column, spans: Column) -> Column:
-    """The text with each span's content replaced by its kind in brackets, and removed terms taken out."""
-    names = F.array(*(F.lit("" if k == "removed" else "[term]" if k == "generalised" else f"[{k}]") for k in KINDS))
+def replaced(text: Column, spans: Column, names: Column) -> Column:
+    """The text with each span's content replaced by what ``names`` holds for its kind."""
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
 
     def step(state: Column, span: Column) -> Column:
@@ -139,3 +151,8 @@ def sanitised(text: Column, spans: Column) -> Column:
 
     rebuilt = F.aggregate(spans, start, step, lambda s: F.concat(s["text"], text.substr(s["at"] + 1, F.length(text))))
     return F.when(F.size(spans) > 0, rebuilt).otherwise(text)
+
+
+def sanitised(text: Column, spans: Column) -> Column:
+    """The text with each span's content replaced by its kind in brackets, and removed terms taken out."""
+    return replaced(text, spans, F.array(*(F.lit("" if k == "removed" else "[term]" if k == "generalised" else f"[{k}]") for k in KINDS)))

@@ -107,6 +107,19 @@ def test_terms_that_give_an_entity_away_are_removed(frame):
     assert disclosure.find_personal_data(found.select("doc_id", "text").limit(0)).count() == 0
 
 
+def test_revealing_terms_are_found_anywhere_in_a_document(frame):
+    # People and addresses made up for the test: one named in headings, one at the very start, one at the very end.
+    dice = random.Random(6)
+    filler = lambda n: " ".join(dice.choice(["the", "river", "was", "high", "again", "today"]) for _ in range(n))
+    texts = [f"Quorvane {filler(40)} quo@mail.example {filler(20)}" for _ in range(6)]
+    texts += [f"Zelmira zel@mail.example {filler(20)}" for _ in range(6)] + [f"{filler(20)} bri@mail.example Brinolt" for _ in range(6)]
+    texts += [filler(20) for _ in range(60)]
+    found = disclosure.find_personal_data(frame(list(enumerate(texts)), "doc_id long, text string"))
+    clean = {r["doc_id"]: r["clean"] for r in found.select("doc_id", disclosure.sanitised(F.col("text"), F.col("spans")).alias("clean")).collect()}
+    assert not any(name in text for text in clean.values() for name in ("Quorvane", "Zelmira", "Brinolt"))
+    assert all(clean[i].split() == re.sub(r"\S+@\S+", "[email]", re.sub("Quorvane|Zelmira|Brinolt", "", t)).split() for i, t in enumerate(texts))
+
+
 def test_quality_learned_without_labels_agrees_with_held_out_labels(spark, data_root):
     tables = f"{data_root}/sf0.1"
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
