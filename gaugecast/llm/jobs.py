@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugecast.llm import chat, disclosure, merge_dropout, near_duplicates, packing, posting_lists, quality, token_files, top_k, warc
@@ -90,9 +90,14 @@ def score_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.score_quality(docs, quality.fit_quality(docs)).drop("text")
 
 
+def spans_of_kind(spans: str, kind: int) -> Column:
+    """How many of the spans are of a kind, given by its number."""
+    return F.size(F.filter(spans, lambda span: span["kind"] == kind)).cast("long")
+
+
 def find_personal_data_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's personal data and revealing terms, counted, hashed and listed."""
     found = disclosure.find_personal_data(read_table(spark, tables_dir, "documents").select("doc_id", "text")).drop("text")
-    counts = [F.size(F.filter("base", lambda s, n=n: s["kind"] == n)).cast("long").alias(f"n_{k}") for n, k in enumerate(disclosure.PATTERNS)]
+    counts = [spans_of_kind("base", number).alias(f"n_{kind}") for number, kind in enumerate(disclosure.PATTERNS)]
     base = F.sha2(disclosure.described(F.col("base")).cast("binary"), 256).alias("base_sha256")
     return found.select("doc_id", *counts, base, disclosure.described(F.col("spans")).alias("spans"))
