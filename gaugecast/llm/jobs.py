@@ -14,13 +14,15 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugecast.llm import chat, disclosure, merge_dropout, near_duplicates, packing, posting_lists, quality, token_files, top_k, warc
+from gaugecast.llm import byte_pairs, chat, disclosure, merge_dropout, near_duplicates, packing, posting_lists, quality, token_files, top_k, warc
 from gaugecast.llm.vectors import usable_vectors
 from gaugecast.operators.materialize import materialize, new_shared_folder
 from gaugecast.sources.tables import read_table
 
 NEIGHBOURS = 10
 SEQUENCE_TOKENS = 2048
+#: How the byte-level vocabulary's makers cut texts: contractions, letters, digits, other signs, white space.
+BYTE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def tokenizer_file(name: str, folder: str | None) -> Path:
@@ -74,6 +76,14 @@ def write_document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: s
     return docs.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
+def encode_document_bytes(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of every document's byte-level ids and of what they decode to: ``doc_id, n_tokens, ids_sha256, decoded_sha256``."""
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir).read_bytes()
+    encoded = byte_pairs.encode_bytes(read_table(spark, tables_dir, "documents"), ranks, BYTE_PATTERN, check=True)
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def digest_formatted_conversations(conversations: DataFrame) -> DataFrame:
     """What reading the formatted conversations back gives, one row each."""
     return chat.digest_conversations(chat.format_conversations(conversations))

@@ -27,15 +27,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from gaugecast.llm.near_duplicates import mixed
-from gaugecast.llm.token_ids import MEMO_WORDS, gathered, joined, spaced_words, worker_store
+from gaugecast.llm.token_ids import Memo, gathered, joined, small_batches, spaced_words, worker_store
 
 SPACE = "▁"
 #: In place of a part that was merged away, or a character that must not merge; no piece has it.
 GONE = "\0"
 #: Longer words seldom lose the same merges twice: each one is cut anew.
 LONG_WORD = 32
-#: Segmentations remembered in a Python worker; each takes more room than a word alone.
-MEMO_SEGMENTS = MEMO_WORDS // 2
 #: Above the number of any candidate, and any rank.
 NEVER = 1 << 31
 ODD_WORDS = re.compile(" *[^ ]+| +")
@@ -144,17 +142,19 @@ def segment(word: str, vocabulary: Vocabulary, skipped: Iterable[int] = ()) -> t
     return array("I", ids).tobytes(), candidates
 
 
-def shared_vocabulary(model: bytes) -> tuple[Vocabulary, dict]:
+def shared_vocabulary(model: bytes) -> tuple[Vocabulary, Memo]:
     """The model's vocabulary and the segmentations remembered with it, one of each in a Python worker."""
     store = worker_store(f"pieces-{hash(model)}")
     if "vocabulary" not in store:
-        store["vocabulary"], store["memo"] = Vocabulary(model), {}
+        store["vocabulary"] = Vocabulary(model)
+        store["memo"] = Memo(lambda case, found: 2 * len(case[0]) + 40 * len(case[1]) + len(found[0]) + 150)
     return store["vocabulary"], store["memo"]
 
 
 def encode_texts(texts: pa.Array, keys: np.ndarray, model: bytes, dropout: float) -> list[np.ndarray]:
     """The ids of each text, its draws made from its key (unsigned 64-bit)."""
     vocabulary, memo = shared_vocabulary(model)
+    memo.make_room()
     words, position = spaced_words(texts, ODD_WORDS)
     counts = pc.list_value_length(words).to_numpy(zero_copy_only=False)
     coded = words.flatten().dictionary_encode()
@@ -163,11 +163,10 @@ def encode_texts(texts: pa.Array, keys: np.ndarray, model: bytes, dropout: float
     keys = mixed(np.repeat(keys[np.argsort(position)], counts) + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
     def remembered(case: tuple[str, tuple[int, ...]]) -> tuple[bytes, int]:
-        if case not in memo:
-            if len(memo) >= MEMO_SEGMENTS:
-                memo.clear()
-            memo[case] = segment(case[0], vocabulary, case[1])
-        return memo[case]
+        found = memo.get(case)
+        if found is None:
+            memo.add(case, found := segment(case[0], vocabulary, case[1]))
+        return found
 
     # A case is a word and the candidates skipped in it; each occurrence moves on from case to case.
     long = np.fromiter((len(w) > LONG_WORD for w in distinct), bool, len(distinct))
@@ -208,7 +207,7 @@ def encode_with_dropout(docs: DataFrame, model: bytes, dropout: float = 0.1, see
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, _ = shared_vocabulary(model)
-        for batch in batches:
+        for batch in small_batches(batches, "text"):
             ids = encode_texts(batch["text"], batch["key"].to_numpy().view(np.uint64), model, dropout)
             ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             flat = pa.array(np.concatenate([np.empty(0, np.uint32), *ids]).astype(np.int32))

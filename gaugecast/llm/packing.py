@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from gaugecast.llm.token_ids import tokenizer_encoder
+from gaugecast.llm.token_ids import small_batches, tokenizer_encoder
 from gaugecast.operators.materialize import materialize
 
 PATIENCE = 20
@@ -39,7 +39,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tokenizer_encoder(tokenizer, words_keep_space=True)
         end = np.array([end_id], np.uint32)
-        for batch in batches:
+        for batch in small_batches(batches, "text"):
             rows, piece, start, length, ids = [], [], [], [], []
             for row, text_ids in enumerate(encoder(batch["text"])):
                 whole = np.concatenate([text_ids, end])

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugecast.llm.shared_files import mapped_array, new_files
-from gaugecast.llm.token_ids import tokenizer_encoder
+from gaugecast.llm.token_ids import small_batches, tokenizer_encoder
 
 #: Stands for a missing document id in ``.docs``.
 NO_ID = -(2**63)
@@ -30,13 +30,14 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     """Write the ids of ``docs`` (doc_id long, text) in ascending order of doc_id, an end id after each document.
 
     ``tokenizer`` is a word-end tokenizer's JSON definition; ``wide`` takes 32 bits
-    an id, for vocabularies above 65,536.  Returns each part's name, base and
+    an id, for vocabularies above 65,536; an id that does not fit is an error.  Returns each part's name, base and
     number of ids, in order: one entry a file.  A null or empty text is the end id
     alone; documents without an id come first; those that share one are ordered by text.
     """
     dtype = np.dtype("<u4" if wide else "<u2")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = small_batches(batches, "text")
         batch = next(batches, None)
         if batch is None:
             return
@@ -47,6 +48,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
             offsets.write(np.zeros(1, "<i8").tobytes())
             while batch is not None:
                 coded = encoder(batch["text"])
+                if max(end_id, max((int(own.max(initial=0)) for own in coded), default=0)) > np.iinfo(dtype).max:
+                    raise ValueError(f"an id does not fit into {8 * dtype.itemsize} bits; write the files with wide=True")
                 ids.write(b"".join(part for text_ids in coded for part in (text_ids.astype(dtype).tobytes(), end.tobytes())))
                 ends = written + np.cumsum([len(text_ids) + 1 for text_ids in coded])
                 offsets.write(ends.astype("<i8").tobytes())

@@ -8,17 +8,23 @@ has not met go through the tokenizer, and the ids are gathered with NumPy.
 
 from __future__ import annotations
 
+import json
 import re
 import sys
 import types
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Words remembered in a Python worker, by all its encoders together: about 250 MB.
-MEMO_WORDS = 1_000_000
+#: Bytes that the words remembered by one encoder in a Python worker take, at most.
+MEMO_BYTES = 96 << 20
+#: About what a remembered word takes beside its own characters and ids.
+ENTRY_BYTES = 240
+#: Characters or bytes of text worked on at once; a longer text is a batch of its own.
+BATCH_BYTES = 4 << 20
 #: The characters with Unicode's White_Space property.
 WHITE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
@@ -29,6 +35,46 @@ def worker_store(name: str) -> dict:
     return module.__dict__.setdefault(name, {})
 
 
+class Memo:
+    """Results by key within a limit of bytes; those not asked for lately make room for new ones.
+
+    Results are in two halves.  Whatever is asked for is in, or moves to, the new
+    half; when that is full it becomes the old one, and the former old one is dropped.
+    """
+
+    def __init__(self, size: Callable[[Any, Any], int], limit: int = MEMO_BYTES):
+        """``size`` gives the bytes of a key's and its result's content."""
+        self.size, self.half, self.used = size, limit // 2, 0
+        self.new: dict = {}
+        self.old: dict = {}
+
+    def make_room(self) -> None:
+        """To be called between batches: no result leaves the new half at any other time."""
+        if self.used > self.half:
+            self.new, self.old, self.used = {}, self.new, 0
+
+    def get(self, key):
+        found = self.new.get(key)
+        if found is None and (found := self.old.get(key)) is not None:
+            self.add(key, found)
+        return found
+
+    def add(self, key, result) -> None:
+        self.new[key] = result
+        self.used += ENTRY_BYTES + self.size(key, result)
+
+
+def small_batches(batches: Iterable[pa.RecordBatch], column: str, limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches cut between rows so that a column of texts has about ``limit`` bytes, or one row, in each."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        at = 0
+        while at < len(batch):
+            stop = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + limit, "right")))
+            yield batch.slice(at, stop - at)
+            at = stop
+
+
 def gathered(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The stretches ``values[start:start + length]`` one after another."""
     ends = np.cumsum(lengths)
@@ -60,38 +106,38 @@ def spaced_words(texts: pa.Array, odd_words: re.Pattern) -> tuple[pa.Array, np.n
 class WordEncoder:
     """Encodes texts word by word; ``encode_words`` gives the ids of new words as bytes of unsigned 32-bit numbers."""
 
-    def __init__(self, memo: dict, cut: Callable[[pa.Array], tuple[pa.Array, np.ndarray]], encode_words: Callable[[list[str]], list[bytes]], limit: int = MEMO_WORDS):
-        self.memo, self.cut, self.encode_words, self.limit = memo, cut, encode_words, limit
+    def __init__(self, cut: Callable[[pa.Array], tuple[pa.Array, np.ndarray]], encode_words: Callable[[list[str]], list[bytes]]):
+        self.memo, self.cut, self.encode_words = Memo(lambda word, ids: 2 * len(word) + len(ids)), cut, encode_words
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text; texts must not be null."""
+        if not len(texts):
+            return []
         words, position = self.cut(texts)
         counts = pc.list_value_length(words).to_numpy(zero_copy_only=False)
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        new = [w for w in distinct if w not in self.memo]
-        if len(self.memo) + len(new) > self.limit:
-            self.memo.clear()
-            new = distinct
-        self.memo.update(zip(new, self.encode_words(new)))
-        parts = joined([self.memo[w] for w in distinct], coded.indices.to_numpy(zero_copy_only=False), counts)
+        self.memo.make_room()
+        new = [w for w in distinct if self.memo.get(w) is None]
+        for word, ids in zip(new, self.encode_words(new)):
+            self.memo.add(word, ids)
+        parts = joined([self.memo.new[w] for w in distinct], coded.indices.to_numpy(zero_copy_only=False), counts)
         return [parts[p] for p in position]
 
 
-def tokenizer_encoder(definition: str, words_keep_space: bool) -> WordEncoder:
+def tokenizer_encoder(definition: str, words_keep_space: bool) -> Callable[[pa.Array], list[np.ndarray]]:
     """An encoder for the tokenizers library from a tokenizer's JSON definition.
 
     ``words_keep_space``: whether a word's space belongs to its tokens (byte-level
-    vocabularies) or is dropped (word-end vocabularies).  Strings of special
-    tokens within a text are ordinary text.
+    vocabularies) or is dropped (word-end vocabularies).  The library takes strings of
+    special tokens out before it cuts a text into words: such a text is encoded whole.
     """
     from tokenizers import Tokenizer
 
     store = worker_store(f"tokenizer-{hash(definition)}-{words_keep_space}")
-    if "tokenizer" not in store:
-        store["tokenizer"], store["memo"] = Tokenizer.from_str(definition), {}
-        store["tokenizer"].encode_special_tokens = True
-    tokenizer = store["tokenizer"]
+    if "encoder" in store:
+        return store["encoder"]
+    tokenizer = Tokenizer.from_str(definition)
 
     def encode_words(words: list[str]) -> list[bytes]:
         out = []
@@ -110,4 +156,14 @@ def tokenizer_encoder(definition: str, words_keep_space: bool) -> WordEncoder:
             return spaced_words(texts, byte_level)
         return pc.split_pattern(pc.replace_substring(texts, "\n", " "), " "), np.arange(len(texts))
 
-    return WordEncoder(store["memo"], cut, encode_words)
+    by_words = WordEncoder(cut, encode_words)
+    special = "|".join(re.escape(token["content"]) for token in json.loads(definition).get("added_tokens", []))
+
+    def encode(texts: pa.Array) -> list[np.ndarray]:
+        whole = pc.match_substring_regex(texts, special).to_numpy(zero_copy_only=False) if special else np.zeros(len(texts), bool)
+        plain = iter(by_words(texts.filter(pa.array(~whole))))
+        marked = iter(texts.filter(pa.array(whole)).to_pylist())
+        return [np.array(tokenizer.encode(next(marked), add_special_tokens=False).ids, np.uint32) if w else next(plain) for w in whole]
+
+    store["encoder"] = encode
+    return encode

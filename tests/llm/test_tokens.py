@@ -19,7 +19,7 @@ from gaugecast.operators.materialize import new_shared_folder
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
 TEXTS = [
     "", " ", "The quick brown fox, it's 12345 metres!", "  two  spaces\n\n\tand tabs \n x ", "zero\0byte and\x1cseparator\x85 end", "日本語 テキスト 😀 ñandú é",
-    "<|endoftext|> is text", "a▁b ▁", "word " * 3000, "x" * 20_000, "Trailing space ", "\nnew lines\n", "ΑΣ ΣΑΣ İstanbul",
+    "<|endoftext|> is special", "so is  <|startoftext|>\n<|endoftext|>here", "a▁b ▁", "word " * 3000, "x" * 20_000, "Trailing space ", "\nnew lines\n", "ΑΣ ΣΑΣ İstanbul",
 ]
 DOCS = "doc_id long, text string, ids string, length string"
 
@@ -32,7 +32,6 @@ def rows(texts):
 def test_word_by_word_ids_equal_whole_text_ids(name, keeps_space):
     definition = (FOLDER / name).read_text()
     tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
     encoder = tokenizer_encoder(definition, keeps_space)
     for _ in range(2):  # the second time from the memo
         got = encoder(pa.array(TEXTS))
@@ -81,7 +80,6 @@ def test_pieces_cover_documents_and_fill_sequences_without_gaps(frame):
     pieces = packing.tokenized_pieces(frame(rows(texts), DOCS), definition, capacity, end_id=0)
     placed = packing.pack_pieces(pieces, capacity, pool_pieces=100).toPandas()
     tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
     for doc_id, own in placed.sort_values("piece").groupby("doc_id"):
         ids = np.frombuffer(b"".join(own["ids"]), "<u4").tolist()
         assert ids == [*tokenizer.encode(texts[doc_id] or "", add_special_tokens=False).ids, 0]
@@ -106,7 +104,6 @@ def test_local_search_empties_bins_that_best_fit_leaves():
 def test_token_files_keep_document_order_and_every_id(spark, frame):
     definition = (FOLDER / "word_bpe_49k.json").read_text()
     tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
     texts = [*TEXTS, *map(str, range(300))]
     docs = frame([*rows(texts), (None, "no id", "", ""), (7, None, "", "")], DOCS)
     for wide in (False, True):
