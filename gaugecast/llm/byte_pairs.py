@@ -1,7 +1,7 @@
 """Byte-level BPE by tree reduction, and decoding, for vocabularies given as ranks of byte strings.
 
 Encodings form a monoid.  A string's halves are encoded on their own, down to
-single bytes, and joined: the tokens on either side of the seam are encoded again
+a few bytes, and joined: the tokens on either side of the seam are encoded again
 in a window that grows until the tokens outside it cannot change.  That is proven
 by pairs.  Merges are taken by rank, then from the left, so those within a pair of
 tokens come in the same order whatever surrounds it; hence a row of tokens encodes
@@ -29,9 +29,12 @@ from gaugecast.llm.token_ids import WHITE, WordEncoder, gathered, small_batches,
 
 #: Above any rank.
 NEVER = 1 << 40
-#: Pairs of tokens, and encodings of short strings, that a Python worker remembers.
+#: Pairs of tokens, and encodings of leaves, that a Python worker remembers.
 MEMO_PAIRS = 100_000
-SHORT = 8
+#: Strings up to this length are the tree's leaves.
+LEAF = 6
+#: Windows up to this length are searched for the best pair, longer ones keep an agenda.
+SCANNED = 48
 #: Ids decoded at once; longer documents are decoded in halves.
 LEAF_IDS = 8192
 #: White space with what follows it: no match of a split pattern reaches over the start of such a stretch.
@@ -50,7 +53,7 @@ class ByteVocabulary:
         self.ranks = ranks
         self.texts = {rank: token for token, rank in ranks.items()}
         self.holding: dict[int, bool] = {}
-        self.short: dict[bytes, tuple[int, ...]] = {}
+        self.leaves: dict[bytes, list[int]] = {}
         table = [self.texts.get(i, b"") for i in range(max(self.texts, default=-1) + 1)]
         self.lengths = np.array([len(t) for t in table], np.int64)
         self.starts = np.cumsum(self.lengths) - self.lengths
@@ -58,6 +61,21 @@ class ByteVocabulary:
 
     def merged(self, text: bytes) -> list[int]:
         """The ids of a window, merging its best-ranked pair, the leftmost of equals, until none has a rank."""
+        if len(text) > SCANNED:
+            return self.merged_by_agenda(text)
+        rank, cuts = self.ranks.get, list(range(len(text) + 1))
+        found = [rank(text[at : at + 2], NEVER) for at in range(len(text) - 1)]
+        while found and (best := min(found)) < NEVER:
+            at = found.index(best)
+            del found[at], cuts[at + 1]
+            if at < len(found):
+                found[at] = rank(text[cuts[at] : cuts[at + 2]], NEVER)
+            if at:
+                found[at - 1] = rank(text[cuts[at - 1] : cuts[at + 1]], NEVER)
+        return [self.ranks[text[a:b]] for a, b in zip(cuts, cuts[1:])]
+
+    def merged_by_agenda(self, text: bytes) -> list[int]:
+        """The same for a window of any length, in time that grows little faster than the window."""
         rank, size = self.ranks.get, len(text)
         ends = list(range(1, size + 1))  # where the part that starts here ends; 0 once it is merged away
         before = list(range(-1, size - 1))
@@ -104,17 +122,14 @@ class ByteVocabulary:
 
     def encode(self, text: bytes) -> list[int]:
         """The ids of a byte string that is not empty, from those of its halves."""
-        if len(text) == 1:
-            return [self.ranks[text]]
-        if len(text) <= SHORT and text in self.short:
-            return list(self.short[text])
-        half = len(text) // 2
-        ids = self.joined(self.encode(text[:half]), self.encode(text[half:]))
-        if len(text) <= SHORT:
-            if len(self.short) >= MEMO_PAIRS:
-                self.short.clear()
-            self.short[text] = tuple(ids)
-        return ids
+        if len(text) > LEAF:
+            half = len(text) // 2
+            return self.joined(self.encode(text[:half]), self.encode(text[half:]))
+        if text not in self.leaves:
+            if len(self.leaves) >= MEMO_PAIRS:
+                self.leaves.clear()
+            self.leaves[text] = self.merged(text)
+        return self.leaves[text]
 
     def encode_match(self, text: bytes) -> list[int]:
         """The ids of one match of the split pattern; one that is itself a token stays whole."""

@@ -47,7 +47,7 @@ def test_halves_join_to_the_ids_of_the_whole(ranks, library):
     for alphabet in ("ab", "the", "aeinrst", "0123", "あいé", "=-"):
         for _ in range(300):
             text = "".join(dice.choice(alphabet) for _ in range(dice.randint(1, 70))).encode()
-            assert vocabulary.encode(text) == vocabulary.merged(text)
+            assert vocabulary.encode(text) == vocabulary.merged(text) == vocabulary.merged_by_agenda(text)
             assert vocabulary.encode_match(text) == library.encode_ordinary(text.decode())
 
 
@@ -57,5 +57,5 @@ def test_a_small_vocabulary_where_merges_ripple_far():
     vocabulary, dice = byte_pairs.ByteVocabulary(ranks), random.Random(3)
     for n in range(1, 90):
         text = bytes(dice.choice(b"aaaab") for _ in range(n))
-        assert vocabulary.encode(text) == vocabulary.merged(text)
+        assert vocabulary.encode(text) == vocabulary.merged(text) == vocabulary.merged_by_agenda(text)
         assert vocabulary.encode(b"a" * n) == vocabulary.merged(b"a" * n)
