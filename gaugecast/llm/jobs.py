@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugecast.llm import byte_pairs, chat, disclosure, merge_dropout, near_duplicates, packing, posting_lists, quality, token_files, top_k, warc
+from gaugecast.llm import byte_pairs, chat, disclosure, merge_dropout, near_duplicates, packing, periodic_runs, posting_lists, quality, token_files, top_k, warc
 from gaugecast.llm.vectors import usable_vectors
 from gaugecast.operators.materialize import materialize, new_shared_folder
 from gaugecast.sources.tables import read_table
@@ -84,6 +84,24 @@ def encode_document_bytes(spark: SparkSession, tables_dir: str, tokenizer_dir: s
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def digest_periodic_runs(documents: DataFrame) -> DataFrame:
+    """Every document's runs counted and hashed, its longest run, and the hash of its text without repeats.
+
+    ``doc_id, n_runs, start, length, period, exponent_milli, runs_sha256, collapsed_sha256``;
+    of equally long runs, the one that starts first and has the smallest period.
+    """
+    found = periodic_runs.without_repeats(documents)
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("shortness"), r["start"].alias("start"), r["period"].alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(r["start"], F.lit(","), r["length"], F.lit(","), r["period"], F.lit("\n")))
+    found = found.withColumn("longest", longest)
+    length, period = -F.col("longest.shortness").cast("long"), F.col("longest.period").cast("long")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), F.col("longest.start").cast("long").alias("start"), length.alias("length"), period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"), F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
 def digest_formatted_conversations(conversations: DataFrame) -> DataFrame:
     """What reading the formatted conversations back gives, one row each."""
     return chat.digest_conversations(chat.format_conversations(conversations))
