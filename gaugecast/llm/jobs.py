@@ -9,18 +9,21 @@ environment variable TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugecast.llm import byte_pairs, chat, disclosure, merge_dropout, near_duplicates, packing, periodic_runs, posting_lists, quality, token_files, top_k, warc
+from gaugecast.llm import byte_pairs, chat, disclosure, merge_dropout, near_duplicates, packing, part_codes, periodic_runs, posting_lists, quality, token_files, top_k, warc
 from gaugecast.llm.vectors import usable_vectors
 from gaugecast.operators.materialize import materialize, new_shared_folder
 from gaugecast.sources.tables import read_table
 
 NEIGHBOURS = 10
 SEQUENCE_TOKENS = 2048
+#: Copies of each label's sum, so that a frequent label's rows are joined in as many tasks.
+LABEL_COPIES = 16
 #: How the byte-level vocabulary's makers cut texts: contractions, letters, digits, other signs, white space.
 BYTE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -53,6 +56,25 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.withColumnsRenamed({"id": "vec_id", "distance": "score"})
 
 
+def compress_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector as a code of eight parts, from components in 1/4096ths: ``vec_id, code, error, label_error, codebooks_sha256``.
+
+    ``label_error`` adds up the errors of all vectors with the same label, those without one together.
+    """
+    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
+    vectors = read_table(spark, tables_dir, "embeddings").where(F.col("embedding").isNotNull() & F.forall("embedding", finite))
+    components = F.transform("embedding", lambda x: F.floor(4096 * x.cast("double")))
+    coded, books = part_codes.compress_vectors(vectors.select(F.col("vec_id").alias("id"), "label", components.alias("vector")))
+    coded = materialize(coded)
+    # One label may be on many of the rows: they are spread over several copies of its sum.
+    copy = F.pmod(F.xxhash64("id"), F.lit(LABEL_COPIES)).cast("int")
+    sums = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    sums = materialize(sums).select(F.col("label").alias("of"), "label_error", F.explode(F.sequence(F.lit(0), F.lit(LABEL_COPIES - 1))).alias("copy"))
+    coded = coded.withColumn("part", copy).join(sums, F.col("label").eqNullSafe(F.col("of")) & (F.col("part") == F.col("copy")))
+    digest = sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.select(F.col("id").alias("vec_id"), "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
 def encode_documents_with_dropout(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's ids under merge-dropout, and whether they decode to its text: ``doc_id, ids, restored, n_tokens``."""
     model = tokenizer_file("piece_bpe_32k.model", tokenizer_dir).read_bytes()
