@@ -83,22 +83,17 @@ def station_blocks(features: DataFrame, splits: int = CV_SPLITS) -> DataFrame:
     return numbered.withColumn("block", F.when(ok, block_of(F.col("fpos"), F.col("n_station"), splits)))
 
 
-def pooled_blocks(features: DataFrame, splits: int = CV_SPLITS) -> DataFrame:
+def pooled_blocks(features: DataFrame, splits: int = CV_SPLITS, within: list[str] | None = None) -> DataFrame:
     """Pooled folds over rows ordered by station (code-point order), then position.
 
-    Adds ``gpos`` (global 1-based index), ``n_total`` and ``block``.  The
-    global index is the station's offset plus its own row rank, so no window
-    spans all rows.
+    Adds ``gpos`` (1-based index over all stations), ``n_total`` and ``block``,
+    on their own for each value of the ``within`` columns.  The index is the
+    station's offset plus its own row rank, so no window spans all rows.
     """
-    numbered = number_within(features, "pos", "fpos")
-    offsets = stored_side(group_offsets(numbered))
-    total = offsets.agg(F.sum("_group_rows").alias("n_total"))
-    out = (
-        numbered.join(offsets.select("estacion", "_group_offset"), "estacion")
-        .crossJoin(F.broadcast(total))
-        .withColumn("gpos", F.col("_group_offset") + F.col("fpos"))
-        .drop("_group_offset")
-    )
+    group = [*(within or []), "estacion"]
+    numbered = number_within(features, "pos", "fpos", group=group)
+    offsets = stored_side(group_offsets(numbered, within=within).withColumnRenamed("_all_rows", "n_total").drop("_group_rows"))
+    out = numbered.join(offsets, group).withColumn("gpos", F.col("_group_offset") + F.col("fpos")).drop("_group_offset")
     ok = F.col("n_total") >= F.lit(splits + 1)
     return out.withColumn("block", F.when(ok, block_of(F.col("gpos"), F.col("n_total"), splits)))
 

@@ -6,15 +6,15 @@ stations' rows) and its indicator.  Every column enters standardized,
 ``z = (x - center) / scale`` with the population deviation, except the
 indicators, which enter unscaled.  The intercept is not penalized.
 
-The centred Gram matrix of that design is assembled from moments with
-formulas that never subtract two large numbers, so columns that are constant
-within a station (the sealed-ground share, month terms) are recognized as
-constant, as a row-level scaler would.
+The normal equations of that design are assembled from moments with formulas
+that never subtract two large numbers, so columns that are constant within a
+station (the sealed-ground share, month terms) are recognized as constant, as a
+row-level scaler would.  They take room in proportion to the stations.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -36,7 +36,7 @@ def is_constant(var: np.ndarray, mean: np.ndarray, n: float) -> np.ndarray:
 
 @dataclass
 class Design:
-    """Centred, standardized design of one training set, as a Gram matrix."""
+    """Columns of the standardized design of one training set."""
 
     n: float
     stations: list[str]
@@ -44,100 +44,8 @@ class Design:
     center: np.ndarray
     scale: np.ndarray
     col_mean: np.ndarray
-    gram: np.ndarray | None  # centred, scaled Z^T Z (absent for block elimination)
-    rhs: np.ndarray | None  # centred, scaled Z^T t
     t_mean: float
     t_var: float
-    extra: dict = field(default_factory=dict)
-
-
-def build_design(per_station: dict[str, Moments], with_station_terms: bool = True) -> Design:
-    """Gram matrix of the pooled design over the given stations' rows."""
-    stations = sorted(s for s, m in per_station.items() if m.n > 0)
-    total = Moments.empty()
-    for s in stations:
-        total = total.merge(per_station[s])
-    n = total.n
-    mu = total.mean
-    nf = len(FEATURES)
-    ns = len(stations) if with_station_terms else 0
-    p = nf + 4 * ns
-    terms: list[tuple[str, str | None]] = [(c, None) for c in FEATURES]
-    for s in stations[:ns]:
-        terms += [(c, s) for c in STATION_FEATURES] + [(INDICATOR, s)]
-
-    col_mean = np.zeros(p)
-    center = np.zeros(p)
-    var = np.zeros(p)
-    col_mean[:nf] = mu[:nf]
-    center[:nf] = mu[:nf]
-    var[:nf] = np.diag(total.m2)[:nf] / n
-
-    g = np.zeros((p, p))
-    r = np.zeros(p)
-    g[:nf, :nf] = total.m2[:nf, :nf]
-    r[:nf] = total.m2[:nf, T]
-
-    if ns:
-        ms = [per_station[s] for s in stations]
-        cnt = np.array([m.n for m in ms])
-        means = np.array([m.mean for m in ms])  # (ns, D)
-        w = cnt * (n - cnt) / n  # between-group weight of a station column
-        # Column means of station columns (v * 1_s) and indicators.
-        st_mean = np.zeros((ns, 4))
-        st_mean[:, :3] = cnt[:, None] * means[:, STATION_IDX] / n
-        st_mean[:, 3] = cnt / n
-        flat_mean = st_mean.reshape(-1)
-        col_mean[nf:] = flat_mean
-        center[nf:] = flat_mean
-        center[nf + 3 :: 4] = 0.0  # indicators are reported uncentred
-        # Cross terms between different stations' columns: -N m_a m_b.
-        g[nf:, nf:] = -n * np.outer(flat_mean, flat_mean)
-        for k, m in enumerate(ms):
-            base = nf + 4 * k
-            sl = slice(base, base + 4)
-            # Raw second moments within the station, written without cancellation.
-            block = np.empty((4, 4))
-            sub = m.m2[np.ix_(STATION_IDX, STATION_IDX)] + w[k] * np.outer(means[k, STATION_IDX], means[k, STATION_IDX])
-            block[:3, :3] = sub
-            block[:3, 3] = block[3, :3] = w[k] * means[k, STATION_IDX]
-            block[3, 3] = w[k]
-            g[sl, sl] = block
-            # Shared feature i against station column v: sum over s of (x_i - mu_i) v.
-            dev = means[k, :nf] - mu[:nf]
-            cross = m.m2[:nf][:, STATION_IDX] + m.n * np.outer(dev, means[k, STATION_IDX])
-            g[:nf, base : base + 3] = cross
-            g[:nf, base + 3] = m.n * dev
-            # Target moments.
-            r[base : base + 3] = m.m2[STATION_IDX, T] + m.n * means[k, STATION_IDX] * (means[k, T] - mu[T])
-            r[base + 3] = m.n * (means[k, T] - mu[T])
-        g[nf:, :nf] = g[:nf, nf:].T
-        var[nf:] = np.diag(g)[nf:] / n
-
-    constant = is_constant(var, col_mean, n)
-    scale = np.where(constant, 1.0, np.sqrt(np.maximum(var, 0.0)))
-    if ns:
-        scale[nf + 3 :: 4] = 1.0
-    zero = constant.copy()
-    if ns:
-        zero[nf + 3 :: 4] = var[nf + 3 :: 4] <= 0  # an indicator is constant only if the station is all rows
-    g[zero, :] = 0.0
-    g[:, zero] = 0.0
-    r[zero] = 0.0
-    gram = g / np.outer(scale, scale)
-    rhs = r / scale
-    return Design(
-        n=n,
-        stations=stations[:ns],
-        terms=terms,
-        center=center,
-        scale=scale,
-        col_mean=col_mean,
-        gram=(gram + gram.T) / 2.0,
-        rhs=rhs,
-        t_mean=float(mu[T]),
-        t_var=float(total.m2[T, T] / n),
-    )
 
 
 def intercept(design: Design, coef: np.ndarray) -> float:
@@ -145,121 +53,6 @@ def intercept(design: Design, coef: np.ndarray) -> float:
     return float(design.t_mean - np.sum(coef * (design.col_mean - design.center) / design.scale))
 
 
-def ridge_path(design: Design, alphas: list[float]) -> dict[float, np.ndarray]:
-    """Ridge coefficients for every penalty from one eigendecomposition.
-
-    Minimizes sum (t - c - z.b)^2 + alpha * |b|^2.
-    """
-    lam, vec = np.linalg.eigh(design.gram)
-    lam = np.maximum(lam, 0.0)
-    proj = vec.T @ design.rhs
-    return {a: vec @ (proj / (lam + a)) for a in alphas}
-
-
-def _soft(x: np.ndarray | float, t: float):
-    return np.sign(x) * np.maximum(np.abs(x) - t, 0.0)
-
-
-def lasso_objective(design: Design, coef: np.ndarray, alpha: float) -> float:
-    """(1/2n) * |t_c - Z b|^2 + alpha * |b|_1, from the Gram matrix."""
-    quad = design.t_var * design.n - 2.0 * coef @ design.rhs + coef @ design.gram @ coef
-    return 0.5 * quad / design.n + alpha * np.abs(coef).sum()
-
-
-def duality_gap(design: Design, coef: np.ndarray, alpha: float) -> float:
-    """A bound on how far the objective at ``coef`` lies above its minimum."""
-    q, a = design.rhs / design.n, design.gram / design.n
-    steepest = np.abs(q - a @ coef).max(initial=0.0)
-    shrink = min(1.0, alpha / steepest) if steepest else 1.0
-    residual = design.t_var - 2.0 * coef @ q + coef @ a @ coef
-    dual = shrink * (design.t_var - coef @ q) - 0.5 * shrink**2 * residual
-    return lasso_objective(design, coef, alpha) - dual
-
-
-def distinct_columns(gram: np.ndarray) -> np.ndarray:
-    """Columns that vary and repeat no earlier one, up to sign.
-
-    A repeat, such as a mean beside the sum over the same rows, cannot lower the lasso's objective.
-    """
-    diag = np.diag(gram)
-    same_length = np.abs(diag[:, None] - diag) <= 1e-13 * diag
-    repeats = same_length & (np.abs(gram) >= (1 - 1e-13) * diag) & (diag > 0)
-    return np.flatnonzero((diag > 0) & ~np.triu(repeats, 1).any(axis=0))
-
-
-def lasso_fit(
-    design: Design,
-    alpha: float,
-    start: np.ndarray | None = None,
-    max_steps: int = LASSO_MAX_ITER,
-    tol: float = LASSO_GAP,
-) -> np.ndarray:
-    """Lasso coefficients: minimizes (1/2n) |t_c - Z b|^2 + alpha * |b|_1.
-
-    A sweep of coordinate descent proposes the columns in use; a feature-sign search then finishes exactly.  It
-    solves for the columns in use with their signs fixed, goes back to the best point where one crosses zero, and
-    takes in the column with the steepest gradient once the others have settled.  The fit ends when the duality
-    gap proves the objective to be within ``tol`` of its minimum, relatively.
-    """
-    a, q = design.gram / design.n, design.rhs / design.n
-    live = distinct_columns(a)
-    b = np.zeros(len(q))
-    if start is not None:
-        b[live] = start[live]
-    slope = q - a @ b
-    for j in live:
-        new = _soft(slope[j] + a[j, j] * b[j], alpha) / a[j, j]
-        if new != b[j]:
-            slope -= (new - b[j]) * a[j]
-            b[j] = new
-    stuck = False
-    for _ in range(max_steps):
-        slope, sign = q - a @ b, np.sign(b)
-        used = b != 0
-        if stuck or np.all(np.abs(slope[used] - alpha * sign[used]) <= 1e-9 * alpha):
-            # Below the last term the gap is rounding error of the target's variance.
-            if duality_gap(design, b, alpha) <= tol * lasso_objective(design, b, alpha) + 1e-14 * design.t_var:
-                return b
-            unused = live[~used[live]]
-            if not unused.size:
-                break
-            steepest = unused[np.argmax(np.abs(slope[unused]))]
-            used[steepest], sign[steepest] = True, np.sign(slope[steepest])
-        moved = _sign_step(a, q, b, np.flatnonzero(used), sign, alpha)
-        stuck = moved is None
-        b = b if stuck else moved
-    raise ArithmeticError(f"the lasso did not converge in {max_steps} steps at penalty {alpha}")
-
-
-def _sign_step(a: np.ndarray, q: np.ndarray, b: np.ndarray, used: np.ndarray, sign: np.ndarray, alpha: float) -> np.ndarray | None:
-    """The best point towards the solution for the used columns and their signs; None when nothing is gained."""
-    sub, wanted = a[np.ix_(used, used)], q[used] - alpha * sign[used]
-    target, *_ = np.linalg.lstsq(sub, wanted, rcond=1e-12)
-    rest = wanted - sub @ target
-    # Dependent columns may have no solution: along the rest the objective falls until a coefficient is zero.
-    open_ended = np.abs(rest).max(initial=0.0) > 1e-8 * alpha
-    step = rest if open_ended else target - b[used]
-    with np.errstate(divide="ignore", invalid="ignore"):
-        crossings = -b[used] / step
-    reached = np.isfinite(crossings) & (crossings > 0) & (open_ended | (crossings < 1))
-    lengths = np.append(crossings[reached], [] if open_ended else [1.0])
-    if not lengths.size:
-        return None
-    points = b[used] + lengths[:, None] * step
-    points[np.abs(crossings - lengths[:, None]) <= 1e-14 * lengths[:, None]] = 0.0
-    # Change of the objective; columns not in use are zero throughout.
-    change = points - b[used]
-    slope = sub @ b[used] - q[used]
-    gains = change @ slope + 0.5 * np.einsum("ij,jk,ik->i", change, sub, change, optimize=True)
-    gains += alpha * (np.abs(points).sum(axis=1) - np.abs(b[used]).sum())
-    best = int(np.argmin(gains))
-    if gains[best] >= 0:
-        return None
-    out = b.copy()
-    out[used] = points[best]
-    return out
-
-
 def effective(design: Design, coef: np.ndarray) -> tuple[float, np.ndarray]:
     """Raw-scale form: log prediction = const + sum(beta * x) over every term's x."""
     beta = coef / design.scale
@@ -267,17 +60,49 @@ def effective(design: Design, coef: np.ndarray) -> tuple[float, np.ndarray]:
     return const, beta
 
 
-def ridge_arrow(per_station: dict[str, Moments], alphas: list[float]) -> tuple[Design, dict[float, np.ndarray]]:
-    """Pooled ridge for every penalty in O(stations) time and memory.
+@dataclass
+class ArrowSystem:
+    """Normal equations of the pooled design, in room that grows linearly with the stations.
 
     With the intercept kept explicit and station columns left uncentred, the
-    Gram matrix is an arrow: the intercept and 25 shared columns couple with
-    everything, while different stations' columns never meet.  Each station's
-    4x4 block (plus the penalty) is eliminated in one batched solve, leaving a
-    26x26 system per penalty; station coefficients follow by back-substitution.
-    Centering, scaling and the returned coefficients match ``build_design``
-    and ``ridge_path``; the design carries no dense Gram matrix.
+    Gram matrix is an arrow: the intercept and the 25 shared columns (``shared``)
+    couple with everything (``link``), while different stations' columns
+    (``own``) never meet.  All is standardized and divided by the number of rows; the target is centred.  ``live`` and ``own_live`` mark columns that vary.
     """
+
+    shared: np.ndarray  # (26, 26)
+    link: np.ndarray  # (stations, 26, 4)
+    own: np.ndarray  # (stations, 4, 4)
+    right: np.ndarray  # (26,)
+    own_right: np.ndarray  # (stations, 4)
+    live: np.ndarray  # (26,)
+    own_live: np.ndarray  # (stations, 4)
+    target: float  # variance of the target
+
+    def product(self, b: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The Gram matrix times coefficients (shared, own)."""
+        return self.shared @ b + np.einsum("sij,sj->i", self.link, own), np.einsum("sij,i->sj", self.link, b) + np.einsum("sij,sj->si", self.own, own)
+
+    def solve(self, right: np.ndarray, own_right: np.ndarray, used: np.ndarray, own_used: np.ndarray, ridge: np.ndarray, own_ridge: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Solves for the used columns with ``ridge`` added to the diagonal; the others stay zero.
+
+        Each station's block is eliminated in one batched solve, which leaves a
+        26 x 26 system; the stations' coefficients follow by substitution.
+        """
+        link = self.link * own_used[:, None, :]
+        own = self.own * own_used[:, :, None] * own_used[:, None, :]
+        places = np.arange(4)
+        own[:, places, places] += np.where(own_used, own_ridge, 1.0)
+        inner = np.linalg.solve(own, np.concatenate([link.transpose(0, 2, 1), (own_right * own_used)[:, :, None]], axis=2))
+        matrix = self.shared - np.einsum("sij,sjk->ik", link, inner[:, :, :-1])
+        rest = right - np.einsum("sij,sj->i", link, inner[:, :, -1])
+        matrix = matrix * np.outer(used, used) + np.diag(np.where(used, ridge, 1.0))
+        b = np.linalg.solve(matrix, rest * used)
+        return b, inner[:, :, -1] - inner[:, :, :-1] @ b
+
+
+def arrow_system(per_station: dict[str, Moments]) -> tuple[Design, ArrowSystem]:
+    """The pooled design over the stations' rows, and its normal equations."""
     stations = sorted(s for s, m in per_station.items() if m.n > 0)
     total = Moments.empty()
     for s in stations:
@@ -290,75 +115,173 @@ def ridge_arrow(per_station: dict[str, Moments], alphas: list[float]) -> tuple[D
     m2 = np.array([m.m2 for m in ms]).reshape(ns, D, D)
     w = cnt * (n - cnt) / n
 
-    # Column statistics, exactly as build_design computes them.
     var_shared = np.diag(total.m2)[:nf] / n
     sv = means[:, STATION_IDX]  # (ns, 3)
     m2_vv = m2[:, STATION_IDX][:, :, STATION_IDX]  # (ns, 3, 3)
     var_st = (np.einsum("kii->ki", m2_vv) + w[:, None] * sv**2) / n
     col_st = cnt[:, None] * sv / n
-    const_shared = is_constant(var_shared, mu[:nf], n)
-    const_st = is_constant(var_st, col_st, n)
-    scale_shared = np.where(const_shared, 1.0, np.sqrt(np.maximum(var_shared, 0.0)))
-    scale_st = np.where(const_st, 1.0, np.sqrt(np.maximum(var_st, 0.0)))
-    ind_zero = w <= 0
-
-    # Global block: intercept + 25 centred, scaled shared columns.
-    g = np.zeros((nf + 1, nf + 1))
-    g[0, 0] = n
-    g[1:, 1:] = total.m2[:nf, :nf] / np.outer(scale_shared, scale_shared)
-    g[1:, 1:][const_shared, :] = 0.0
-    g[1:, 1:][:, const_shared] = 0.0
-    r_g = np.zeros(nf + 1)
-    r_g[0] = n * mu[D - 1]
-    r_g[1:] = np.where(const_shared, 0.0, total.m2[:nf, D - 1] / scale_shared)
-
-    # Station blocks on uncentred scaled columns u = v * 1_s / scale and the indicator.
-    raw = m2_vv + cnt[:, None, None] * np.einsum("ki,kj->kij", sv, sv)
-    h = np.zeros((ns, 4, 4))
-    h[:, :3, :3] = raw / np.einsum("ki,kj->kij", scale_st, scale_st)
-    h[:, :3, 3] = h[:, 3, :3] = cnt[:, None] * sv / scale_st
-    h[:, 3, 3] = cnt
-    k = np.zeros((ns, nf + 1, 4))
-    k[:, 0, :3] = cnt[:, None] * sv / scale_st
-    k[:, 0, 3] = cnt
+    live = np.append(True, ~is_constant(var_shared, mu[:nf], n))
+    own_live = np.column_stack([~is_constant(var_st, col_st, n), w > 0])
+    scale_shared = np.where(live[1:], np.sqrt(np.maximum(var_shared, 0.0)), 1.0)
+    scale_st = np.column_stack([np.where(own_live[:, :3], np.sqrt(np.maximum(var_st, 0.0)), 1.0), np.ones(ns)])
+
+    shared = np.zeros((nf + 1, nf + 1))
+    shared[0, 0] = n
+    shared[1:, 1:] = total.m2[:nf, :nf] / np.outer(scale_shared, scale_shared)
+    right = np.append(0.0, total.m2[:nf, T] / scale_shared)
+
+    # Station columns are u = v * 1_s / scale and the indicator, which is v = 1.
+    v = np.column_stack([sv, np.ones(ns)])
+    own = cnt[:, None, None] * np.einsum("ki,kj->kij", v, v)
+    own[:, :3, :3] += m2_vv
+    link = np.zeros((ns, nf + 1, 4))
+    link[:, 0] = cnt[:, None] * v
     dev = means[:, :nf] - mu[:nf]
-    cross = m2[:, :nf][:, :, STATION_IDX] + cnt[:, None, None] * np.einsum("ki,kj->kij", dev, sv)
-    k[:, 1:, :3] = cross / scale_shared[None, :, None] / scale_st[:, None, :]
-    k[:, 1:, 3] = cnt[:, None] * dev / scale_shared[None, :]
-    k[:, 1:, :][:, const_shared, :] = 0.0
-    r_s = np.zeros((ns, 4))
-    r_s[:, :3] = (m2[:, STATION_IDX, D - 1] + cnt[:, None] * sv * means[:, D - 1 : D]) / scale_st
-    r_s[:, 3] = cnt * means[:, D - 1]
-    dead = np.concatenate([const_st, ind_zero[:, None]], axis=1)  # (ns, 4)
-    h[np.broadcast_to(dead[:, :, None], h.shape)] = 0.0
-    h[np.broadcast_to(dead[:, None, :], h.shape)] = 0.0
-    k[np.broadcast_to(dead[:, None, :], k.shape)] = 0.0
-    r_s[dead] = 0.0
-
-    penalty_g = np.full(nf + 1, 1.0)
-    penalty_g[0] = 0.0
-    out: dict[float, np.ndarray] = {}
-    for a in alphas:
-        hs = h + a * np.eye(4)[None]
-        kt_sol = np.linalg.solve(hs, np.transpose(k, (0, 2, 1)))  # (ns, 4, 26)
-        rs_sol = np.linalg.solve(hs, r_s[:, :, None])[:, :, 0]  # (ns, 4)
-        reduced = g + a * np.diag(penalty_g) - np.einsum("kij,kjl->il", k, kt_sol)
-        rhs = r_g - np.einsum("kij,kj->i", k, rs_sol)
-        beta_g = np.linalg.solve(reduced, rhs)
-        beta_s = rs_sol - np.einsum("kij,j->ki", kt_sol, beta_g)
-        coef = np.concatenate([beta_g[1:], beta_s.reshape(-1)])
-        out[a] = (beta_g[0], coef)
+    link[:, 1:] = cnt[:, None, None] * np.einsum("ki,kj->kij", dev, v)
+    link[:, 1:, :3] += m2[:, :nf][:, :, STATION_IDX]
+    own_right = cnt[:, None] * v * (means[:, T:] - mu[T])
+    own_right[:, :3] += m2[:, STATION_IDX, T]
+    own = own / scale_st[:, :, None] / scale_st[:, None, :]
+    link = link / np.append(1.0, scale_shared)[None, :, None] / scale_st[:, None, :]
 
     terms: list[tuple[str, str | None]] = [(c, None) for c in FEATURES]
     for s in stations:
         terms += [(c, s) for c in STATION_FEATURES] + [(INDICATOR, s)]
-    center = np.concatenate([mu[:nf], np.column_stack([col_st, np.zeros(ns)]).reshape(-1)])
-    scale = np.concatenate([scale_shared, np.column_stack([scale_st, np.ones(ns)]).reshape(-1)])
-    col_mean = np.concatenate([mu[:nf], np.column_stack([col_st, cnt / n]).reshape(-1)])
     design = Design(
-        n=n, stations=stations, terms=terms, center=center, scale=scale, col_mean=col_mean,
-        gram=None, rhs=None, t_mean=float(mu[D - 1]), t_var=float(total.m2[D - 1, D - 1] / n),
+        n=n, stations=stations, terms=terms,
+        center=np.concatenate([mu[:nf], np.column_stack([col_st, np.zeros(ns)]).ravel()]),
+        scale=np.concatenate([scale_shared, scale_st.ravel()]),
+        col_mean=np.concatenate([mu[:nf], np.column_stack([col_st, cnt / n]).ravel()]),
+        t_mean=float(mu[T]), t_var=float(total.m2[T, T] / n),
+    )
+    system = ArrowSystem(
+        shared=shared * np.outer(live, live) / n, link=link * live[None, :, None] * own_live[:, None, :] / n,
+        own=own * own_live[:, :, None] * own_live[:, None, :] / n, right=right * live / n,
+        own_right=own_right / scale_st * own_live / n, live=live, own_live=own_live, target=design.t_var,
     )
-    # The intercept follows from the coefficients (``intercept``), as for the
-    # dense fit, so only the slopes are returned.
-    return design, {a: coef for a, (_, coef) in out.items()}
+    return design, system
+
+
+def ridge_arrow(per_station: dict[str, Moments], alphas: list[float]) -> tuple[Design, dict[float, np.ndarray]]:
+    """Pooled ridge for every penalty: minimizes sum (t - c - z.b)^2 + alpha * |b|^2."""
+    design, system = arrow_system(per_station)
+    out: dict[float, np.ndarray] = {}
+    for a in alphas:
+        penalty = np.append(0.0, np.full(len(FEATURES), a / design.n))
+        b, own = system.solve(system.right, system.own_right, system.live, system.own_live, penalty, np.full_like(system.own_right, a / design.n))
+        # The intercept follows from the coefficients.
+        out[a] = np.concatenate([b[1:], own.ravel()])
+    return design, out
+
+
+def _soft(x: np.ndarray | float, t: float):
+    return np.sign(x) * np.maximum(np.abs(x) - t, 0.0)
+
+
+@dataclass
+class LassoFit:
+    """Coefficients on their way to the minimum of (1/2n) |t - c - Z b|^2 + alpha * |b|_1."""
+
+    system: ArrowSystem
+    alpha: float
+    b: np.ndarray  # intercept, then the shared columns
+    own: np.ndarray  # (stations, 4)
+
+    def slopes(self) -> tuple[np.ndarray, np.ndarray]:
+        """How fast the squared error falls with each coefficient."""
+        fitted, own_fitted = self.system.product(self.b, self.own)
+        return self.system.right - fitted, self.system.own_right - own_fitted
+
+    def gap(self) -> tuple[float, float]:
+        """The objective, and a bound on how far it lies above the minimum."""
+        s = self.system
+        slope, own_slope = self.slopes()
+        # With the best intercept the residuals add up to zero, as the dual problem asks.
+        change = slope[0] / s.shared[0, 0]
+        self.b[0] += change
+        slope, own_slope = slope - change * s.shared[:, 0], own_slope - change * s.link[:, 0]
+        explained = self.b @ s.right + (self.own * s.own_right).sum()
+        squares = s.target - explained - self.b @ slope - (self.own * own_slope).sum()
+        steepest = max(np.abs(slope[1:]).max(), np.abs(own_slope).max(initial=0.0))
+        shrink = min(1.0, self.alpha / steepest) if steepest else 1.0
+        objective = 0.5 * squares + self.alpha * (np.abs(self.b[1:]).sum() + np.abs(self.own).sum())
+        return objective, objective - shrink * (s.target - explained) + 0.5 * shrink**2 * squares
+
+    def sweep(self) -> None:
+        """Coordinate descent over all columns, a column of all stations at once."""
+        s, slope = self.system, self.slopes()[0]
+        for j in np.flatnonzero(s.live):
+            size = s.shared[j, j]
+            new = _soft(slope[j] + size * self.b[j], self.alpha if j else 0.0) / size
+            slope -= (new - self.b[j]) * s.shared[:, j]
+            self.b[j] = new
+        own_slope = self.slopes()[1]
+        for j in range(4):
+            size = np.where(s.own_live[:, j], s.own[:, j, j], 1.0)
+            new = np.where(s.own_live[:, j], _soft(own_slope[:, j] + size * self.own[:, j], self.alpha) / size, 0.0)
+            own_slope -= (new - self.own[:, j])[:, None] * s.own[:, :, j]
+            self.own[:, j] = new
+
+    def jump(self) -> bool:
+        """Towards the solution for the columns in use with their signs, as far as the objective falls.
+
+        Returns whether the sign of a coefficient kept it from getting there.
+        """
+        s = self.system
+        slope, own_slope = self.slopes()
+        used, own_used = (self.b != 0) & s.live, self.own != 0
+        used[0] = True
+        sign = np.append(0.0, np.sign(self.b[1:]))
+        # A trace of a ridge gives dependent columns a direction too.
+        trace, own_trace = 1e-11 * np.diag(s.shared), 1e-11 * np.einsum("sii->si", s.own)
+        step, own_step = s.solve(slope - self.alpha * sign, own_slope - self.alpha * np.sign(self.own), used, own_used, trace, own_trace)
+        curve, own_curve = s.product(step, own_step)
+        curvature = max(float(step @ curve + (own_step * own_curve).sum()), 0.0)
+        place, move = np.concatenate([self.b[1:], self.own.ravel()]), np.concatenate([step[1:], own_step.ravel()])
+        fall = float(slope @ step + (own_slope * own_step).sum() - self.alpha * (np.sign(place) * move).sum())
+        # On the way each coefficient that crosses zero makes the objective fall more slowly from there on.
+        moving = np.flatnonzero((place * move) < 0)
+        crossing = -place[moving] / move[moving]
+        order = np.argsort(crossing)
+        moving, crossing = moving[order], crossing[order]
+        slower = 2 * self.alpha * np.abs(move[moving]).cumsum()
+        before = fall - np.append(0.0, slower[:-1]) - curvature * crossing if len(crossing) else crossing
+        stop = np.flatnonzero(before - 2 * self.alpha * np.abs(move[moving]) <= 0)
+        first = int(stop[0]) if len(stop) else len(crossing)
+        rest = fall - (slower[first - 1] if first else 0.0)
+        length = rest / curvature if curvature > 0 else np.inf
+        if first < len(crossing):
+            length = min(length, crossing[first])
+        if not np.isfinite(length) or length <= 0:
+            return False
+        new = place + length * move
+        new[moving[np.abs(crossing - length) <= 1e-14 * length]] = 0.0
+        self.b = np.append(self.b[0] + length * step[0], new[: len(FEATURES)])
+        self.own = new[len(FEATURES) :].reshape(self.own.shape)
+        return bool(len(crossing)) and crossing[0] <= length
+
+
+def lasso_arrow(design: Design, system: ArrowSystem, alpha: float, start: np.ndarray | None = None, max_steps: int = LASSO_MAX_ITER, tol: float = LASSO_GAP) -> np.ndarray:
+    """Lasso coefficients at one penalty, from those of ``start`` if given.
+
+    Sweeps of coordinate descent choose the columns, many at once, and always
+    lower the objective; a jump then solves for the chosen ones together, which
+    sweeps alone would take thousands of rounds for where columns depend on each
+    other.  The fit ends when the duality gap proves the objective to be within
+    ``tol`` of its minimum, relatively.
+    """
+    nf = len(FEATURES)
+    if len(design.stations) == 1:  # its own columns repeat shared ones, which cannot lower the objective
+        none = np.zeros_like(system.own_live)
+        system = replace(system, own=np.zeros_like(system.own), link=np.zeros_like(system.link), own_right=np.zeros_like(system.own_right), own_live=none)
+    start = np.zeros(len(design.terms)) if start is None else start
+    fit = LassoFit(system, alpha, np.append(0.0, start[:nf]), start[nf:].reshape(-1, 4).copy())
+    for _ in range(max_steps):
+        fit.sweep()
+        while fit.jump():
+            pass
+        objective, gap = fit.gap()
+        # Below the last term the gap is rounding error of the target's variance.
+        if gap <= tol * objective + 1e-14 * system.target:
+            return np.concatenate([fit.b[1:], fit.own.ravel()])
+    raise ArithmeticError(f"the lasso did not converge in {max_steps} steps at penalty {alpha}")

@@ -56,34 +56,30 @@ def audit_targets(features: DataFrame) -> None:
 
 
 def _partial_moments(group_cols: list[str]):
-    """Per partition: count, shifted sums and cross-products per group key.
-
-    Each Arrow batch is reduced per key with NumPy and pandas; the reduced
-    rows of all batches of the partition are summed again before one frame
-    is yielded, so the Spark merge sees one row per key and partition.
-    """
-    pairs = list(zip(*IU))
-    value_cols = ["n", *[f"s{i}" for i in range(D)], *[f"p{i}_{j}" for i, j in pairs]]
-    shift_cols = [f"_m{i}" for i in range(D)]
+    """Per partition: count, shifted sums and cross-products per group key, as one matrix product a group and batch."""
+    columns = [*group_cols, "n", *[f"m{i}" for i in range(D)], *[f"s{i}" for i in range(D)], *[f"p{i}_{j}" for i, j in zip(*IU)]]
 
     def run(batches):
-        sums, shifts = [], []
+        found: dict[tuple, list] = {}
         for pdf in batches:
             if pdf.empty:
                 continue
-            x = pdf[[f"_x{i}" for i in range(D)]].to_numpy(dtype="float64")
-            block = np.column_stack([np.ones(len(pdf)), x, x[:, IU[0]] * x[:, IU[1]]])
-            frame = pd.DataFrame(block, columns=value_cols)
-            for g in group_cols:
-                frame[g] = pdf[g].to_numpy()
-            sums.append(frame.groupby(group_cols, sort=False, dropna=False).sum())
-            shifts.append(pdf.groupby(group_cols, sort=False, dropna=False)[shift_cols].first())
-        if not sums:
-            return
-        total = pd.concat(sums).groupby(level=list(range(len(group_cols))), sort=False, dropna=False).sum()
-        first = pd.concat(shifts).groupby(level=list(range(len(group_cols))), sort=False, dropna=False).first()
-        out = total.join(first).reset_index().rename(columns={f"_m{i}": f"m{i}" for i in range(D)})
-        yield out[[*group_cols, "n", *[f"m{i}" for i in range(D)], *[f"s{i}" for i in range(D)], *[f"p{i}_{j}" for i, j in pairs]]]
+            group = pdf.groupby(group_cols, sort=False, dropna=False).ngroup().to_numpy()
+            order = np.argsort(group, kind="stable")
+            x = np.column_stack([np.ones(len(pdf)), pdf[[f"_x{i}" for i in range(D)]].to_numpy(dtype="float64")])[order]
+            first = np.flatnonzero(np.append(True, np.diff(group[order]) > 0))
+            heads = pdf.iloc[order[first]]
+            shifts = heads[[f"_m{i}" for i in range(D)]].to_numpy()
+            for key, shift, a, b in zip(heads[group_cols].itertuples(index=False, name=None), shifts, first, [*first[1:], len(x)]):
+                part = x[a:b]
+                product = part.T @ part
+                if key in found:
+                    found[key][1] += product
+                else:
+                    found[key] = [shift, product]
+        if found:
+            rows = [[*key, m[0, 0], *shift, *m[0, 1:], *m[1:, 1:][IU]] for key, (shift, m) in found.items()]
+            yield pd.DataFrame(rows, columns=columns)
 
     return run
 
@@ -92,9 +88,8 @@ def moment_frame(features: DataFrame, group_cols: list[str]) -> DataFrame:
     """Per group: n, shift (the group's mean), shifted sums and shifted cross-products.
 
     ``features`` must carry ``estacion``, the group columns, the 25 features
-    and ``y_target``.  The 351 cross-products per row are formed in NumPy on
-    Arrow batches and summed per group inside each batch; Spark then merges
-    the per-batch partials, a few rows per group.
+    and ``y_target``.  Each task sums the cross-products of its rows per group;
+    Spark then merges these partial sums, a row per group and task.
     """
     rows = log_target(features)
     shift = stored_side(
@@ -145,31 +140,17 @@ class Moments:
         return Moments(n, mean, m2)
 
 
-def collect_moments(frame: DataFrame, group_cols: list[str]) -> dict[tuple, Moments]:
-    """Brings the (small) moment table to the driver as ``Moments`` per group key."""
-    pdf = frame.toPandas()
-    out: dict[tuple, Moments] = {}
-    if pdf.empty:
-        return out
+def station_moments(pdf: pd.DataFrame) -> dict[str, Moments]:
+    """Per station, the merge of its rows of a moment frame."""
     n = pdf["n"].to_numpy(dtype="float64")
     m = pdf[[f"m{i}" for i in range(D)]].to_numpy(dtype="float64")
     s = pdf[[f"s{i}" for i in range(D)]].to_numpy(dtype="float64")
     p = pdf[[f"p{i}_{j}" for i, j in zip(*IU)]].to_numpy(dtype="float64")
-    keys = list(pdf[group_cols].itertuples(index=False, name=None))
-    for k in range(len(pdf)):
+    out: dict[str, Moments] = {}
+    for k, station in enumerate(pdf["estacion"]):
         raw = np.zeros((D, D))
         raw[IU] = p[k]
         raw = raw + np.triu(raw, 1).T
-        d = s[k] / n[k]
-        out[keys[k]] = Moments(n[k], m[k] + d, raw - np.outer(s[k], s[k]) / n[k])
-    return out
-
-
-def merge_blocks(moments: dict[tuple, Moments], max_block: int | None = None) -> dict[str, Moments]:
-    """Per station, the merge of its blocks 0..max_block (all blocks when None)."""
-    out: dict[str, Moments] = {}
-    for (station, block), m in sorted(moments.items(), key=lambda kv: (kv[0][0], kv[0][1])):
-        if max_block is not None and block > max_block:
-            continue
-        out[station] = out.get(station, Moments.empty()).merge(m)
+        own = Moments(n[k], m[k] + s[k] / n[k], raw - np.outer(s[k], s[k]) / n[k])
+        out[station] = out[station].merge(own) if station in out else own
     return out

@@ -131,16 +131,18 @@ def number_all(df: DataFrame, order: list[str], out_col: str) -> DataFrame:
     return counted.join(F.broadcast(offsets), "_range").withColumn(out_col, F.col("_before") + F.col("_inside")).drop("_range", "_inside", "_before")
 
 
-def group_offsets(df: DataFrame, group: str = STATION) -> DataFrame:
-    """Per group: its row count and the rows of all groups before it.
+def group_offsets(df: DataFrame, group: str = STATION, within: list[str] | None = None) -> DataFrame:
+    """Per group: its row count, the rows of all groups before it, and the rows of all groups.
 
-    Groups are ordered by the group key (code-point order for strings).  The
-    output has one row per group, so the un-partitioned running sum over it
-    is small.
+    Groups are ordered by the group key (code-point order for strings), on
+    their own for each value of the ``within`` columns.  The output has one row
+    per group, so the running sum over it is small.
     """
-    counts = df.groupBy(group).agg(F.count(F.lit(1)).alias("_group_rows"))
-    running = Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
-    return counts.withColumn("_group_offset", F.coalesce(F.sum("_group_rows").over(running), F.lit(0)))
+    within = within or []
+    counts = df.groupBy(*within, group).agg(F.count(F.lit(1)).alias("_group_rows"))
+    every = Window.partitionBy(*within) if within else Window.partitionBy(F.lit(0))
+    before = F.sum("_group_rows").over(every.orderBy(group).rowsBetween(Window.unboundedPreceding, -1))
+    return counts.withColumns({"_group_offset": F.coalesce(before, F.lit(0)), "_all_rows": F.sum("_group_rows").over(every)})
 
 
 def with_halo(

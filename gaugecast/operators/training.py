@@ -2,13 +2,12 @@
 
 Work split:
 
-* Executors: moments per (station, block) in one aggregation; scoring of
-  every held-out row against every (fold, penalty) model in one join; the
-  per-fold error aggregation; and, for per-station models, each station's
-  whole search (a grouped map over that station's few moment rows).
-* Driver: only the pooled solve, whose input is the moment table (one row
-  per station and block, independent of the number of readings) and whose
-  output is a coefficient table broadcast back as a small DataFrame.
+* Moments per (data set, station, block) come from one aggregation over the rows.
+* Each fold of each pooled model, and each station's whole search, is a grouped
+  map over moment rows, whose number depends on the stations, not on the readings.
+* Held-out rows are scored in joins with the fitted coefficients.
+
+Nothing that grows with stations or data sets passes through the driver.
 """
 
 from __future__ import annotations
@@ -29,16 +28,13 @@ from gaugecast.config import (
 from gaugecast.functions.columns import is_finite
 from gaugecast.operators.holdout import pooled_blocks, station_blocks
 from gaugecast.operators.joins import stored_side
-from gaugecast.operators.linear import Design, build_design, effective, intercept, lasso_fit, ridge_arrow, ridge_path
+from gaugecast.operators.linear import Design, arrow_system, effective, intercept, lasso_arrow, ridge_arrow
 from gaugecast.operators.materialize import materialize
 from gaugecast.operators.moments import (
-    D,
-    IU,
     Moments,
     audit_targets,
-    collect_moments,
-    merge_blocks,
     moment_frame,
+    station_moments,
 )
 
 TERM_SCHEMA = "term string, estacion string, center double, scale double, coef double"
@@ -52,25 +48,18 @@ TIE = 1e-9
 # ---------------------------------------------------------------------------
 
 
-def fit_design(design: Design, model_type: str, alphas: list[float]) -> dict[float, np.ndarray]:
-    if model_type == "ridge":
-        return ridge_path(design, alphas)
-    if model_type == "lasso":
-        out: dict[float, np.ndarray] = {}
-        start = None
-        for a in sorted(alphas, reverse=True):
-            start = lasso_fit(design, a, start=start)
-            out[a] = start
-        return out
-    raise ValueError(f"unknown model type {model_type!r}; expected 'ridge' or 'lasso'")
-
-
-def pooled_fits(per_station: dict, model_type: str, alphas: list[float]) -> tuple[Design, dict[float, np.ndarray]]:
+def fit_path(per_station: dict[str, Moments], model_type: str, alphas: list[float]) -> tuple[Design, dict[float, np.ndarray]]:
     """Design columns and coefficients of the pooled model for every penalty."""
     if model_type == "ridge":
         return ridge_arrow(per_station, alphas)
-    design = build_design(per_station)
-    return design, (fit_design(design, model_type, alphas) if alphas else {})
+    if model_type != "lasso":
+        raise ValueError(f"unknown model type {model_type!r}; expected 'ridge' or 'lasso'")
+    design, system = arrow_system(per_station)
+    out: dict[float, np.ndarray] = {}
+    start = None
+    for a in sorted(alphas, reverse=True):
+        out[a] = start = lasso_arrow(design, system, a, start)
+    return design, out
 
 
 def term_rows(design: Design, coef: np.ndarray) -> list[tuple]:
@@ -152,43 +141,87 @@ def mark_best(cv: DataFrame, by: list[str] | None = None) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Pooled models
+# Pooled models, one for each data set
 # ---------------------------------------------------------------------------
 
+#: Names the data set that a feature row belongs to; absent where there is only one.
+SET = "data_set"
+FOLD_FIT_SCHEMA = f"{SET} string, fold int, estacion string, coefs array<array<double>>"
 
-def block_moments(blocks: DataFrame) -> dict[tuple, Moments]:
-    """Moments per (station, block) of rows that carry a fold block."""
-    return collect_moments(moment_frame(blocks.where(F.col("block").isNotNull()), ["estacion", "block"]), ["estacion", "block"])
 
+def with_set(features: DataFrame) -> DataFrame:
+    return features if SET in features.columns else features.withColumn(SET, F.lit(""))
 
-def pooled_fold_scores(
-    spark: SparkSession,
-    blocks: DataFrame,
-    moments: dict[tuple, Moments],
-    model_type: str,
-    alphas: list[float],
-    splits: int = CV_SPLITS,
-) -> DataFrame:
-    """(alpha, fold, r2, rmse): fold k trains on blocks 0..k of all stations and tests on block k+1."""
-    shared_rows, station_rows = [], []
-    for k in range(splits):
-        per_station = merge_blocks(moments, max_block=k)
-        if not per_station:
-            continue
-        design, fits = pooled_fits(per_station, model_type, alphas)
-        for a, coef in fits.items():
-            const, shared, per_station = scoring_rows(design, coef)
-            shared_rows.append((k, float(a), const, shared))
-            station_rows += [(k, float(a), s, v) for s, v in per_station.items()]
-    shared_df = spark.createDataFrame(shared_rows, "fold int, alpha double, const double, beta array<double>")
-    station_df = spark.createDataFrame(station_rows, "fold int, alpha double, estacion string, sbeta array<double>")
-    test = blocks.where(F.col("block") >= 1).withColumn("fold", (F.col("block") - 1).cast("int"))
+
+def block_moments(blocks: DataFrame) -> DataFrame:
+    """Stored moments per (data set, station, block) of rows that carry a fold block."""
+    return materialize(moment_frame(with_set(blocks).where(F.col("block").isNotNull()), [SET, "estacion", "block"]))
+
+
+def fit_folds(model_type: str, alphas: list[float]):
+    """Grouped map over one training set's moments: raw-scale coefficients, a list per penalty.
+
+    The row without a station holds the constant and the 25 shared coefficients,
+    a station's row its three interactions and its indicator.
+    """
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        design, fits = fit_path(station_moments(pdf), model_type, alphas)
+        rows = [scoring_rows(design, fits[a]) for a in alphas]
+        data_set, fold = pdf[SET].iloc[0], pdf["fold"].iloc[0]
+        out = [(data_set, fold, None, [[const, *shared] for const, shared, _ in rows])]
+        out += [(data_set, fold, s, [own[s] for _, _, own in rows]) for s in design.stations]
+        return pd.DataFrame(out, columns=[SET, "fold", "estacion", "coefs"])
+
+    return fit
+
+
+def pooled_fold_scores(blocks: DataFrame, moments: DataFrame, model_type: str, alphas: list[float], splits: int = CV_SPLITS) -> DataFrame:
+    """(data_set, alpha, fold, r2, rmse): fold k trains on blocks 0..k of all stations and tests on block k+1.
+
+    Every fold of every data set is fitted in a task of its own.
+    """
+    training = moments.where(F.col("block") < splits).withColumn("fold", F.explode(F.sequence("block", F.lit(splits - 1))))
+    fits = materialize(training.groupBy(SET, "fold").applyInPandas(fit_folds(model_type, alphas), FOLD_FIT_SCHEMA))
+    grid = F.array(*[F.lit(float(a)) for a in alphas])
+    each = fits.select(SET, "fold", "estacion", F.explode(F.arrays_zip(grid.alias("alpha"), "coefs")).alias("_f"))
+    each = each.select(SET, "fold", "estacion", F.col("_f.alpha").alias("alpha"), F.col("_f.coefs").alias("coefs"))
+    shared = each.where(F.col("estacion").isNull()).select(
+        SET, "fold", "alpha", F.col("coefs")[0].alias("const"), F.slice("coefs", 2, len(FEATURES)).alias("beta")
+    )
+    own = each.where(F.col("estacion").isNotNull()).withColumnRenamed("coefs", "sbeta")
+    test = with_set(blocks).where(F.col("block") >= 1).withColumn("fold", (F.col("block") - 1).cast("int"))
     scored = (
-        test.join(F.broadcast(shared_df), "fold")
-        .join(stored_side(station_df), ["fold", "alpha", "estacion"], "left")
-        .select("alpha", "fold", F.col("y_target").alias("real"), F.expm1(linear_log_prediction()).alias("pred"))
+        test.join(stored_side(shared), [SET, "fold"])
+        .join(stored_side(own), [SET, "fold", "alpha", "estacion"], "left")
+        .select(SET, "alpha", "fold", F.col("y_target").alias("real"), F.expm1(linear_log_prediction()).alias("pred"))
     )
-    return fold_metrics(scored, ["alpha"])
+    return fold_metrics(scored, [SET, "alpha"])
+
+
+def search_sets(features: DataFrame, model_type: str, alphas: list[float], splits: int = CV_SPLITS) -> tuple[DataFrame, DataFrame]:
+    """Cross-validation of every penalty for the pooled model of each data set.
+
+    Returns (data_set, alpha, r2_cv_mean, rmse_cv_mean, best) and the moments, which
+    the final fit reuses.  A data set with fewer than ``splits`` + 1 rows is in neither.
+    """
+    blocks = materialize(pooled_blocks(with_set(features), splits, within=[SET]))
+    moments = block_moments(blocks)
+    scores = pooled_fold_scores(blocks, moments, model_type, alphas, splits)
+    return mark_best(materialize(cv_means(scores, [SET, "alpha"], splits)), [SET]), moments
+
+
+def fit_sets(moments: DataFrame, model_type: str, alphas: DataFrame) -> DataFrame:
+    """Terms of the pooled model of each data set in ``alphas`` (data_set, alpha), fitted on all its moments."""
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        alpha = float(pdf["alpha"].iloc[0])
+        design, fits = fit_path(station_moments(pdf), model_type, [alpha])
+        rows = pd.DataFrame(term_rows(design, fits[alpha]), columns=["term", "estacion", "center", "scale", "coef"])
+        rows.insert(0, SET, pdf[SET].iloc[0])
+        return rows
+
+    return moments.join(stored_side(alphas.select(SET, "alpha")), SET).groupBy(SET).applyInPandas(fit, f"{SET} string, {TERM_SCHEMA}")
 
 
 def pooled_cv(
@@ -197,45 +230,34 @@ def pooled_cv(
     model_type: str,
     alphas: list[float] | None = None,
     splits: int = CV_SPLITS,
-) -> tuple[DataFrame, dict[tuple, Moments]]:
-    """Cross-validation scores of the pooled model for every penalty.
+) -> tuple[DataFrame, DataFrame]:
+    """Cross-validation scores of one pooled model for every penalty.
 
     Returns (alpha, r2_cv_mean, rmse_cv_mean, best) and the block moments,
     reused by the final refit.
     """
     alphas = alphas or (RIDGE_ALPHAS if model_type == "ridge" else LASSO_ALPHAS)
     audit_targets(features)
-    blocks = materialize(pooled_blocks(features, splits))
-    moments = block_moments(blocks)
-    cv = cv_means(pooled_fold_scores(spark, blocks, moments, model_type, alphas, splits), ["alpha"], splits)
+    cv, moments = search_sets(features, model_type, alphas, splits)
     all_alphas = spark.createDataFrame([(float(a),) for a in alphas], "alpha double")
-    return mark_best(all_alphas.join(cv, "alpha", "left")).orderBy("alpha"), moments
+    return all_alphas.join(F.broadcast(cv.drop(SET)), "alpha", "left").fillna(False, ["best"]).orderBy("alpha"), moments
 
 
-def pooled_fit(
-    spark: SparkSession,
-    moments: dict[tuple, Moments],
-    model_type: str,
-    alpha: float,
-) -> DataFrame:
+def pooled_fit(spark: SparkSession, moments: DataFrame, model_type: str, alpha: float) -> DataFrame:
     """Terms of the pooled model fitted on every block at one penalty."""
-    design, fits = pooled_fits(merge_blocks(moments), model_type, [alpha])
-    return spark.createDataFrame(term_rows(design, fits[alpha]), TERM_SCHEMA)
+    return materialize(fit_sets(moments, model_type, spark.createDataFrame([("", float(alpha))], f"{SET} string, alpha double")).drop(SET))
 
 
 def fit_pooled(spark: SparkSession, features: DataFrame, model_type: str, alpha: float) -> DataFrame:
     """Fit the pooled model on all feature rows at a fixed penalty."""
     audit_targets(features)
-    frame = moment_frame(features.withColumn("block", F.lit(0)), ["estacion", "block"])
-    return pooled_fit(spark, collect_moments(frame, ["estacion", "block"]), model_type, alpha)
+    return pooled_fit(spark, block_moments(features.withColumn("block", F.lit(0))), model_type, alpha)
 
 
 def scale_stats(spark: SparkSession, features: DataFrame) -> DataFrame:
     """Center and scale of every design column over the feature rows."""
-    frame = moment_frame(features.withColumn("block", F.lit(0)), ["estacion", "block"])
-    design, _ = pooled_fits(merge_blocks(collect_moments(frame, ["estacion", "block"])), "ridge", [])
-    rows = [(t, s, float(c), float(sc)) for (t, s), c, sc in zip(design.terms, design.center, design.scale)]
-    return spark.createDataFrame(rows, "term string, estacion string, center double, scale double")
+    terms = pooled_fit(spark, block_moments(features.withColumn("block", F.lit(0))), "ridge", 1.0)
+    return terms.where(F.col("term") != "intercept").select("term", "estacion", "center", "scale")
 
 
 # ---------------------------------------------------------------------------
@@ -243,19 +265,6 @@ def scale_stats(spark: SparkSession, features: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _moments_from_rows(pdf: pd.DataFrame) -> dict[tuple, Moments]:
-    out = {}
-    for _, row in pdf.iterrows():
-        raw = np.zeros((D, D))
-        raw[IU] = [row[f"p{i}_{j}"] for i, j in zip(*IU)]
-        raw = raw + np.triu(raw, 1).T
-        s = np.array([row[f"s{i}"] for i in range(D)])
-        m = np.array([row[f"m{i}"] for i in range(D)])
-        n = float(row["n"])
-        out[(row["estacion"], int(row["block"]))] = Moments(n, m + s / n, raw - np.outer(s, s) / n)
-    return out
-
-
 STATION_FIT_SCHEMA = (
     "estacion string, model_type string, fold int, alpha double, const double, beta array<double>, "
     "terms array<struct<term:string,estacion:string,center:double,scale:double,coef:double>>"
@@ -273,16 +282,15 @@ def station_search(grids: dict[str, list[float]], folds: int):
     idx = {c: i for i, c in enumerate(FEATURES)}
 
     def search(pdf: pd.DataFrame) -> pd.DataFrame:
-        moments = _moments_from_rows(pdf)
         station = pdf["estacion"].iloc[0]
         rows = []
         for k in range(folds):
-            per = merge_blocks(moments, max_block=k)
-            if per.get(station) is None or per[station].n == 0:
+            per = station_moments(pdf[pdf["block"] <= k])
+            if not per:
                 continue
-            design = build_design(per)
             for model_type, alphas in grids.items():
-                for a, coef in fit_design(design, model_type, alphas).items():
+                design, fits = fit_path(per, model_type, alphas)
+                for a, coef in fits.items():
                     const, beta = effective(design, coef)
                     merged = beta[:nf].copy()
                     for j, c in enumerate(STATION_FEATURES):

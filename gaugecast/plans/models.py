@@ -82,8 +82,7 @@ def train_pooled(
     if best is None:
         raise ValueError("no penalty could be scored; too few feature rows")
     terms = pooled_fit(spark, moments, model_type, float(best["alpha"]))
-    n_samples = int(sum(m.n for m in moments.values()))
-    n_stations = len({s for s, _ in moments})
+    n_samples, n_stations = moments.agg(F.sum("n").cast("long"), F.countDistinct("estacion")).first()
     meta = spark.createDataFrame(
         [(model_type, horizon, float(best["alpha"]), best["r2_cv_mean"], best["rmse_cv_mean"], n_samples, n_stations, 25 + 4 * n_stations)],
         "model_type string, horizon int, best_alpha double, r2_cv_mean double, rmse_cv_mean double, "
@@ -212,7 +211,7 @@ def backtest_pooled_over_time(spark: SparkSession, tables_dir: str, model_type:
     blocks = materialize(numbered.withColumn("block", F.when(total >= CV_SPLITS + 1, block_of(F.col("_row"), total))).drop("_row"))
     moments = block_moments(blocks)
     alphas = RIDGE_ALPHAS if model_type == "ridge" else LASSO_ALPHAS
-    scores = materialize(pooled_fold_scores(spark, blocks, moments, model_type, alphas))
+    scores = materialize(pooled_fold_scores(blocks, moments, model_type, alphas).drop("data_set"))
     best = mark_best(cv_means(scores, ["alpha"])).where("best").select("alpha")
 
     fold = (F.col("block") - 1).cast("int").alias("fold")

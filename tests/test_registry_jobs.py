@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from gaugecast.config import RIDGE_ALPHAS
 from gaugecast.operators.features import build_features
-from gaugecast.operators.linear import build_design, distinct_columns, lasso_fit
 from gaugecast.operators.materialize import materialize, new_shared_folder
-from gaugecast.operators.moments import collect_moments, moment_frame, merge_blocks
+from gaugecast.operators.moments import moment_frame, station_moments
+from gaugecast.operators.training import fit_path
 from gaugecast.plans import evaluation, intake, models
 from gaugecast.sources import registry as reg
 
-from dense_models import cv_r2, design, predict, ridge
+from dense_models import cv_r2, design, predict, ridge, scaler
 
 
 @pytest.fixture(scope="module")
@@ -103,12 +103,12 @@ def test_station_forecasts_equal_dense_fits(spark, small):
 def test_short_series_reach_the_lasso_optimum(spark, small):
     one = build_features(spark.read.parquet(f"{small}/gauge_readings.parquet"), 3, by="estacion")
     counts = one.groupBy("estacion").count().where("count > 40").orderBy("count", "estacion").first()
-    rows = one.where(F.col("estacion") == counts["estacion"]).orderBy("pos").limit(20).withColumn("block", F.lit(0))
-    fitted = build_design(merge_blocks(collect_moments(moment_frame(materialize(rows), ["estacion", "block"]), ["estacion", "block"])))
-    assert len(distinct_columns(fitted.gram / fitted.n)) < len(fitted.terms)
-    for alpha in (0.1, 0.001, 0.00005):
-        b = lasso_fit(fitted, alpha)
-        slope = (fitted.rhs - fitted.gram @ b) / fitted.n
+    rows = materialize(one.where(F.col("estacion") == counts["estacion"]).orderBy("pos").limit(20).withColumn("block", F.lit(0)))
+    x, names, t = design(rows.toPandas())
+    z = (x - x.mean(0)) / scaler(x, names)[1]
+    _, fits = fit_path(station_moments(moment_frame(rows, ["estacion", "block"]).toPandas()), "lasso", [0.1, 0.001, 0.00005])
+    for alpha, b in fits.items():
+        slope = z.T @ (t - t.mean() - z @ b) / len(t)
         assert np.abs(slope).max() <= alpha * (1 + 1e-4)
         assert np.allclose(slope[b != 0], alpha * np.sign(b[b != 0]), rtol=1e-4)
 
