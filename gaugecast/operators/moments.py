@@ -9,24 +9,24 @@ feature rows; training sets are then unions of blocks, merged exactly with
 the parallel-variance update.  No wide design frame is ever built and the
 solver sees a matrix whose size depends on the stations, not on the rows.
 
-To keep the cross-products accurate the rows are first shifted by the mean
-of their own group (a small aggregate joined back), so no sum of squares is
-taken far from the data's centre and a column that is constant within a
-group centres to exact zeros.
+Cross-products are taken around the mean of the rows at hand and merged with
+their means, so no sum of squares is taken far from the data's centre and a
+column that is constant within a group stays recognizable as one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from gaugecast.config import FEATURES
 from gaugecast.functions.columns import is_finite
-from gaugecast.operators.joins import stored_side
 
 TARGET = "_t"
 VARIABLES = FEATURES + [TARGET]
@@ -55,67 +55,6 @@ def audit_targets(features: DataFrame) -> None:
         raise ValueError(f"{row['bad_feature']} feature rows hold non-finite values")
 
 
-def _partial_moments(group_cols: list[str]):
-    """Per partition: count, shifted sums and cross-products per group key, as one matrix product a group and batch."""
-    columns = [*group_cols, "n", *[f"m{i}" for i in range(D)], *[f"s{i}" for i in range(D)], *[f"p{i}_{j}" for i, j in zip(*IU)]]
-
-    def run(batches):
-        found: dict[tuple, list] = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            group = pdf.groupby(group_cols, sort=False, dropna=False).ngroup().to_numpy()
-            order = np.argsort(group, kind="stable")
-            x = np.column_stack([np.ones(len(pdf)), pdf[[f"_x{i}" for i in range(D)]].to_numpy(dtype="float64")])[order]
-            first = np.flatnonzero(np.append(True, np.diff(group[order]) > 0))
-            heads = pdf.iloc[order[first]]
-            shifts = heads[[f"_m{i}" for i in range(D)]].to_numpy()
-            for key, shift, a, b in zip(heads[group_cols].itertuples(index=False, name=None), shifts, first, [*first[1:], len(x)]):
-                part = x[a:b]
-                product = part.T @ part
-                if key in found:
-                    found[key][1] += product
-                else:
-                    found[key] = [shift, product]
-        if found:
-            rows = [[*key, m[0, 0], *shift, *m[0, 1:], *m[1:, 1:][IU]] for key, (shift, m) in found.items()]
-            yield pd.DataFrame(rows, columns=columns)
-
-    return run
-
-
-def moment_frame(features: DataFrame, group_cols: list[str]) -> DataFrame:
-    """Per group: n, shift (the group's mean), shifted sums and shifted cross-products.
-
-    ``features`` must carry ``estacion``, the group columns, the 25 features
-    and ``y_target``.  Each task sums the cross-products of its rows per group;
-    Spark then merges these partial sums, a row per group and task.
-    """
-    rows = log_target(features)
-    shift = stored_side(
-        rows.groupBy(*group_cols).agg(*[F.avg(c).alias(f"_m{i}") for i, c in enumerate(VARIABLES)])
-    )
-    shifted = rows.join(shift, group_cols).select(
-        *group_cols,
-        *[F.col(f"_m{i}") for i in range(D)],
-        *[(F.col(c) - F.col(f"_m{i}")).alias(f"_x{i}") for i, c in enumerate(VARIABLES)],
-    )
-    key_schema = shifted.select(*group_cols).schema
-    schema = key_schema.add("n", "double")
-    for i in range(D):
-        schema = schema.add(f"m{i}", "double")
-    for i in range(D):
-        schema = schema.add(f"s{i}", "double")
-    for i, j in zip(*IU):
-        schema = schema.add(f"p{i}_{j}", "double")
-    partials = shifted.mapInPandas(_partial_moments(group_cols), schema)
-    aggs = [F.sum("n").alias("n")]
-    aggs += [F.first(f"m{i}").alias(f"m{i}") for i in range(D)]
-    aggs += [F.sum(f"s{i}").alias(f"s{i}") for i in range(D)]
-    aggs += [F.sum(f"p{i}_{j}").alias(f"p{i}_{j}") for i, j in zip(*IU)]
-    return partials.groupBy(*group_cols).agg(*aggs)
-
-
 @dataclass
 class Moments:
     """Count, mean vector and centred cross-product matrix of the model variables."""
@@ -140,17 +79,63 @@ class Moments:
         return Moments(n, mean, m2)
 
 
+def merged_moments(group_cols: list[str], summarize: Callable[[pd.DataFrame], Iterator[tuple[tuple, Moments]]]):
+    """Per partition: one row a group, merged from what ``summarize`` makes of each batch."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: dict[tuple, Moments] = {}
+        for pdf in batches:
+            for key, own in summarize(pdf):
+                found[key] = found[key].merge(own) if key in found else own
+        if found:
+            rows = [(*key, m.n, m.mean, m.m2[IU]) for key, m in found.items()]
+            yield pd.DataFrame(rows, columns=[*group_cols, "n", "mean", "m2"])
+
+    return run
+
+
+def moment_frame(features: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Per group: the count ``n``, the ``mean`` of the features and the target, and their centred cross-products ``m2``.
+
+    ``features`` must carry the group columns, the 25 features and
+    ``y_target``.  Each task takes its rows of a group as one matrix product a
+    batch, centred on their own mean; a row per group and task is then shuffled
+    and merged exactly.
+    """
+
+    def of_rows(pdf: pd.DataFrame) -> Iterator[tuple[tuple, Moments]]:
+        if pdf.empty:
+            return
+        group = pdf.groupby(group_cols, sort=False, dropna=False).ngroup().to_numpy()
+        order = np.argsort(group, kind="stable")
+        x = pdf[VARIABLES].to_numpy(dtype="float64")[order]
+        first = np.flatnonzero(np.append(True, np.diff(group[order]) > 0))
+        keys = pdf[group_cols].iloc[order[first]].itertuples(index=False, name=None)
+        for key, a, b in zip(keys, first, [*first[1:], len(x)]):
+            mean = x[a:b].mean(0)
+            rest = x[a:b] - mean
+            yield key, Moments(float(b - a), mean, rest.T @ rest)
+
+    def of_moments(pdf: pd.DataFrame) -> Iterator[tuple[tuple, Moments]]:
+        return zip(pdf[group_cols].itertuples(index=False, name=None), row_moments(pdf))
+
+    rows = log_target(features).select(*group_cols, *VARIABLES)
+    schema = rows.select(*group_cols).schema.add("n", "double").add("mean", ArrayType(DoubleType())).add("m2", ArrayType(DoubleType()))
+    partial = rows.mapInPandas(merged_moments(group_cols, of_rows), schema)
+    return partial.repartition(*group_cols).mapInPandas(merged_moments(group_cols, of_moments), schema)
+
+
+def row_moments(pdf: pd.DataFrame) -> Iterator[Moments]:
+    """The moments in each row of a moment frame."""
+    for n, mean, half in zip(pdf["n"], pdf["mean"], pdf["m2"]):
+        m2 = np.zeros((D, D))
+        m2[IU] = half
+        yield Moments(n, np.asarray(mean, float), m2 + np.triu(m2, 1).T)
+
+
 def station_moments(pdf: pd.DataFrame) -> dict[str, Moments]:
     """Per station, the merge of its rows of a moment frame."""
-    n = pdf["n"].to_numpy(dtype="float64")
-    m = pdf[[f"m{i}" for i in range(D)]].to_numpy(dtype="float64")
-    s = pdf[[f"s{i}" for i in range(D)]].to_numpy(dtype="float64")
-    p = pdf[[f"p{i}_{j}" for i, j in zip(*IU)]].to_numpy(dtype="float64")
     out: dict[str, Moments] = {}
-    for k, station in enumerate(pdf["estacion"]):
-        raw = np.zeros((D, D))
-        raw[IU] = p[k]
-        raw = raw + np.triu(raw, 1).T
-        own = Moments(n[k], m[k] + s[k] / n[k], raw - np.outer(s[k], s[k]) / n[k])
+    for station, own in zip(pdf["estacion"], row_moments(pdf)):
         out[station] = out[station].merge(own) if station in out else own
     return out
