@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -91,26 +89,21 @@ def train_pooled(
     return meta, terms
 
 
-def save_pooled_model(meta: DataFrame, terms: DataFrame, model_dir: str) -> None:
-    """Write the pooled model's terms and metadata, replacing the previous pooled model."""
-    terms.write.mode("overwrite").parquet(os.path.join(model_dir, "pooled", "terms"))
-    meta.write.mode("overwrite").parquet(os.path.join(model_dir, "pooled", "metadata"))
-
-
-def load_pooled_model(spark: SparkSession, model_dir: str) -> tuple[DataFrame, DataFrame]:
-    base = os.path.join(model_dir, "pooled")
-    return spark.read.parquet(os.path.join(base, "metadata")), spark.read.parquet(os.path.join(base, "terms"))
-
+def train_pooled_model(
+    spark: SparkSession, tables_dir: str, model_type: str = "ridge", horizon: int = DEFAULT_HORIZON, registry: str | None = None
+) -> DataFrame:
+    """Train the pooled ridge model, publish it, and report its metadata row.
 
-def train_pooled_model(spark: SparkSession, tables_dir: str, model_type: str = "ridge", horizon: int = DEFAULT_HORIZON) -> DataFrame:
-    """Train the pooled ridge model and report its metadata row."""
-    meta, _ = train_pooled(spark, feature_frame(spark, tables_dir, horizon), model_type, horizon)
+    Without a ``registry``, a new one takes the model and is removed when the session ends.
+    """
+    meta, terms = train_pooled(spark, feature_frame(spark, tables_dir, horizon), model_type, horizon)
+    publish_pooled(spark, registry or new_shared_folder(spark, "registry"), meta, terms)
     return meta.select(*METADATA_COLUMNS)
 
 
-def train_pooled_lasso_model(spark: SparkSession, tables_dir: str, horizon: int = DEFAULT_HORIZON) -> DataFrame:
-    """Train the pooled lasso model (the retraining service's default) and report its metadata."""
-    return train_pooled_model(spark, tables_dir, "lasso", horizon)
+def train_pooled_lasso_model(spark: SparkSession, tables_dir: str, horizon: int = DEFAULT_HORIZON, registry: str | None = None) -> DataFrame:
+    """Train and publish the pooled lasso model (the retraining service's default) and report its metadata."""
+    return train_pooled_model(spark, tables_dir, "lasso", horizon, registry)
 
 
 def publish_pooled(spark: SparkSession, registry: str, meta: DataFrame, terms: DataFrame) -> None:
@@ -138,21 +131,19 @@ def station_names(readings: DataFrame) -> DataFrame:
     return readings.select(station_key("estacion").alias("estacion")).distinct()
 
 
-def train_station_models(spark: SparkSession, tables_dir: str, model_type: str = "ridge", horizon: int = DEFAULT_HORIZON) -> DataFrame:
-    """An independent model per station with its own penalty search."""
+def train_station_models(
+    spark: SparkSession, tables_dir: str, model_type: str = "ridge", horizon: int = DEFAULT_HORIZON, registry: str | None = None
+) -> DataFrame:
+    """An independent model per station with its own penalty search, published in ``registry`` or a passing one."""
     readings = read_readings(spark, tables_dir)
     feats = materialize(build_features(readings, horizon, by="estacion"))
-    summary, _ = station_search(feats, model_type=model_type, stations=station_names(readings))
+    summary, terms = station_search(feats, model_type=model_type, stations=station_names(readings))
+    summary = materialize(summary)
+    trained = summary.where("status = 'ok'").select(F.lit("station").alias("scope"), "estacion", F.lit(model_type).alias("model_type"), F.col("best_alpha").alias("alpha"))
+    publish_trained(spark, registry or new_shared_folder(spark, "registry"), trained, terms, horizon)
     return summary
 
 
-def save_trained_station_models(terms: DataFrame, summary: DataFrame, model_dir: str) -> None:
-    """One folder per station, keyed by the exact station name (a partition value)."""
-    out = terms.withColumnRenamed("model_station", "station")
-    out.write.mode("overwrite").partitionBy("station").parquet(os.path.join(model_dir, "stations", "terms"))
-    summary.withColumn("station", F.col("estacion")).write.mode("overwrite").partitionBy("station").parquet(os.path.join(model_dir, "stations", "metadata"))
-
-
 def choose_station_models(spark: SparkSession, readings: DataFrame, registry: str, horizon: int = DEFAULT_HORIZON) -> DataFrame:
     """Train ridge and lasso for each station, publish the type with the lower error, and report both."""
     feats = materialize(build_features(readings, horizon, by="estacion"))

@@ -55,32 +55,35 @@ def publish(spark: SparkSession, registry: str, models: DataFrame, new_terms: Da
     files.create(marker, False).close()
 
 
-def publish_trained(spark: SparkSession, registry: str, trained: DataFrame, terms: DataFrame, horizon: int) -> None:
+def publish_trained(spark: SparkSession, registry: str, trained: DataFrame, terms: DataFrame, horizon: int | None = None) -> None:
     """Publish newly trained models as the current ones of their scope, station and horizon.
 
     ``trained`` has a row per model (scope, estacion, model_type, alpha; estacion null for the pooled model) and
-    ``terms`` names each term's model in ``model_station``.  Ids go on from the largest in use, by station name.
+    ``terms`` names each term's model in ``model_station``.  All are for ``horizon``, or ``trained`` has a column
+    horizon and ``terms`` a column model_horizon.  Ids go on from the largest in use, by horizon and station name.
     Active models that a new one replaces, of whatever type, are retired; all others stay as they are.
     """
+    if horizon is not None:
+        trained, terms = trained.withColumn("horizon", F.lit(horizon)), terms.withColumn("model_horizon", F.lit(horizon))
     models, stored_terms = read_registry(spark, registry)
     largest = models.select("model_id").union(stored_terms.select("model_id")).agg(F.max("model_id")).first()[0] or 0
     latest = models.agg(F.max("trained_at")).first()[0]
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     trained_at = max(now, latest + dt.timedelta(microseconds=1)) if latest else now
     # A row per trained model, so the window over all of them spans stations, not readings.
-    number = F.row_number().over(Window.orderBy(F.col("estacion").asc_nulls_first()))
+    number = F.row_number().over(Window.orderBy("horizon", F.col("estacion").asc_nulls_first()))
     new = trained.select(
         (F.lit(largest) + number).cast("long").alias("model_id"), "scope", "estacion", "model_type",
-        F.lit(horizon).cast("int").alias("horizon"), "alpha",
+        F.col("horizon").cast("int").alias("horizon"), "alpha",
         F.lit(trained_at.isoformat(sep=" ")).cast("timestamp_ntz").alias("trained_at"), F.lit("active").alias("status"),
     )
-    old, replacing = models.alias("old"), new.select("scope", "estacion", F.lit(True).alias("replaced")).alias("new")
-    same = (F.col("old.scope") == F.col("new.scope")) & F.col("old.estacion").eqNullSafe(F.col("new.estacion"))
-    retired = F.col("replaced") & (F.col("horizon") == horizon) & (F.col("status") == "active")
+    old, replacing = models.alias("old"), new.select("scope", "estacion", "horizon", F.lit(True).alias("replaced")).alias("new")
+    same = (F.col("old.scope") == F.col("new.scope")) & F.col("old.estacion").eqNullSafe(F.col("new.estacion")) & (F.col("old.horizon") == F.col("new.horizon"))
+    retired = F.col("replaced") & (F.col("old.status") == "active")
     kept = old.join(replacing, same, "left").select(
         *[F.col(f"old.{c}") for c in MODEL_COLUMNS if c != "status"],
-        F.when(retired, "retired").otherwise(F.col("status")).alias("status"),
+        F.when(retired, "retired").otherwise(F.col("old.status")).alias("status"),
     )
-    ids = new.select("model_id", F.col("estacion").alias("_station"))
-    new_terms = terms.join(ids, F.col("model_station").eqNullSafe(F.col("_station")))
+    ids = new.select("model_id", F.col("estacion").alias("_station"), F.col("horizon").alias("_horizon"))
+    new_terms = terms.join(ids, F.col("model_station").eqNullSafe(F.col("_station")) & (F.col("model_horizon") == F.col("_horizon")))
     publish(spark, registry, kept.unionByName(new), new_terms)

@@ -166,3 +166,15 @@ def test_csv_files_load_like_uploaded_lines(spark, tmp_path):
     assert missing == {"bad.csv": ["lluvia_mm", "temperatura_C", "impermeabilidad_pct", "caudal_m3s"]}
     alone, _ = intake.load_csv(spark, str(tmp_path / "short.csv"))
     assert [r["estacion"] for r in alone.collect()] == ["A"]
+
+
+def test_training_jobs_publish_what_they_train(spark, small):
+    registry = new_shared_folder(spark, "registry-test")
+    meta = models.train_pooled_lasso_model(spark, small, registry=registry).first()
+    stations = models.train_station_models(spark, small, registry=registry).toPandas()
+    stored, terms = (frame.toPandas() for frame in reg.read_registry(spark, registry))
+    pooled = stored[stored["scope"] == "pooled"].iloc[0]
+    assert (pooled["model_type"], pooled["alpha"]) == ("lasso", meta["best_alpha"])
+    assert (terms["model_id"] == pooled["model_id"]).sum() == meta["n_features"] + 1
+    ok = stations[stations["status"] == "ok"].set_index("estacion")["best_alpha"]
+    assert stored[stored["scope"] == "station"].set_index("estacion")["alpha"].to_dict() == ok.to_dict()
