@@ -108,7 +108,8 @@ def revealing_terms(found: DataFrame, reach: int, support: int, generalise: floa
     both = near.groupBy("entity", "term").agg(F.count("*").alias("both"), F.countDistinct("context_id").alias("contexts"))
     both = materialize(both.where(F.col("contexts") >= support))
 
-    with_term = found.select(F.explode(terms).alias("term")).join(both.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("with_term"))
+    # Counted before the join, so that what is shuffled grows with the vocabulary, not with the words.
+    with_term = found.select(F.explode(terms).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
     information = F.log(F.lit(total) / F.col("with_entity"))
     mutual = F.log(F.lit(total) * F.col("both") / F.col("with_entity") / F.col("with_term"))
     revealing = both.join(with_term, "term").join(with_entity, "entity").where(information > 0).withColumn("disclosure", mutual / information)
