@@ -59,7 +59,7 @@ def test_dropout_is_drawn_for_every_word_of_every_document(monkeypatch, frame):
     docs = frame(rows([(word * 2000).strip()] * 2), DOCS)
     ids = [np.array(r["ids"], np.uint32) for r in merge_dropout.encode_with_dropout(docs, model).collect()]
     assert ids[0].tolist() != ids[1].tolist()
-    vocabulary, _ = merge_dropout.shared_vocabulary(model)
+    vocabulary = merge_dropout.shared_vocabulary(model)
     whole, candidates = merge_dropout.segment(word, vocabulary)
     for own in ids:
         first = [i for i in range(len(own)) if vocabulary.decode(own[i : i + 1]).startswith(b" ")]
@@ -69,9 +69,10 @@ def test_dropout_is_drawn_for_every_word_of_every_document(monkeypatch, frame):
         assert undropped >= 0.9**candidates - 0.05
     texts = pa.array([f" {t}" for t in TEXTS])
     keys = np.arange(len(texts), dtype=np.uint64)
-    remembered = merge_dropout.encode_texts(texts, keys, model, 0.3)
-    monkeypatch.setattr(merge_dropout, "LONG_WORD", 0)  # every word is cut anew
-    assert [i.tolist() for i in remembered] == [i.tolist() for i in merge_dropout.encode_texts(texts, keys, model, 0.3)]
+    together = [merge_dropout.encode_texts(texts, keys, model, dropout) for dropout in (0.1, 0.3, 0.7)]
+    monkeypatch.setattr(merge_dropout, "LONG_WORD", 0)  # every word is merged on its own
+    for dropout, ids in zip((0.1, 0.3, 0.7), together):
+        assert [i.tolist() for i in ids] == [i.tolist() for i in merge_dropout.encode_texts(texts, keys, model, dropout)]
 
 
 def test_pieces_cover_documents_and_fill_sequences_without_gaps(frame):
