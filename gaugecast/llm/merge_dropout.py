@@ -35,8 +35,10 @@ SPACE = "▁"
 GONE = "\0"
 #: Longer words are merged one by one.
 LONG_WORD = 48
+#: Bytes of text worked on at once.
+BATCH_BYTES = 1 << 20
 #: Words merged side by side, and skipped candidates drawn for each; hardly any word has more.
-ROWS = 16_384
+ROWS = 8192
 DRAWS = 8
 #: Above the number of any candidate, and any rank.
 NEVER = 1 << 31
@@ -290,7 +292,7 @@ def encode_with_dropout(docs: DataFrame, model: bytes, dropout: float = 0.1, see
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = shared_vocabulary(model)
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(batches, "text", BATCH_BYTES):
             ids = encode_texts(batch["text"], batch["key"].to_numpy().view(np.uint64), model, dropout)
             ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             flat = pa.array(np.concatenate([np.empty(0, np.uint32), *ids]).astype(np.int32))

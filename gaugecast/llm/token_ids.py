@@ -13,18 +13,17 @@ import re
 import sys
 import types
 from collections.abc import Callable, Iterable, Iterator
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes that the words remembered by one encoder in a Python worker take, at most.
-MEMO_BYTES = 96 << 20
+MEMO_BYTES = 128 << 20
 #: About what a remembered word takes beside its own characters and ids.
 ENTRY_BYTES = 240
 #: Characters or bytes of text worked on at once; a longer text is a batch of its own.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 8 << 20
 #: The characters with Unicode's White_Space property.
 WHITE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
@@ -36,32 +35,30 @@ def worker_store(name: str) -> dict:
 
 
 class Memo:
-    """Results by key within a limit of bytes; those not asked for lately make room for new ones.
+    """The ids of words within a limit of bytes; words not met lately make room for new ones.
 
-    Results are in two halves.  Whatever is asked for is in, or moves to, the new
+    Words are in two halves.  Whatever is asked for is in, or moves to, the new
     half; when that is full it becomes the old one, and the former old one is dropped.
     """
 
-    def __init__(self, size: Callable[[Any, Any], int], limit: int = MEMO_BYTES):
-        """``size`` gives the bytes of a key's and its result's content."""
-        self.size, self.half, self.used = size, limit // 2, 0
-        self.new: dict = {}
-        self.old: dict = {}
+    def __init__(self, limit: int = MEMO_BYTES):
+        self.half, self.used = limit // 2, 0
+        self.ids: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
 
-    def make_room(self) -> None:
-        """To be called between batches: no result leaves the new half at any other time."""
+    def recall(self, words: list[str], encode: Callable[[list[str]], list[bytes]]) -> list[bytes]:
+        """The ids of distinct words, those not remembered encoded by ``encode``."""
         if self.used > self.half:
-            self.new, self.old, self.used = {}, self.new, 0
+            self.ids, self.old, self.used = {}, self.ids, 0
+        missing = [w for w in words if w not in self.ids]
+        self.add([w for w in missing if w in self.old], [self.old[w] for w in missing if w in self.old])
+        new = [w for w in missing if w not in self.old]
+        self.add(new, encode(new))
+        return [self.ids[w] for w in words]
 
-    def get(self, key):
-        found = self.new.get(key)
-        if found is None and (found := self.old.get(key)) is not None:
-            self.add(key, found)
-        return found
-
-    def add(self, key, result) -> None:
-        self.new[key] = result
-        self.used += ENTRY_BYTES + self.size(key, result)
+    def add(self, words: list[str], ids: list[bytes]) -> None:
+        self.ids.update(zip(words, ids))
+        self.used += ENTRY_BYTES * len(words) + 2 * sum(map(len, words)) + sum(map(len, ids))
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], column: str, limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
@@ -107,7 +104,7 @@ class WordEncoder:
     """Encodes texts word by word; ``encode_words`` gives the ids of new words as bytes of unsigned 32-bit numbers."""
 
     def __init__(self, cut: Callable[[pa.Array], tuple[pa.Array, np.ndarray]], encode_words: Callable[[list[str]], list[bytes]]):
-        self.memo, self.cut, self.encode_words = Memo(lambda word, ids: 2 * len(word) + len(ids)), cut, encode_words
+        self.memo, self.cut, self.encode_words = Memo(), cut, encode_words
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text; texts must not be null."""
@@ -117,11 +114,8 @@ class WordEncoder:
         counts = pc.list_value_length(words).to_numpy(zero_copy_only=False)
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        self.memo.make_room()
-        new = [w for w in distinct if self.memo.get(w) is None]
-        for word, ids in zip(new, self.encode_words(new)):
-            self.memo.add(word, ids)
-        parts = joined([self.memo.new[w] for w in distinct], coded.indices.to_numpy(zero_copy_only=False), counts)
+        ids = self.memo.recall(distinct, self.encode_words)
+        parts = joined(ids, coded.indices.to_numpy(zero_copy_only=False), counts)
         return [parts[p] for p in position]
 
 
