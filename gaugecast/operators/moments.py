@@ -23,7 +23,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from gaugecast.config import FEATURES
 from gaugecast.functions.columns import is_finite
@@ -32,6 +32,7 @@ TARGET = "_t"
 VARIABLES = FEATURES + [TARGET]
 D = len(VARIABLES)
 IU = np.triu_indices(D)
+MOMENT_FIELDS = [StructField("n", DoubleType()), StructField("mean", ArrayType(DoubleType())), StructField("m2", ArrayType(DoubleType()))]
 
 
 def log_target(df: DataFrame) -> DataFrame:
@@ -94,6 +95,19 @@ def merged_moments(group_cols: list[str], summarize: Callable[[pd.DataFrame], It
     return run
 
 
+def merged_by_group(rows: DataFrame, groups: StructType | str, summarize: Callable[[pd.DataFrame], Iterator[tuple[tuple, Moments]]]) -> DataFrame:
+    """A moment frame of the moments that ``summarize`` makes of each batch; ``groups`` is the schema of their keys."""
+    keys = StructType.fromDDL(groups) if isinstance(groups, str) else groups
+    group_cols = keys.fieldNames()
+    schema = StructType([*keys, *MOMENT_FIELDS])
+
+    def of_moments(pdf: pd.DataFrame) -> Iterator[tuple[tuple, Moments]]:
+        return zip(pdf[group_cols].itertuples(index=False, name=None), row_moments(pdf))
+
+    partial = rows.mapInPandas(merged_moments(group_cols, summarize), schema)
+    return partial.repartition(*group_cols).mapInPandas(merged_moments(group_cols, of_moments), schema)
+
+
 def moment_frame(features: DataFrame, group_cols: list[str]) -> DataFrame:
     """Per group: the count ``n``, the ``mean`` of the features and the target, and their centred cross-products ``m2``.
 
@@ -116,13 +130,8 @@ def moment_frame(features: DataFrame, group_cols: list[str]) -> DataFrame:
             rest = x[a:b] - mean
             yield key, Moments(float(b - a), mean, rest.T @ rest)
 
-    def of_moments(pdf: pd.DataFrame) -> Iterator[tuple[tuple, Moments]]:
-        return zip(pdf[group_cols].itertuples(index=False, name=None), row_moments(pdf))
-
     rows = log_target(features).select(*group_cols, *VARIABLES)
-    schema = rows.select(*group_cols).schema.add("n", "double").add("mean", ArrayType(DoubleType())).add("m2", ArrayType(DoubleType()))
-    partial = rows.mapInPandas(merged_moments(group_cols, of_rows), schema)
-    return partial.repartition(*group_cols).mapInPandas(merged_moments(group_cols, of_moments), schema)
+    return merged_by_group(rows, rows.select(*group_cols).schema, of_rows)
 
 
 def row_moments(pdf: pd.DataFrame) -> Iterator[Moments]:

@@ -176,13 +176,15 @@ def fit_folds(model_type: str, alphas: list[float]):
     return fit
 
 
-def pooled_fold_scores(blocks: DataFrame, moments: DataFrame, model_type: str, alphas: list[float], splits: int = CV_SPLITS) -> DataFrame:
-    """(data_set, alpha, fold, r2, rmse): fold k trains on blocks 0..k of all stations and tests on block k+1.
-
-    Every fold of every data set is fitted in a task of its own.
-    """
+def fit_folds_of_sets(moments: DataFrame, model_type: str, alphas: list[float], splits: int = CV_SPLITS) -> DataFrame:
+    """What ``fit_folds`` makes of every fold of every data set, each fitted in a task of its own."""
     training = moments.where(F.col("block") < splits).withColumn("fold", F.explode(F.sequence("block", F.lit(splits - 1))))
-    fits = materialize(training.groupBy(SET, "fold").applyInPandas(fit_folds(model_type, alphas), FOLD_FIT_SCHEMA))
+    return materialize(training.groupBy(SET, "fold").applyInPandas(fit_folds(model_type, alphas), FOLD_FIT_SCHEMA))
+
+
+def pooled_fold_scores(blocks: DataFrame, moments: DataFrame, model_type: str, alphas: list[float], splits: int = CV_SPLITS) -> DataFrame:
+    """(data_set, alpha, fold, r2, rmse): fold k trains on blocks 0..k of all stations and tests on block k+1."""
+    fits = fit_folds_of_sets(moments, model_type, alphas, splits)
     grid = F.array(*[F.lit(float(a)) for a in alphas])
     each = fits.select(SET, "fold", "estacion", F.explode(F.arrays_zip(grid.alias("alpha"), "coefs")).alias("_f"))
     each = each.select(SET, "fold", "estacion", F.col("_f.alpha").alias("alpha"), F.col("_f.coefs").alias("coefs"))

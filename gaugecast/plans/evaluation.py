@@ -12,14 +12,12 @@ from gaugecast.operators.materialize import materialize
 from gaugecast.config import DEFAULT_HORIZON, FEATURES, HOLDOUT_DAYS, MAX_HORIZON, STATION_TERMS
 from gaugecast.functions.columns import folder_label, station_key, three_decimals
 from gaugecast.functions.columns import is_finite
-from gaugecast.operators.features import FEATURE_FRAME_COLUMNS, all_row_features, build_features, numbered_readings
+from gaugecast.operators.features import FEATURE_FRAME_COLUMNS, build_features
 from gaugecast.operators.joins import stored_side
+from gaugecast.operators.lead_times import lead_time_errors, lead_time_rows
 from gaugecast.operators.holdout import (
     holdout_cuts,
-    finish_metrics,
-    metric_aggs,
     metrics_by_station,
-    persistence_by_horizon,
     persistence_forecast as persistence,
     regression_metrics,
     with_holdout_side,
@@ -310,32 +308,10 @@ def baseline_holdout_by_station(spark: SparkSession, tables_dir: str, horizon: i
 
 
 def baseline_by_horizon(spark: SparkSession, tables_dir: str, max_horizon: int = MAX_HORIZON) -> DataFrame:
-    """Persistence accuracy over all stations for every horizon 1..max_horizon.
-
-    One window pass computes the lag and lead of flow for every horizon; rows
-    are then fanned out per horizon, filtered to that horizon's feature rows
-    and shifted per (station, horizon) in one more pass.
-    """
+    """Persistence accuracy over all stations for every horizon 1..max_horizon that has forecasts."""
     horizons = list(range(1, max_horizon + 1))
-    numbered = numbered_readings(read_readings(spark, tables_dir))
-    feats = materialize(all_row_features(numbered, DEFAULT_HORIZON, extra_horizons=horizons))
-    base_ok = F.lit(True)
-    for c in FEATURES:
-        if c != "lag_q_h":
-            base_ok = base_ok & is_finite(c)
-    fan = F.explode(
-        F.array(*[F.struct(F.lit(h).alias("horizon"), F.col(f"_lag_q_{h}").alias("lag_q_h"), F.col(f"_lead_q_{h}").alias("y_target")) for h in horizons])
-    )
-    rows = (
-        feats.where(base_ok)
-        .select("estacion", "pos", "fecha", fan.alias("h"))
-        .select("estacion", "pos", "fecha", "h.*")
-        .where(is_finite("lag_q_h") & F.col("y_target").isNotNull())
-        .select("estacion", "horizon", "pos", "fecha", "y_target")
-    )
-    pairs = persistence_by_horizon(rows, max_horizon)
-    m = finish_metrics(pairs.groupBy("horizon").agg(*metric_aggs()))
-    return m.select(F.col("horizon").cast("int").alias("horizon"), "n", "r2", "rmse")
+    errors = lead_time_errors(lead_time_rows(read_readings(spark, tables_dir), horizons), horizons)
+    return errors.where("n_naive > 0").select("horizon", F.col("n_naive").alias("n"), F.col("r2_naive").alias("r2"), F.col("rmse_naive").alias("rmse"))
 
 
 def compare_models_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:

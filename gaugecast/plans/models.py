@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugecast.config import CV_SPLITS, DEFAULT_HORIZON, FEATURES, HOLDOUT_DAYS, LASSO_ALPHAS, RIDGE_ALPHAS
-from gaugecast.functions.columns import station_key
+from gaugecast.functions.columns import is_finite, station_key
 from gaugecast.operators.features import build_features
-from gaugecast.operators.holdout import block_of, persistence_forecast, regression_metrics
+from gaugecast.operators.holdout import block_of, persistence_forecast, regression_metrics, with_holdout_side
 from gaugecast.operators.materialize import materialize, new_shared_folder
 from gaugecast.operators.moments import audit_targets
 from gaugecast.operators.scoring import current_pooled_model, current_station_models, score_with_models
 from gaugecast.operators.series import number_all
 from gaugecast.operators.training import (
     STATION_GRIDS,
+    TIE,
     block_moments,
     cv_means,
     fit_pooled,
@@ -245,3 +246,45 @@ def holdout_fit_and_evaluate(spark: SparkSession, tables_dir: str, days: int = H
     scored = score_with_models(test, model, terms, [])
     m = regression_metrics(scored.withColumnRenamed("y_target", "real"))
     return m.select(F.lit(alpha).alias("alpha"), "n", "r2", "rmse")
+
+
+def promote_better_models(spark: SparkSession, readings: DataFrame, registry: str, days: int = HOLDOUT_DAYS, horizon: int = DEFAULT_HORIZON) -> DataFrame:
+    """Retrain each station without its last ``days`` and publish the model only where it forecasts those days better.
+
+    The registry's current model of a station stays unless the new one's error is lower; a station without one takes
+    the new model.  ``status`` is 'no_test' without feature rows in the last days, 'too_short' or 'bad_target' for a
+    station that cannot be trained or tested, else 'ok'.
+    """
+    sides = materialize(with_holdout_side(readings.withColumn("estacion", station_key("estacion")), days))
+    train, test = (materialize(build_features(sides.where(F.col("side") == side).drop("cut", "side"), horizon, by="estacion")) for side in ("train", "test"))
+    summary, terms = station_search(train, stations=station_names(readings), refit=True)
+    fitted = materialize(summary.where("status = 'ok'").select("estacion", F.monotonically_increasing_id().alias("model_id")))
+    new_terms = terms.join(fitted.select(F.col("estacion").alias("model_station"), "model_id"), "model_station")
+    models, stored = read_registry(spark, registry)
+    current = materialize(current_station_models(models, horizon))
+
+    squares = lambda scored: scored.groupBy("estacion").agg(F.sqrt(F.avg((F.col("y_target") - F.col("pred")) ** 2)).alias("rmse"))
+    new = squares(score_with_models(test, fitted, new_terms, ["estacion"])).withColumnRenamed("rmse", "rmse_new")
+    old = squares(score_with_models(test, current, stored, ["estacion"])).withColumnRenamed("rmse", "rmse_old")
+    bad = ~is_finite("y_target") | (F.col("y_target") <= -1)
+    tested = test.groupBy("estacion").agg(F.count("*").alias("n"), F.max(bad).alias("bad_test"))
+    report = summary.withColumnRenamed("status", "trained").join(tested, "estacion", "left").join(current, "estacion", "left").join(new, "estacion", "left").join(old, "estacion", "left")
+    status = F.when(F.col("n").isNull(), "no_test").when(F.col("trained") == "too_short", "too_short").when((F.col("trained") == "bad_target") | F.col("bad_test"), "bad_target").otherwise("ok")
+    report = report.withColumn("status", status)
+    # Errors that are equal but for rounding do not replace a model.
+    better = F.col("rmse_old").isNull() | (F.col("rmse_new") < F.col("rmse_old") * (1 - TIE))
+    usable = F.col("status") == "ok"
+    report = materialize(report.select(
+        "estacion", "status", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "model_id",
+        *[F.when(usable, F.col(c)).alias(c) for c in ("best_alpha", "rmse_new", "rmse_old")], F.coalesce(usable & better, F.lit(False)).alias("promoted"),
+    ))
+    trained = report.where("promoted").select(F.lit("station").alias("scope"), "estacion", F.lit("ridge").alias("model_type"), F.col("best_alpha").alias("alpha"))
+    publish_trained(spark, registry, trained, terms, horizon)
+    return report
+
+
+def promote_station_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station: the holdout errors of its retrained and its stored model, and whether the new one was published."""
+    registry = new_shared_folder(spark, "registry")
+    publish(spark, registry, read_models(spark, tables_dir), read_terms(spark, tables_dir))
+    return promote_better_models(spark, read_readings(spark, tables_dir), registry)
