@@ -4,8 +4,10 @@ List centres are fitted on a bounded sample, halved again and again at the
 median so that every list gets an equal share.  Any vector's nearest centres are
 found by walking an in-memory graph that links each centre to its neighbours.
 All vectors are indexed: one that lies near a boundary is written to several
-lists.  A query reads a share of all lists, those with the nearest centres, so
-that recall holds as lists are added; the distances to the vectors in them are exact.
+lists.  A query walks the same graph and reads every list whose centre is not much
+farther than its nearest.  How much farther is learned from the sample, whose true
+neighbours are known, so recall does not depend on how many lists there are or how
+clustered the vectors are.  The distances to the vectors in the lists are exact.
 
 A list that many rows fall into is cut into parts of a fixed size, each searched
 by a task of its own.
@@ -56,6 +58,27 @@ class Centres:
             expanded[rows, at] = True
             new = self.links[best[rows, at][:, 0]]
 
+    def within(self, x: np.ndarray, reach: float, least: int) -> list[np.ndarray]:
+        """For each row of ``x``, the centres at most ``reach`` times as far as its nearest, and ``least`` near ones in any case.
+
+        From those found by ``nearest`` the walk spreads to all neighbours of
+        centres within reach, until none is new.
+        """
+        lists = []
+        for point, near, far in zip(x, *self.nearest(x, least)):
+            near, far = near[np.isfinite(far)], far[np.isfinite(far)]
+            seen = np.zeros(len(self.points), bool)
+            seen[near] = True
+            found, edge = [near], near[far <= reach * far[0]]
+            while len(edge):
+                new = np.unique(self.links[edge])
+                new = new[~seen[new]]
+                seen[new] = True
+                edge = new[np.sqrt(((self.points[new] - point) ** 2).sum(1)) <= reach * far[0]]
+                found.append(edge)
+            lists.append(np.concatenate(found))
+        return lists
+
 
 def fit_centres(sample: np.ndarray, lists: int, degree: int = 32, seed: int = 7) -> Centres:
     """Centres of about ``lists`` equal parts of the sample, and the graph over them."""
@@ -74,6 +97,25 @@ def fit_centres(sample: np.ndarray, lists: int, degree: int = 32, seed: int = 7)
     return Centres(points, links, rng.permutation(len(points))[: int(np.ceil(np.sqrt(len(points))))])
 
 
+def learned_reach(centres: Centres, sample: np.ndarray, k: int, copies: int, boundary: float, recall: float, trials: int = 256) -> float:
+    """How many times as far as its nearest centre a query must look to meet ``recall`` of its ``k`` nearest in the sample."""
+    k = min(k, len(sample) - 1)
+    if k < 1:
+        return 1.0
+    needed = []
+    squares = (sample**2).sum(1)
+    for at in range(min(trials, len(sample))):
+        distance = squares - 2 * sample @ sample[at]
+        distance[at] = np.inf
+        lists, far = centres.nearest(sample[np.argpartition(distance, k - 1)[:k]], copies)
+        away = np.sqrt(((centres.points[lists] - sample[at]) ** 2).sum(2))
+        away[~np.isfinite(far) | (far > boundary * far[:, :1])] = np.inf
+        nearest = np.sqrt(((centres.points - sample[at]) ** 2).sum(1).min())
+        # A query that is itself a centre has no ratio; its ``probes`` nearest lists must do.
+        needed += [away.min(1) / nearest] if nearest > 0 else []
+    return max(1.0, float(np.quantile(np.concatenate(needed), recall))) if needed else 1.0
+
+
 def halved(part: np.ndarray, rng: np.random.Generator) -> list[np.ndarray]:
     """Two equal halves: a few steps of two-means, then a cut at the median of the distances' difference."""
     a, b = part[rng.choice(len(part), 2, replace=False)]
@@ -99,17 +141,14 @@ def assign(centres: Centres, width: int, reach: float, rows_at_once: int = 1024)
     return lists
 
 
-def assign_share(centres: Centres, least: int, share: float, rows_at_once: int = 1024) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Adds to each vector the ``share`` of all lists whose centres are nearest, ``least`` at least."""
-    squares = (centres.points**2).sum(1)
-    count = min(len(squares), max(least, int(np.ceil(share * len(squares)))))
+def select_lists(centres: Centres, reach: float, least: int, rows_at_once: int = 1024) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Adds to each query the lists that it reads."""
 
     def lists(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for at in range(0, len(frame), rows_at_once):
                 part = frame.iloc[at : at + rows_at_once]
-                distance = squares - 2 * np.stack(part["vector"].to_numpy()) @ centres.points.T
-                yield part.assign(lists=list(np.argpartition(distance, count - 1, axis=1)[:, :count]))
+                yield part.assign(lists=centres.within(np.stack(part["vector"].to_numpy()), reach, least))
 
     return lists
 
@@ -135,12 +174,12 @@ def nearest_neighbours(
     queries: DataFrame,
     k: int,
     list_rows: int = 128,
-    max_lists: int = 8192,
+    max_lists: int = 2048,
     sample_rows: int = 65536,
-    copies: int = 8,
+    copies: int = 4,
     boundary: float = 1.1,
-    probes: int = 128,
-    share: float = 0.25,
+    recall: float = 0.97,
+    probes: int = 32,
     part_rows: int = 4096,
 ) -> DataFrame:
     """Each query's ``k`` nearest vectors found, by Euclidean distance: ``query_id, rank, id, distance``.
@@ -153,7 +192,7 @@ def nearest_neighbours(
     ``list_rows`` is the aimed size of a list, up to ``max_lists`` lists; centres
     are fitted on at most ``sample_rows`` vectors.  A vector is in up to ``copies``
     lists within ``boundary`` times its nearest centre's distance; a query reads
-    the nearest ``share`` of all lists, and ``probes`` lists at least.
+    ``probes`` lists at least, and as many more as ``recall`` takes on the sample.
     """
     id_type = dict(vectors.dtypes)["id"]
     size, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
@@ -164,10 +203,12 @@ def nearest_neighbours(
     sample = vectors.orderBy(F.xxhash64("id")).select("vector").limit(sample_rows).toPandas()["vector"]
     if not len(sample):
         return vectors.sparkSession.createDataFrame([], f"query_id {id_type}, rank int, id {id_type}, distance double")
-    centres = fit_centres(np.stack(sample.to_numpy()), min(max_lists, -(-size // list_rows)))
+    sample = np.stack(sample.to_numpy())
+    centres = fit_centres(sample, min(max_lists, -(-size // list_rows)))
+    reach = learned_reach(centres, sample, k, copies, boundary, recall)
     schema = f"id {id_type}, vector array<double>, lists array<long>"
     posted = materialize(vectors.mapInPandas(assign(centres, copies, boundary), schema)).select("id", "vector", F.explode("lists").alias("list"))
-    asked = queries.mapInPandas(assign_share(centres, probes, share), schema).select("id", "vector", F.explode("lists").alias("list"))
+    asked = queries.mapInPandas(select_lists(centres, reach, probes), schema).select("id", "vector", F.explode("lists").alias("list"))
     parts = posted.groupBy("list").agg(F.ceil(F.count("*") / part_rows).cast("int").alias("parts"))
     posted = posted.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
     asked = asked.join(parts, "list").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts").cast("long") - 1)))

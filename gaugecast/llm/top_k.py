@@ -7,13 +7,16 @@ bound the score of any vector of a block.  Blocks are visited by falling bound
 and scored through their forward index (the block's rows), until the next bound
 is below the query's k-th best score.  The shards' best are merged.
 
+Every query starts with a score that it is sure to reach, its k-th best over a
+small sample of the vectors, so that no shard begins by scoring hopeless blocks.
+
 Shards and query batches have fixed sizes, so a task's memory does not depend
 on the number of vectors or queries.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -44,54 +47,82 @@ def best_first(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     return np.lexsort((ids, -scores))[:k]
 
 
-def pruned_top_k(query: np.ndarray, own_id, ids: np.ndarray, x: np.ndarray, bounds: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The query's k best rows of ``x`` (blocks of BLOCK_ROWS, bounded by ``bounds``) but its own: ids and scores."""
-    top_ids, top_scores = ids[:0], np.empty(0, np.int64)
+def pruned_top_k(
+    query: np.ndarray, own_id, ids: np.ndarray, x: np.ndarray, bounds: np.ndarray, k: int, reached: float = -np.inf
+) -> tuple[np.ndarray, np.ndarray, int]:
+    """The query's k best rows of ``x`` (blocks of BLOCK_ROWS, bounded by ``bounds``) but its own: ids, scores and how many blocks were scored.
+
+    Rows that score below ``reached`` may be left out.
+    """
+    top_ids, top_scores, scored = ids[:0], np.empty(0, np.int64), 0
     order = np.argsort(-bounds, kind="stable")
     for at in range(0, len(order), BLOCKS_PER_STEP):
+        lowest = max(reached, top_scores[-1]) if len(top_ids) == k else reached
         step = order[at : at + BLOCKS_PER_STEP]
-        if len(top_ids) == k and bounds[step[0]] < top_scores[-1]:
+        step = step[bounds[step] >= lowest]
+        if not len(step):
             break
+        scored += len(step)
         rows = (step[:, None] * BLOCK_ROWS + np.arange(BLOCK_ROWS)).ravel()
         rows = rows[rows < len(ids)]
         rows = rows[ids[rows] != own_id]
         top_ids, top_scores = np.concatenate([top_ids, ids[rows]]), np.concatenate([top_scores, x[rows] @ query])
         best = best_first(top_scores, top_ids, k)
         top_ids, top_scores = top_ids[best], top_scores[best]
-    return top_ids, top_scores
+    return top_ids, top_scores, scored
 
 
-def shard_search(k: int, width: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-    def matrix(vectors: pd.Series) -> np.ndarray:
-        out = np.zeros((len(vectors), width), np.int64)
-        for row, v in zip(out, vectors):
-            row[: len(v)] = v
-        return out
+def matrix(vectors: pd.Series, width: int) -> np.ndarray:
+    out = np.zeros((len(vectors), width), np.int64)
+    for row, v in zip(out, vectors):
+        row[: len(v)] = v
+    return out
+
+
+def block_bounds(x: np.ndarray, q: np.ndarray) -> np.ndarray:
+    """For each query, the summed term maxima of every block of ``x``."""
+    starts = np.arange(0, len(x), BLOCK_ROWS)
+    return np.maximum(q, 0) @ np.maximum.reduceat(x, starts).T + np.minimum(q, 0) @ np.minimum.reduceat(x, starts).T
 
+
+def reached_scores(sample_ids: np.ndarray, sample: np.ndarray, k: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Adds to each query its k-th best score over the sample, null where that has fewer candidates."""
+
+    def add(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            reached = []
+            for own_id, query in zip(frame["id"], matrix(frame["vector"], sample.shape[1])):
+                scores = (sample @ query)[sample_ids != own_id]
+                reached.append(int(np.partition(scores, -k)[-k]) if len(scores) >= k else None)
+            yield frame.assign(reached=pd.array(reached, "Int64"))
+
+    return add
+
+
+def shard_search(k: int, width: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
     def search(rows: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(rows) and len(queries):
-            ids, x, q = rows["id"].to_numpy(), matrix(rows["vector"]), matrix(queries["vector"])
+            ids, x, q = rows["id"].to_numpy(), matrix(rows["vector"], width), matrix(queries["vector"], width)
             order = similar_together(x)
             ids, x = ids[order], x[order]
-            starts = np.arange(0, len(x), BLOCK_ROWS)
-            bounds = np.maximum(q, 0) @ np.maximum.reduceat(x, starts).T + np.minimum(q, 0) @ np.minimum.reduceat(x, starts).T
-            for query, own_id, bound in zip(q, queries["id"], bounds):
-                best, scores = pruned_top_k(query, own_id, ids, x, bound, k)
+            reached = [-np.inf if pd.isna(r) else int(r) for r in queries["reached"]]
+            for query, own_id, bound, least in zip(q, queries["id"], block_bounds(x, q), reached):
+                best, scores, _ = pruned_top_k(query, own_id, ids, x, bound, k, least)
                 found.append(pd.DataFrame({"query_id": own_id, "id": best, "score": scores}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "id": [], "score": []})
 
     return search
 
 
-def top_k_inner_product(vectors: DataFrame, queries: DataFrame, k: int, shard_rows: int = 8192, query_rows: int = 4096) -> DataFrame:
+def top_k_inner_product(vectors: DataFrame, queries: DataFrame, k: int, shard_rows: int = 8192, query_rows: int = 4096, sample_rows: int = 2048) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id, rank, id, score``.
 
     Both frames hold ``id`` (a number, once per frame) and ``vector`` (array of
     long).  A row with the query's own id is no candidate.  Ties go to smaller
     ids; a query with fewer candidates gets them all, one without any gets no
     row.  A shorter vector counts as ending in zeros.  Scores are exact while
-    they fit a long.
+    they fit a long.  ``sample_rows`` vectors give the scores to start from.
     """
     size = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
     n_queries, query_width = queries.agg(F.count("*"), F.max(F.size("vector"))).first()
@@ -100,9 +131,14 @@ def top_k_inner_product(vectors: DataFrame, queries: DataFrame, k: int, shard_ro
 
     def dealt(df: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:
         own_part = F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int").alias(own)
-        return df.select("id", "vector", own_part, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias(other))
+        return df.select(*df.columns, own_part, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias(other))
 
     id_type = dict(vectors.dtypes)["id"]
+    sample = vectors.select("id", "vector").orderBy(F.xxhash64("id")).limit(sample_rows).toPandas()
+    vectors = vectors.select("id", "vector")
+    # As a long, so that large scores keep their last digits.
+    start = reached_scores(sample["id"].to_numpy(), matrix(sample["vector"], width), k)
+    queries = queries.select("id", "vector").mapInPandas(start, f"id {dict(queries.dtypes)['id']}, vector array<long>, reached long")
     keys = ["shard", "batch"]
     found = (
         dealt(vectors, "shard", shards, "batch", batches).groupBy(*keys)
