@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from math import isqrt
 
 import numpy as np
 import pandas as pd
@@ -173,7 +174,7 @@ def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
     k: int,
-    list_rows: int = 128,
+    list_rows: int | None = None,
     max_lists: int = 2048,
     sample_rows: int = 65536,
     copies: int = 4,
@@ -189,7 +190,8 @@ def nearest_neighbours(
     id is no candidate.  Ties go to smaller ids.  With few vectors there is one list and the result is
     exact; without vectors or queries it is empty.
 
-    ``list_rows`` is the aimed size of a list, up to ``max_lists`` lists; centres
+    ``list_rows`` is the aimed size of a list, by default the square root of the number
+    of vectors, so that lists grow in number and length alike, up to ``max_lists`` lists; centres
     are fitted on at most ``sample_rows`` vectors.  A vector is in up to ``copies``
     lists within ``boundary`` times its nearest centre's distance; a query reads
     ``probes`` lists at least, and as many more as ``recall`` takes on the sample.
@@ -204,7 +206,7 @@ def nearest_neighbours(
     if not len(sample):
         return vectors.sparkSession.createDataFrame([], f"query_id {id_type}, rank int, id {id_type}, distance double")
     sample = np.stack(sample.to_numpy())
-    centres = fit_centres(sample, min(max_lists, -(-size // list_rows)))
+    centres = fit_centres(sample, min(max_lists, -(-size // (list_rows or isqrt(size)))))
     reach = learned_reach(centres, sample, k, copies, boundary, recall)
     schema = f"id {id_type}, vector array<double>, lists array<long>"
     posted = materialize(vectors.mapInPandas(assign(centres, copies, boundary), schema)).select("id", "vector", F.explode("lists").alias("list"))
