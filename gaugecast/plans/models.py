@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from gaugecast.config import CV_SPLITS, DEFAULT_HORIZON, FEATURES, HOLDOUT_DAYS, LASSO_ALPHAS, RIDGE_ALPHAS
 from gaugecast.functions.columns import is_finite, station_key
 from gaugecast.operators.features import build_features
-from gaugecast.operators.holdout import block_of, persistence_forecast, regression_metrics, with_holdout_side
+from gaugecast.operators.holdout import block_of, block_starts, persistence_forecast, regression_metrics, with_blocks, with_holdout_side
 from gaugecast.operators.materialize import materialize, new_shared_folder
 from gaugecast.operators.moments import audit_targets
 from gaugecast.operators.scoring import current_pooled_model, current_station_models, score_with_models
 from gaugecast.operators.series import number_all
 from gaugecast.operators.training import (
+    SET,
     STATION_GRIDS,
     TIE,
     block_moments,
@@ -26,6 +27,7 @@ from gaugecast.operators.training import (
     scale_stats,
     search_stations,
     train_station_models as station_search,
+    with_set,
 )
 from gaugecast.plans.evaluation import test_features, train_features
 from gaugecast.sources.registry import publish, publish_trained, read_registry
@@ -198,12 +200,15 @@ def backtest_pooled_over_time(spark: SparkSession, tables_dir: str, model_type:
     features = feature_frame(spark, tables_dir, horizon)
     audit_targets(features)
     order = ["fecha", "estacion", "pos"]
-    numbered = number_all(features, order, "_row")
     total = F.lit(features.count())
-    blocks = materialize(numbered.withColumn("block", F.when(total >= CV_SPLITS + 1, block_of(F.col("_row"), total))).drop("_row"))
+    # Only the order is sorted: where each block starts then tells the block of any row.
+    numbered = number_all(features.select(*order), order, "_row").withColumn("block", F.when(total >= CV_SPLITS + 1, block_of(F.col("_row"), total)))
+    starts = block_starts(with_set(numbered), order, [SET])
+    in_blocks = lambda rows: with_blocks(with_set(rows), starts, order, [SET])
+    blocks = in_blocks(features)
     moments = block_moments(blocks)
     alphas = RIDGE_ALPHAS if model_type == "ridge" else LASSO_ALPHAS
-    scores = materialize(pooled_fold_scores(blocks, moments, model_type, alphas).drop("data_set"))
+    scores = materialize(pooled_fold_scores(blocks, moments, model_type, alphas).drop(SET))
     best = mark_best(cv_means(scores, ["alpha"])).where("best").select("alpha")
 
     fold = (F.col("block") - 1).cast("int").alias("fold")
@@ -218,7 +223,7 @@ def backtest_pooled_over_time(spark: SparkSession, tables_dir: str, model_type:
     n_train = F.sum("n_test").over(Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
     periods = periods.withColumn("n_train", n_train).where("block >= 1").withColumn("fold", fold)
 
-    naive = persistence_forecast(features, horizon).join(blocks.where("block >= 1").select("estacion", "pos", fold), ["estacion", "pos"])
+    naive = in_blocks(persistence_forecast(features, horizon)).where("block >= 1").select(fold, "real", "pred")
     error = F.col("real") - F.col("pred")
     baseline = naive.groupBy("fold").agg(F.count("*").alias("n_baseline"), F.sqrt(F.avg(error * error)).alias("rmse_baseline"))
     return (
