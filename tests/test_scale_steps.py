@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from gaugecast.operators import training
 from gaugecast.operators.features import build_features
 from gaugecast.operators.holdout import block_starts, pooled_blocks, with_blocks
+from gaugecast.operators.moments import D, Moments, merged_moments, row_moments
 
 
 @pytest.fixture(scope="module")
@@ -34,3 +37,21 @@ def test_block_starts_place_every_row_in_its_block(feats):
     assert found.select(*key).exceptAll(expected.select(*key)).isEmpty() and found.count() == expected.count()
     few = rows.limit(5)
     assert with_blocks(few, block_starts(pooled_blocks(few, within=["data_set"]), order, ["data_set"]), order, ["data_set"]).where("block IS NOT NULL").isEmpty()
+
+
+def test_moments_of_many_groups_are_merged_in_bounded_room():
+    rng = np.random.default_rng(5)
+    rows = [(g, Moments(3.0, rng.normal(size=D), np.eye(D))) for g in np.repeat(np.arange(50), 3)]
+
+    def summarize(part):
+        return (((g,), m) for g, m in (rows[i] for i in part["row"]))
+
+    batches = [pd.DataFrame({"row": range(a, a + 10)}) for a in range(0, 150, 10)]
+    frames = list(merged_moments(["g"], summarize, held=8)(iter(batches)))
+    assert max(map(len, frames)) <= 9
+    out = pd.concat(frames)
+    assert out["g"].tolist() == list(range(50))
+    for got, g in zip(row_moments(out), out["g"]):
+        parts = [m for k, m in rows if k == g]
+        want = parts[0].merge(parts[1]).merge(parts[2])
+        assert got.n == want.n and np.allclose(got.mean, want.mean) and np.allclose(got.m2, want.m2)
