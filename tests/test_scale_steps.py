@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from gaugecast.operators import training
 from gaugecast.operators.features import build_features
 from gaugecast.operators.holdout import block_starts, pooled_blocks, with_blocks
+from gaugecast.operators.materialize import materialize
 from gaugecast.operators.moments import D, Moments, merged_moments, row_moments
+from gaugecast.operators.scoring import score_with_models
 
 
 @pytest.fixture(scope="module")
@@ -18,6 +20,10 @@ def feats(spark, small):
     return build_features(spark.read.parquet(f"{small}/gauge_readings.parquet"), 3).persist()
 
 
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_rows_meet_station_terms_before_they_are_repeated_per_penalty(spark, feats, monkeypatch):
     sides = []
     stored = training.stored_side
@@ -55,3 +61,20 @@ def test_moments_of_many_groups_are_merged_in_bounded_room():
         parts = [m for k, m in rows if k == g]
         want = parts[0].merge(parts[1]).merge(parts[2])
         assert got.n == want.n and np.allclose(got.mean, want.mean) and np.allclose(got.m2, want.m2)
+
+
+def test_scoring_joins_no_feature_row_on_a_model(spark, feats):
+    """Rows that share a model, or lack one, would all go to one task."""
+    names = feats.select("estacion").distinct().orderBy("estacion")
+    first = names.first()["estacion"]
+    model = spark.createDataFrame([(first, 7)], "estacion string, model_id long")
+    terms = spark.createDataFrame(
+        [(7, "intercept", None, None, None, 0.5), (7, "lluvia_mm", None, 1.0, 2.0, 0.25), (7, "indicator", first, 0.0, 1.0, 0.125)],
+        "model_id long, term string, estacion string, center double, scale double, coef double",
+    )
+    scored = score_with_models(materialize(feats), model, terms, ["estacion"])
+    assert plan_of(scored).count("Join ") == 1
+    rows = scored.select("estacion", "model_id", "pred", "lluvia_mm").toPandas()
+    own = rows["estacion"] == first
+    assert rows.loc[~own, ["model_id", "pred"]].isna().all(axis=None) and own.any()
+    assert np.allclose(rows.loc[own, "pred"], np.expm1(0.625 + 0.25 * (rows.loc[own, "lluvia_mm"] - 1.0) / 2.0))
