@@ -63,6 +63,11 @@ def test_moments_of_many_groups_are_merged_in_bounded_room():
         assert got.n == want.n and np.allclose(got.mean, want.mean) and np.allclose(got.m2, want.m2)
 
 
+def test_python_gets_only_the_rain_of_a_feature_row(spark, small):
+    plan = plan_of(build_features(spark.read.parquet(f"{small}/gauge_readings.parquet"), 3))
+    assert "MapInPandas" not in plan and "ArrowEvalPython" in plan
+
+
 def test_scoring_joins_no_feature_row_on_a_model(spark, feats):
     """Rows that share a model, or lack one, would all go to one task."""
     names = feats.select("estacion").distinct().orderBy("estacion")
