@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from gaugecast.operators import training
+from gaugecast.operators import linear, training
 from gaugecast.operators.features import build_features
 from gaugecast.operators.holdout import block_starts, pooled_blocks, with_blocks
 from gaugecast.operators.materialize import materialize
@@ -83,3 +83,18 @@ def test_scoring_joins_no_feature_row_on_a_model(spark, feats):
     own = rows["estacion"] == first
     assert rows.loc[~own, ["model_id", "pred"]].isna().all(axis=None) and own.any()
     assert np.allclose(rows.loc[own, "pred"], np.expm1(0.625 + 0.25 * (rows.loc[own, "lluvia_mm"] - 1.0) / 2.0))
+
+
+def test_lasso_steps_do_not_grow_with_the_stations(monkeypatch):
+    rng = np.random.default_rng(3)
+    per_station = {}
+    for k in range(400):
+        x = rng.normal(size=(60, D)) + rng.normal(size=D)
+        x[:, -1] = x[:, :3].sum(axis=1) + rng.normal(size=3) @ x[:, :3].T * 0.1 + rng.normal(size=60)
+        rest = x - x.mean(0)
+        per_station[f"s{k}"] = Moments(60.0, x.mean(0), rest.T @ rest)
+    jumps, jump = [], linear.LassoFit.jump
+    monkeypatch.setattr(linear.LassoFit, "jump", lambda self: jumps.append(1) or jump(self))
+    design, system = linear.arrow_system(per_station)
+    linear.lasso_arrow(design, system, 0.001)
+    assert len(jumps) < 60
