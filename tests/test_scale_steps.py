@@ -7,12 +7,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from gaugecast.config import SERIES_CHUNK_ROWS
 from gaugecast.operators import linear, training
-from gaugecast.operators.features import build_features
+from gaugecast.operators.features import all_row_features, build_features, numbered_readings
 from gaugecast.operators.holdout import block_starts, pooled_blocks, with_blocks
 from gaugecast.operators.materialize import materialize
 from gaugecast.operators.moments import D, Moments, merged_moments, row_moments
 from gaugecast.operators.scoring import score_with_models
+from gaugecast.plans.features import station_interaction_terms
 
 
 @pytest.fixture(scope="module")
@@ -98,3 +100,33 @@ def test_lasso_steps_do_not_grow_with_the_stations(monkeypatch):
     design, system = linear.arrow_system(per_station)
     linear.lasso_arrow(design, system, 0.001)
     assert len(jumps) < 60
+
+
+def test_series_of_one_chunk_are_not_numbered_again_for_the_average(spark, small):
+    """Only longer series need the states that enter their chunks: the others are left out where lengths are known."""
+    lines = plan_of(build_features(spark.read.parquet(f"{small}/gauge_readings.parquet"), 3)).splitlines()
+    longer = [i for i, line in enumerate(lines) if "Filter" in line and f"> {SERIES_CHUNK_ROWS})" in line]
+    assert longer and all("Relation" in lines[i + 1] for i in longer)
+
+
+def test_many_lead_times_add_no_window_of_their_own(spark, small):
+    numbered = numbered_readings(spark.read.parquet(f"{small}/gauge_readings.parquet"))
+    one, many = (plan_of(all_row_features(numbered, 3, with_ewma=False, extra_horizons=list(range(1, far + 1)))) for far in (3, 24))
+    assert one.count("windowspecdefinition") == many.count("windowspecdefinition")
+
+
+def test_slugs_are_made_once_a_row(spark, small):
+    lines = plan_of(station_interaction_terms(spark, small)).splitlines()
+    laid_out = next(i for i, line in enumerate(lines) if "Generate explode(terms" in line)
+    slugs = [i for i, line in enumerate(lines) if "regexp_replace" in line]
+    assert slugs and min(slugs) > laid_out
+
+
+def test_shared_coefficients_join_last(spark, feats):
+    """No shuffle to the stations' terms then carries them."""
+    model = spark.createDataFrame([(7,)], "model_id long")
+    terms = spark.createDataFrame([(7, "intercept", None, None, None, 0.5)], "model_id long, term string, estacion string, center double, scale double, coef double")
+    scored = score_with_models(materialize(feats), model, terms, [])
+    outermost = next(line for line in plan_of(scored).splitlines() if "Join " in line)
+    assert "rightHint=(strategy=broadcast)" in outermost
+    assert np.allclose(scored.select("pred").toPandas()["pred"], np.expm1(0.5))
