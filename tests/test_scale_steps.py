@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugecast.config import SERIES_CHUNK_ROWS
-from gaugecast.operators import linear, training
+from gaugecast.operators import joins, linear, training
 from gaugecast.operators.features import all_row_features, build_features, numbered_readings
 from gaugecast.operators.holdout import block_starts, pooled_blocks, with_blocks
 from gaugecast.operators.materialize import materialize
@@ -130,3 +130,21 @@ def test_shared_coefficients_join_last(spark, feats):
     outermost = next(line for line in plan_of(scored).splitlines() if "Join " in line)
     assert "rightHint=(strategy=broadcast)" in outermost
     assert np.allclose(scored.select("pred").toPandas()["pred"], np.expm1(0.5))
+
+
+def test_rows_stay_where_they_are_when_a_side_table_is_small(spark, monkeypatch):
+    """A station with many rows would otherwise go to one task, whatever limit the session sets for broadcasts."""
+    rows = materialize(spark.range(1000).select((F.col("id") % 10).alias("station"), "id"))
+    side = spark.range(8).select(F.col("id").alias("station"), (F.col("id") * 2).alias("twice"))
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        joined = rows.join(joins.stored_side(side), "station", "left")
+        assert "Exchange hashpartitioning" not in joined._jdf.queryExecution().executedPlan().toString()
+        assert joined.where("twice = 2 * station").count() == 800 and joined.count() == 1000
+        monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+        large = rows.join(joins.stored_side(side), "station", "left")
+        assert "BroadcastHashJoin" not in large._jdf.queryExecution().executedPlan().toString()
+        assert large.exceptAll(joined).isEmpty() and large.count() == 1000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
