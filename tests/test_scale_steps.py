@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugecast.config import SERIES_CHUNK_ROWS
-from gaugecast.operators import joins, linear, training
+from gaugecast.operators import joins, linear, series, training
 from gaugecast.operators.features import all_row_features, build_features, numbered_readings
 from gaugecast.operators.holdout import block_starts, pooled_blocks, with_blocks
 from gaugecast.operators.materialize import materialize
@@ -148,3 +148,12 @@ def test_rows_stay_where_they_are_when_a_side_table_is_small(spark, monkeypatch)
         assert large.exceptAll(joined).isEmpty() and large.count() == 1000
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+
+
+def test_only_long_groups_need_offsets(spark, monkeypatch):
+    sides, stored = [], series.stored_side
+    monkeypatch.setattr(series, "stored_side", lambda df: sides.append(stored(df)) or sides[-1])
+    rows = spark.createDataFrame([(f"s{k}", 2 * i) for k in range(6) for i in range(25 if k == 3 else 4)], "estacion string, pos long")
+    numbered = series.number_within(rows, "pos", "fpos", bucket_rows=10).toPandas()
+    assert (numbered["fpos"] == numbered["pos"] // 2 + 1).all() and len(numbered) == 45
+    assert {r["estacion"] for r in sides[0].collect()} == {"s3"}
