@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -14,6 +16,7 @@ from gaugecast.operators.holdout import block_starts, pooled_blocks, with_blocks
 from gaugecast.operators.materialize import materialize
 from gaugecast.operators.moments import D, Moments, merged_moments, row_moments
 from gaugecast.operators.scoring import score_with_models
+from gaugecast.plans import evaluation
 from gaugecast.plans.features import station_interaction_terms
 
 
@@ -157,3 +160,31 @@ def test_only_long_groups_need_offsets(spark, monkeypatch):
     numbered = series.number_within(rows, "pos", "fpos", bucket_rows=10).toPandas()
     assert (numbered["fpos"] == numbered["pos"] // 2 + 1).all() and len(numbered) == 45
     assert {r["estacion"] for r in sides[0].collect()} == {"s3"}
+
+
+def test_features_are_built_only_for_stations_without_a_model(spark, tmp_path, monkeypatch):
+    start = datetime(2024, 1, 1)
+    rows = [
+        (name, start + timedelta(hours=6 * i), 1.0, 15.0, 40.0, 2.0 + i, start, 1)
+        for name in ("served", "retired only", None)
+        for i in range(30)
+    ]
+    readings = spark.createDataFrame(
+        rows, "estacion string, fecha timestamp_ntz, lluvia_mm double, temperatura_C double, impermeabilidad_pct double, caudal_m3s double, ingested_at timestamp_ntz, lote long"
+    )
+    models = [(i, "station", name, "ridge", 3, 1.0, start, status) for i, (name, status) in enumerate([("served", "active"), ("retired only", "retired")])]
+    terms = [(i, "intercept", None, None, None, 1.0) for i in range(2)]
+    readings.write.parquet(f"{tmp_path}/gauge_readings.parquet")
+    spark.createDataFrame(
+        models, "model_id long, scope string, estacion string, model_type string, horizon int, alpha double, trained_at timestamp_ntz, status string"
+    ).write.parquet(f"{tmp_path}/forecast_models.parquet")
+    spark.createDataFrame(
+        terms, "model_id long, term string, estacion string, center double, scale double, coef double"
+    ).write.parquet(f"{tmp_path}/model_terms.parquet")
+
+    built, build = [], evaluation.build_features
+    monkeypatch.setattr(evaluation, "build_features", lambda df, *a, **k: built.append(df) or build(df, *a, **k))
+    missing = {r["estacion"]: r["n_rows"] for r in evaluation.stations_without_model(spark, str(tmp_path)).collect()}
+    # A target three readings ahead and flows up to eight readings back leave 19 of 30 readings.
+    assert missing == {"retired only": 19, "nan": 19}
+    assert {r["estacion"] for r in built[0].select("estacion").distinct().collect()} == {"retired only", "nan"}
