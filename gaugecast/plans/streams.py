@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugecast.config import DEFAULT_HORIZON
-from gaugecast.operators.features import all_row_features, build_features, numbered_readings
+from gaugecast.operators.features import build_features, reading_features
 from gaugecast.operators.scoring import current_pooled_model, score_with_models
 from gaugecast.sources.tables import read_models, read_terms
 from gaugecast.streaming import jobs
@@ -38,8 +38,7 @@ def stream_daily_station_totals(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def rain_sums(history: DataFrame, share_max: float | None) -> DataFrame:
-    numbered = numbered_readings(history, known_max=share_max)
-    feats = all_row_features(numbered, DEFAULT_HORIZON, with_ewma=False)
+    feats = reading_features(history, DEFAULT_HORIZON, known_max=share_max, with_ewma=False)
     return feats.select("estacion", "pos", "fecha", "api_4", "api_8", "api_20")
 
 

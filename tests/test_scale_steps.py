@@ -112,6 +112,11 @@ def test_series_of_one_chunk_are_not_numbered_again_for_the_average(spark, small
     assert longer and all("Relation" in lines[i + 1] for i in longer)
 
 
+def test_series_of_one_chunk_are_moved_and_sorted_once(spark, small):
+    plan = build_features(spark.read.parquet(f"{small}/gauge_readings.parquet"), 3)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.count("Sort [") == 1
+
+
 def test_many_lead_times_add_no_window_of_their_own(spark, small):
     numbered = numbered_readings(spark.read.parquet(f"{small}/gauge_readings.parquet"))
     one, many = (plan_of(all_row_features(numbered, 3, with_ewma=False, extra_horizons=list(range(1, far + 1)))) for far in (3, 24))
