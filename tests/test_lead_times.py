@@ -40,6 +40,13 @@ def test_naive_errors_do_not_depend_on_how_series_are_cut(readings):
             assert np.isnan(got.loc[h, "rmse"])
 
 
+@pytest.mark.parametrize("stretch_rows", [7, 40, 10**6])
+def test_naive_errors_need_only_flows(readings, stretch_rows):
+    want = lead_times.lead_time_errors(lead_times.lead_time_rows(readings, HORIZONS), HORIZONS).toPandas().sort_values("horizon", ignore_index=True)
+    got = lead_times.naive_errors(readings, HORIZONS, stretch_rows).toPandas().sort_values("horizon", ignore_index=True)
+    pd.testing.assert_frame_equal(got, want, rtol=1e-9)
+
+
 def test_each_horizon_gets_the_model_of_its_own_search(spark, readings):
     rows = lead_times.lead_time_rows(readings, HORIZONS, 50)
     chosen, terms = lead_times.search_lead_times(rows, HORIZONS, "ridge", RIDGE_ALPHAS)
